@@ -71,7 +71,8 @@ class Files:
     def _footer_columns(self, entry) -> list[str]:
         inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        reader = readers.open(inputs.fromStatus(entry, self._settings))
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._settings)
+        reader = readers.open(inputs.fromStatus(entry, self._settings), options.build())
         try:
             return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
         finally:
