@@ -120,7 +120,7 @@ def cinema_ticket_forecast(
         )
         factor = ratio(actual + prior, fitted + prior)
         fit = fit.withColumn("forecast_tickets", F.col("forecast_tickets") * factor)
-    return fit
+    return fit.where(~is_past)
 
 
 def movie_cinema_demand_factors(

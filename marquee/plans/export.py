@@ -45,8 +45,9 @@ def wide_sales_export(
 
 def _wide_sales(source: Source, invoices: DataFrame) -> DataFrame:
     """Text comes from the fact's own joins and dates from the invoice, so no key can repeat."""
-    tickets = with_invoice(source, placed_tickets(source, "title", "genre", "name"), invoices)
-    rows = with_products(source, tickets, product_lines(source, ProductName="name"))
+    tickets = placed_tickets(source, "price", "title", "genre", "name")
+    products = product_lines(source, ProductName="name")
+    rows = with_products(source, with_invoice(source, tickets, invoices), products)
     fields = calendar_fields("createdate")
     return rows.select(
         F.col("invoice_id").alias("InvoiceID_OLTP"),

@@ -38,11 +38,10 @@ def fact_sales_revenue(
     source = open_source(spark, source)
     invoices = dated_invoices(source, "totaldiscount", "totalamount")
     invoices = invoices.withColumn("InvoiceDateSK", date_key("createdate")).drop("createdate")
-    tickets = placed_tickets(source).drop("showtime_id", "room_id")
     if price_from == "product":
-        tickets, products = tickets.drop("price"), product_lines(source, price="price")
+        tickets, products = placed_tickets(source), product_lines(source, price="price")
     else:
-        products = product_lines(source)
+        tickets, products = placed_tickets(source, "price"), product_lines(source)
     return with_products(source, with_invoice(source, tickets, invoices), products).select(
         F.col("invoice_id").alias("InvoiceID_OLTP"),
         F.col("ticket_id").alias("ItemID_OLTP"),
@@ -71,7 +70,7 @@ def fact_line_items(
     Invoices with only tickets or only products are included, and no line appears twice.
     """
     source = open_source(spark, source)
-    tickets = placed_tickets(source).select(
+    tickets = placed_tickets(source, "price").select(
         "invoice_id",
         "ticket_id",
         "movie_id",

@@ -16,6 +16,7 @@ from marquee.sources.tables import Source, SourceLike, open_source
 
 # The further columns that can be asked for, with the table that has each.
 DETAIL_TABLES = {
+    "price": "ticket",
     "seat": "ticket",
     "start_time": "showtime",
     "title": "movie",
@@ -43,12 +44,12 @@ def screenings(source: Source, *details: str) -> DataFrame:
 
 
 def placed_tickets(source: Source, *details: str) -> DataFrame:
-    """Tickets of known screenings, with ``ticket_id``, ``invoice_id`` and ``price``.
+    """Tickets of known screenings, with their ``ticket_id`` and ``invoice_id``.
 
     The small tables are resolved per showtime first, so the tickets pass one join, not four.
     """
     tickets = source.read(
-        "ticket", "showtime_id", "invoice_id", "price", *_of("ticket", details), ticket_id="id"
+        "ticket", "showtime_id", "invoice_id", *_of("ticket", details), ticket_id="id"
     )
     return lookup(tickets, screenings(source, *details), "showtime_id")
 
@@ -67,9 +68,9 @@ def with_invoice(
 
 
 def sold_tickets(source: Source, *details: str) -> DataFrame:
-    """Placed tickets whose invoice exists and has a ``createdate``, once each."""
+    """Placed tickets whose invoice exists and has a ``createdate``, once each, with ``price``."""
     invoices = dated_invoices(source, *_of("invoice", details))
-    return with_invoice(source, placed_tickets(source, *details), invoices)
+    return with_invoice(source, placed_tickets(source, "price", *details), invoices)
 
 
 def product_lines(source: Source, *columns: str, **product_columns: str) -> DataFrame:
@@ -88,7 +89,7 @@ def line_invoice_ids(source: Source) -> DataFrame:
 
 def ticket_screenings(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every ticket, paid or not, with the movie, room and cinema of its showtime."""
-    return placed_tickets(open_source(spark, source)).select(
+    return placed_tickets(open_source(spark, source), "price").select(
         "ticket_id", "showtime_id", "movie_id", "room_id", "cinema_id", "invoice_id", "price"
     )
 

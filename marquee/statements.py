@@ -16,15 +16,19 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 def statement_of(job: Callable) -> str | None:
     """One self-contained query over the source tables, or None if SQL cannot state the result."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    parts = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _with_inputs(path).items())
-    return f"WITH {parts}\nSELECT * FROM {path.stem}"
+    return with_statements(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _with_inputs(path: Path) -> dict[str, str]:
-    sql, parts = path.read_text(encoding="utf-8"), {}
+def with_statements(sql: str) -> str:
+    """The query, preceded by the named statements from which it selects."""
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _inputs(sql).items())
+    return f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
+
+
+def _inputs(sql: str) -> dict[str, str]:
+    inputs = {}
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
         if name in _FILES:
-            parts |= _with_inputs(_FILES[name])
-    return parts | {path.stem: sql}
+            text = _FILES[name].read_text(encoding="utf-8")
+            inputs |= _inputs(text) | {name: text}
+    return inputs

@@ -46,7 +46,9 @@ class Commit:
 
 
 class Table:
-    """A typed table for one writer at a time and any number of readers.
+    """A typed table as it was when this object was made, plus the object's own writes.
+
+    A write fails if another has been committed since, so no update is lost to a rival writer.
 
     ``partition_by`` maps folder levels to expressions over the rows. Their values must be
     non-null numbers, dates or plain text, and few enough to list. A partition is named by its
@@ -65,32 +67,23 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = dict(partition_by or {})
         self._files = Files(spark)
-
-    def head(self) -> Commit:
-        """The current version; version 0 if the table has not been created."""
-        version = self._files.count(f"{self.path}/_commits", "*.json")
-        if version == 0:
-            return Commit()
-        head = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
-        if head.schema != self.schema.simpleString():
-            raise TypeError(f"{self.path} holds {head.schema}, not {self.schema.simpleString()}")
-        return head
+        self.head = self._latest_commit()
 
     def exists(self) -> bool:
         """Whether anything, even an empty write, has been committed."""
-        return self.head().version > 0
+        return self.head.version > 0
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for tools that read Parquet directly."""
         return [
             f"{self.path}/data/{folder}"
-            for folder in self.head().folders
+            for folder in self.head.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.head().folders}
+        return {_partition_of(folder) for folder in self.head.folders}
 
     def partition_name(self) -> Column:
         """The partition in which a row belongs."""
@@ -120,7 +113,7 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Put the rows in place of the named partitions, or of the whole table."""
-        head = self.head()
+        head = self.head
         if head.includes(batch):
             return
         kept = [
@@ -135,6 +128,7 @@ class Table:
             writers=head.writers | ({batch.writer: batch.number} if batch else {}),
         )
         self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self.head = commit
 
     def merge(
         self,
@@ -143,7 +137,7 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
-        if self.head().includes(batch):
+        if self.head.includes(batch):
             return
         touched = self.partitions_of(changes) if self.partition_by else None
         self.replace(combine(self.read(touched), changes), touched, batch)
@@ -166,6 +160,15 @@ class Table:
             ]
         return folders
 
+    def _latest_commit(self) -> Commit:
+        version = self._files.count(f"{self.path}/_commits", "*.json")
+        if version == 0:
+            return Commit()
+        commit = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+        if commit.schema != self.schema.simpleString():
+            raise TypeError(f"{self.path} holds {commit.schema}, not {self.schema.simpleString()}")
+        return commit
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
 

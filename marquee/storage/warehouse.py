@@ -78,7 +78,7 @@ class FileWarehouse:
         self.table(table).append(rows, Batch(run_id))
 
     def has_committed(self, table: TableSpec, run_id: str) -> bool:
-        return self.table(table).head().includes(Batch(run_id))
+        return self.table(table).head.includes(Batch(run_id))
 
     def read(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()

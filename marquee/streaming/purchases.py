@@ -158,13 +158,11 @@ class VisitStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None, period: str = "month"):
         super().__init__(spark, output)
-        self.visits = self.store.table(
-            TableSpec(
-                f"VisitsBy{period.title()}",
-                VISIT_COLUMNS,
-                key="customer_id",
-                partitioning=lambda: {"ended_in": period_start("visit_end", period)},
-            )
+        self.visits = TableSpec(
+            f"VisitsBy{period.title()}",
+            VISIT_COLUMNS,
+            key="customer_id",
+            partitioning=lambda: {"ended_in": period_start("visit_end", period)},
         )
 
     def prepare(self, invoice: DataFrame) -> DataFrame:
@@ -178,16 +176,17 @@ class VisitStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         reach = rows.agg((F.min("visit_start") - F.lit(VISIT_GAP)).alias("visit_end")).dropna()
-        earliest = self.visits.partitions_of(reach)
-        periods = {name for name in self.visits.partitions() if earliest and name >= min(earliest)}
-        spans = self.visits.read(periods).unionByName(rows)
+        visits = self.store.table(self.visits)
+        earliest = visits.partitions_of(reach)
+        periods = {name for name in visits.partitions() if earliest and name >= min(earliest)}
+        spans = visits.read(periods).unionByName(rows)
         merged = merge_spans(
             spans, "customer_id", "visit_start", "visit_end", VISIT_GAP, ["invoice_count", "spend"]
         )
-        self.visits.replace(merged, periods, batch)
+        visits.replace(merged, periods, batch)
 
     def result(self) -> DataFrame:
-        return self.visits.read()
+        return self.store.read(self.visits)
 
 
 def stream_invoice_assembly(

@@ -1,14 +1,16 @@
-"""Comparing a job's result with that of its SQL statement."""
+"""Helpers for comparing results with DuckDB, with each other and with plain rows."""
 
 import math
 from collections.abc import Callable
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marquee.sources.schemas import SOURCE_COLUMNS
-from marquee.statements import statement_of
+from marquee.statements import statement_of, with_statements
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -50,3 +52,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or just the named columns, as sorted tuples with nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_rows(one: DataFrame, other: DataFrame) -> None:
+    """Two DataFrames hold the same columns and the same bag of rows."""
+    assert_same_table(one, other.toArrow())
+
+
+def failing_at(rows: DataFrame, condition: Column | bool = True) -> DataFrame:
+    """The rows, but the task that reaches one which meets the condition fails."""
+    failure = F.raise_error("made-up failure").cast("boolean")
+    return rows.where(F.when(F.lit(condition), failure).otherwise(True))
+
+
+def exact(folder: str, sql: str) -> list[tuple]:
+    """The rows of a query over the source tables and the library's named statements."""
+    return connect(folder).sql(with_statements(sql)).fetchall()
+
+
+def frame_of(folder: str, sql: str) -> pd.DataFrame:
+    """As :func:`exact`, in a pandas frame."""
+    return connect(folder).sql(with_statements(sql)).df()

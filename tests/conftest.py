@@ -72,3 +72,10 @@ def empty(make_source) -> str:
 def folder(tmp_path) -> str:
     """A path at which nothing exists yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["sf0.1", "awkward", "empty"])
+def any_source(request, data) -> str:
+    """In turn the largest supplied tables, the awkward chain and tables without rows."""
+    name = request.param
+    return data(name) if name.startswith("sf") else request.getfixturevalue(name)
