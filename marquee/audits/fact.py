@@ -6,6 +6,7 @@ The first three audits work from counts per invoice, and never multiply tickets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import count_sum, money_sum, or_zero
 from marquee.functions.wallclock import period_start
 from marquee.operators.frames import labels, union_all
@@ -85,7 +86,7 @@ def fact_revenue_bridge(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def dropped_sales(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
-    """Quarantine every ticket and product line that never reaches the fact, with its first reason."""
+    """Quarantine every ticket and product line that misses the fact, with the first reason."""
     source = open_source(spark, source)
     evidence = [
         source.read("invoice", "createdate", invoice_id="id").selectExpr(
@@ -118,7 +119,7 @@ def dropped_sales(spark: SparkSession, source: SourceLike, output: str | None =
     dropped = (
         lookup(lines, invoices, "invoice_id", "left", skewed_like=line_invoice_ids(source))
         .select("source_table", "ticket_id", "invoice_id", "product_id", reason.alias("reason"))
-        .dropna(subset="reason")
+        .where(filled("reason"))
     )
     return publish(dropped, output, "dropped-sales")
 
@@ -172,7 +173,8 @@ def _found(source: Source, table: str, *columns: str) -> DataFrame:
 def _checked_tickets(source: Source) -> DataFrame:
     """All tickets, with the number of placing tables ``matched`` before the first miss."""
     showtimes = source.read("showtime", "movie_id", "room_id", showtime_id="id")
-    rooms = lookup(_found(source, "room", "cinema_id"), _found(source, "cinema"), "cinema_id", "left")
+    rooms = _found(source, "room", "cinema_id")
+    rooms = lookup(rooms, _found(source, "cinema"), "cinema_id", "left")
     shown = lookup(showtimes, _found(source, "movie"), "movie_id", "left")
     matched = (
         F.when(F.isnull("has_movie"), 1)
@@ -183,7 +185,8 @@ def _checked_tickets(source: Source) -> DataFrame:
     checked = lookup(shown, rooms, "room_id", "left", skewed_like=showtimes)
     checked = checked.select("showtime_id", matched.alias("matched"))
     tickets = source.read("ticket", "showtime_id", "invoice_id", "price", ticket_id="id")
-    return lookup(tickets, checked, "showtime_id", "left").drop("showtime_id").fillna(0, ["matched"])
+    tickets = lookup(tickets, checked, "showtime_id", "left")
+    return tickets.drop("showtime_id").fillna(0, ["matched"])
 
 
 def _checked_lines(source: Source) -> DataFrame:

@@ -1,16 +1,15 @@
 """Invoices that are wrong, doubled, lost, late or changed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY_TOTAL, count_sum, money, money_sum
-from marquee.functions.wallclock import SECOND, day_of, elapsed
+from marquee.functions.wallclock import MICROSECOND, SECOND, day_of, elapsed
 from marquee.operators.compare import keyed_difference
 from marquee.operators.frames import union_all
 from marquee.operators.joins import lookup
-from marquee.operators.ordered import with_max_before, with_previous
+from marquee.operators.ordered import MAX, WHOLE_TABLE, Groups, per_group
 from marquee.operators.quantiles import GROUP_SIZE, position_at, values_at
 from marquee.sources.schemas import INVOICE_VALUES
 from marquee.sources.tables import SourceLike, open_source
@@ -42,7 +41,7 @@ def invoice_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame
             products.alias("product_total"),
             difference.cast(MONEY_TOTAL).alias("difference"),
         )
-        .dropna(subset="status")
+        .where(filled("status"))
     )
 
 
@@ -55,20 +54,23 @@ def duplicate_invoices(
     """
     source = open_source(spark, source)
     purchase = ["customer_id", "totalamount"]
-    invoices = source.read("invoice", *purchase, "createdate", invoice_id="id").dropna()
-    gap = F.col("createdate") - F.col("previous.createdate")
-    suspects = (
-        with_previous(invoices, "previous", purchase, ["createdate", "invoice_id"])
-        .where(gap <= timedelta(seconds=within_seconds))
-        .select(
-            "invoice_id",
-            F.col("previous.invoice_id").alias("previous_id"),
-            *purchase,
-            elapsed("previous.createdate", "createdate").alias("gap_micros"),
+    invoices = source.read("invoice", *purchase, "createdate", invoice_id="id")
+    invoices = invoices.where(filled(*purchase, "createdate"))
+
+    def close_followers(purchases: Groups, rows: DataFrame) -> DataFrame:
+        return (
+            purchases.with_previous(rows, "previous", ["createdate", "invoice_id"])
+            .select(
+                "invoice_id",
+                F.col("previous.invoice_id").alias("previous_id"),
+                *purchase,
+                elapsed("previous.createdate", "createdate").alias("gap_micros"),
+            )
+            .where(F.col("gap_micros") <= within_seconds * SECOND // MICROSECOND)
         )
-    )
+
     # Written down, the suspects have a known size; while they are few, no line is shuffled.
-    suspects = materialize(suspects, "suspects")
+    suspects = materialize(per_group(invoices, purchase, close_followers), "suspects")
     lines = lookup(line_invoice_ids(source), suspects.select("invoice_id"), "invoice_id", "semi")
     with_lines = lines.distinct().withColumn("has_lines", F.lit(True))
     return suspects.join(with_lines, "invoice_id", "left").fillna(False, ["has_lines"])
@@ -83,8 +85,8 @@ def invoice_id_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     headers = source.read("invoice", invoice_id="id", used_id="id")
     ids = add_up_parts(union_all([headers, source_line_parts(source)]), ["used_id"])
     # In id order, a gap's lines and the invoice that ends it all follow the same last invoice.
-    ids = with_max_before(
-        ids.dropna(subset="invoice_id"), "last_used", F.col("used_id"), [], ["invoice_id"]
+    ids = WHOLE_TABLE.with_before(
+        ids.where(filled("invoice_id")), "last_used", MAX, "used_id", ["invoice_id"]
     )
     is_unused, gap_start = F.isnull("used_id"), F.col("last_used") + 1
     return (
@@ -97,7 +99,7 @@ def invoice_id_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
             count_sum(F.when(is_unused, F.col("usage_count"))).alias("usage_count"),
             money_sum(F.when(is_unused, F.col("ticket_total"))).alias("ticket_value"),
         )
-        .dropna(subset="gap_end")
+        .where(filled("gap_end"))
     )
 
 
@@ -109,7 +111,7 @@ def invoice_lateness(spark: SparkSession, source: SourceLike) -> DataFrame:
     invoices = open_source(spark, source).read("invoice", "createdate", "posted_at", "totalamount")
     is_late = day_of("posted_at") > day_of("createdate")
     delays = (
-        invoices.dropna(subset=["createdate", "posted_at"])
+        invoices.where(filled("createdate", "posted_at"))
         .groupBy(
             day_of("createdate").alias("sale_date"),
             elapsed("createdate", "posted_at", SECOND).alias("delay"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import count_sum, or_zero
 from marquee.functions.wallclock import second_number
 from marquee.operators.frames import labels, union_all
@@ -79,7 +80,7 @@ def date_key_audit(spark: SparkSession, source: SourceLike, preview: int = 5) ->
     return (
         keys.orderBy(F.asc_nulls_last("DateSK"), "times", "invoices")
         .limit(preview)
-        .dropna(subset="DateSK")
+        .where(filled("DateSK"))
         .withColumn("totals", keys.agg(totals).scalar())
         .select("DateSK", "totals.*")
     )

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import from_cents, money, money_sum, to_cents
+from marquee.functions.wallclock import MINUTE, elapsed
 from marquee.operators.joins import lookup
+from marquee.operators.ordered import Groups, per_group
 from marquee.operators.quantiles import position_at, values_at
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import cinema_days
 
 
 def double_sold_seats(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Seats invoiced more than once for one showtime, with the price of all but the first ticket."""
+    """Seats invoiced more than once for a showtime, with the price of all but the first ticket."""
     seat = ["showtime_id", "seat"]
     return (
         open_source(spark, source)
         .read("ticket", "id", *seat, "invoice_id", "price")
-        .dropna(subset=[*seat, "invoice_id"])
+        .where(filled(*seat, "invoice_id"))
         .groupBy(seat)
         .agg(
             F.count("*").alias("ticket_count"),
@@ -31,7 +34,7 @@ def double_sold_seats(spark: SparkSession, source: SourceLike) -> DataFrame:
 def ticket_price_outliers(spark: SparkSession, source: SourceLike, factor: int = 3) -> DataFrame:
     """Tickets priced below zero, or above ``factor`` times their showtime's median paid price."""
     tickets = open_source(spark, source).read("ticket", "showtime_id", "price", ticket_id="id")
-    tickets, price = tickets.dropna(), F.col("price")
+    tickets, price = tickets.where(filled("showtime_id", "price")), F.col("price")
     prices = tickets.where(price > 0).groupBy("showtime_id", to_cents(price).alias("cents")).count()
     medians = values_at(prices, ["showtime_id"], "cents", {"median": position_at(1, 2)}).select(
         "showtime_id", from_cents("median").alias("median_price")
@@ -40,7 +43,7 @@ def ticket_price_outliers(spark: SparkSession, source: SourceLike, factor: int =
     return (
         lookup(tickets, medians, "showtime_id", "left")
         .select("ticket_id", "showtime_id", "price", "median_price", reason.alias("reason"))
-        .dropna(subset="reason")
+        .where(filled("reason"))
     )
 
 
@@ -61,3 +64,32 @@ def cinema_silent_days(spark: SparkSession, source: SourceLike, min_days: int =
         )
         .where(F.col("day_count") >= min_days)
     )
+
+
+def room_schedule_conflicts(
+    spark: SparkSession, source: SourceLike, min_minutes: int = 90
+) -> DataFrame:
+    """Shows that start too soon after the one before in their room, with their invoiced tickets.
+
+    The source has no running times, so ``min_minutes`` stands for the shortest possible show.
+    """
+    source = open_source(spark, source)
+    shows = source.read("showtime", "room_id", "start_time", showtime_id="id")
+
+    def too_soon(room: Groups, rows: DataFrame) -> DataFrame:
+        return (
+            room.with_previous(rows, "previous", ["start_time", "showtime_id"])
+            .select(
+                *rows.columns,
+                F.col("previous.showtime_id").alias("previous_id"),
+                elapsed("previous.start_time", "start_time", MINUTE).alias("minutes_apart"),
+            )
+            .where(F.col("minutes_apart") < min_minutes)
+        )
+
+    tickets = source.read("ticket", "showtime_id", "invoice_id").groupBy("showtime_id")
+    return (
+        per_group(shows.where(filled("room_id", "start_time")), ["room_id"], too_soon)
+        .join(tickets.agg(F.count("invoice_id").alias("ticket_count")), "showtime_id", "left")
+        .fillna(0, ["ticket_count"])
+    )

@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, whose help comes from the jobs' docstrings."""
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of all jobs")
-    general.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    general.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
     general.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
     general.add_argument(
         "--jdbc-properties", type=Path, metavar="FILE", help="JSON object with user, password etc."

@@ -4,7 +4,7 @@ from marquee.audits import fact as fact_audits
 from marquee.audits import invoices as invoice_audits
 from marquee.audits import source as source_audits
 from marquee.audits import tickets as ticket_audits
-from marquee.models import anomalies, audiences, baskets, demand, pricing, recommendations
+from marquee.models import anomalies, audiences, baskets, demand, forecast, pricing, recommendations
 from marquee.models import customers as customer_models
 from marquee.plans import (
     database,
@@ -87,6 +87,7 @@ JOBS_BY_TOPIC = {
         ticket_audits.double_sold_seats,
         ticket_audits.ticket_price_outliers,
         ticket_audits.cinema_silent_days,
+        ticket_audits.room_schedule_conflicts,
     ),
     "Report": (
         cinemas.cinema_daily_revenue,
@@ -102,6 +103,8 @@ JOBS_BY_TOPIC = {
         takings.revenue_calendar_rollup,
         takings.ticket_revenue_cube,
         takings.discount_depth,
+        takings.net_revenue_by_item,
+        takings.revenue_restatements,
         products.concession_attach_rate,
         products.top_products_per_cinema,
         products.product_abc_classes,
@@ -124,7 +127,7 @@ JOBS_BY_TOPIC = {
     ),
     "Model": (
         demand.showtime_demand_model,
-        demand.cinema_ticket_forecast,
+        forecast.cinema_ticket_forecast,
         demand.movie_cinema_demand_factors,
         pricing.ticket_price_elasticity,
         customer_models.concession_propensity_model,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import money, or_zero, ratio
 from marquee.operators.joins import lookup
-from marquee.operators.ordered import with_sum_before
+from marquee.operators.ordered import SUM, WHOLE_TABLE
 from marquee.sources.tables import Source, SourceLike, open_source
 from marquee.star.purchases import valued_lines
 from marquee.storage.scratch import materialize
@@ -37,10 +37,10 @@ def invoice_anomaly_scores(spark: SparkSession, source: SourceLike) -> DataFrame
     profiles = materialize(invoices.groupBy("profile").count(), "profiles")
     scores = materialize(_score(profiles), "profile-scores")
     levels = scores.groupBy("anomaly_score").agg(F.sum("count").alias("invoices"))
-    levels = with_sum_before(levels, "above", F.col("invoices"), [], [F.desc("anomaly_score")])
+    levels = WHOLE_TABLE.with_before(levels, "above", SUM, "invoices", [F.desc("anomaly_score")])
     return lookup(invoices, lookup(scores, levels, "anomaly_score"), "profile").select(
         "invoice_id",
-        (F.col("above") + 1).alias("anomaly_rank"),
+        (or_zero("above") + 1).alias("anomaly_rank"),
         "anomaly_score",
         "main_reason",
         *[name for name in invoices.columns if name not in ("invoice_id", "profile")],
@@ -56,7 +56,8 @@ def _with_profile(source: Source) -> DataFrame:
 
     header = ["createdate", "channel", "totaldiscount", "totalamount"]
     discount = money("totaldiscount")
-    charged, listed = F.col("totalamount") + discount, money("ticket_total") + money("product_total")
+    charged = F.col("totalamount") + discount
+    listed = money("ticket_total") + money("product_total")
     bands = {
         "channel": F.col("channel"),
         "hour": F.floor(F.hour("createdate") / 2),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import or_zero
 from marquee.operators.components import connected_components
 from marquee.operators.joins import lookup
@@ -54,7 +55,9 @@ def lookalike_audience(spark: SparkSession, source: SourceLike, steps: int = 10)
     return (
         lookup(links, movies, "movie_id")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("movie_count"), inflow.alias("score"), F.max(at_target).alias("saw"))
+        .agg(
+            F.count("*").alias("movie_count"), inflow.alias("score"), F.max(at_target).alias("saw")
+        )
         .where(F.col("saw") == 0)
         .select("customer_id", target.alias("target_movie_id"), "movie_count", "score")
     )
@@ -69,7 +72,7 @@ def cinema_catchment_groups(
     audience. A group is named after its lowest cinema id; a cinema without links is its own.
     """
     source = open_source(spark, source)
-    seated = customer_tickets(source, "seat").where(F.isnotnull("seat"))
+    seated = customer_tickets(source, "seat").where(filled("seat"))
     overlap = audience_overlap(seated, "customer_id", "cinema_id")
     shared, smaller = F.col("shared"), F.least("item_size", "other_size")
     links = overlap.pairs.where((shared >= min_shared) & (shared * 100 >= smaller * min_percent))

@@ -24,7 +24,8 @@ def frequent_product_sets(
     FP-growth folds each task's baskets into prefix trees before it shuffles them.
     """
     source = open_source(spark, source)
-    invoiced = product_baskets(source).join(source.read("invoice", invoice_id="id"), "invoice_id", "semi")
+    invoices = source.read("invoice", invoice_id="id")
+    invoiced = product_baskets(source).join(invoices, "invoice_id", "semi")
     baskets = materialize(invoiced.select("products"), "baskets")
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)

@@ -8,14 +8,15 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.wallclock import MINUTE, day_of, elapsed, moment
 from marquee.models.fitting import (
+    Features,
+    apply_stored,
     as_categories,
-    encoders,
     learn_and_score,
     logistic,
     main_genres,
-    stored_copy,
 )
 from marquee.operators.joins import lookup
 from marquee.sources.tables import Source, SourceLike, open_source
@@ -67,7 +68,7 @@ def concession_propensity_model(
     )
     is_past = F.col("createdate") < moment(cutoff)
     scored = learn_and_score(
-        checkouts.where(is_past), checkouts.where(~is_past), encoders(categories), logistic, output
+        checkouts.where(is_past), checkouts.where(~is_past), Features(categories), logistic, output
     )
     return scored.selectExpr("invoice_id", "label = 1 AS bought", "expected AS probability")
 
@@ -86,10 +87,9 @@ def customer_return_model(
     """
     source, period = open_source(spark, source), timedelta(days)
     today = date.fromisoformat(cutoff)
-    training = materialize(_habits(source, today - period, period), "habits")
-    numbers = [name for name in training.columns if name.startswith("log_")]
-    scoring = _habits(source, today, period)
-    return learn_and_score(training, scoring, encoders([], numbers), logistic, output).selectExpr(
+    training, scoring = _habits(source, today - period, period), _habits(source, today, period)
+    features = Features(numbers=[name for name in training.columns if name.startswith("log_")])
+    return learn_and_score(training, scoring, features, logistic, output).selectExpr(
         "customer_id", "prior_invoices", "label = 1 AS returned", "expected AS probability"
     )
 
@@ -115,7 +115,7 @@ def customer_segments(
         ]
     ).fit(customers)
     model = PipelineModel([*scaling.stages, _cluster(scaling.transform(customers), segments)])
-    return stored_copy(model, customers, output).select(*customers.columns, "segment")
+    return apply_stored(model, customers, output).select(*customers.columns, "segment")
 
 
 def _habits(source: Source, today: date, period: timedelta) -> DataFrame:
@@ -124,7 +124,7 @@ def _habits(source: Source, today: date, period: timedelta) -> DataFrame:
     past_age = F.when(age > 0, age)
     return (
         dated_invoices(source, "customer_id")
-        .where(F.isnotnull("customer_id") & (F.col("createdate") < moment(str(today + period))))
+        .where(filled("customer_id") & (F.col("createdate") < moment(str(today + period))))
         .groupBy("customer_id")
         .agg(
             F.count(past_age).alias("prior_invoices"),
@@ -145,7 +145,12 @@ def _cluster(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means, started again with wider seeding in the rare case that a cluster stays empty."""
     for start in range(CLUSTERING_STARTS):
         model = KMeans(
-            k=clusters, predictionCol="segment", seed=start, initSteps=2 + start, tol=0.01, maxIter=100
+            k=clusters,
+            predictionCol="segment",
+            seed=start,
+            initSteps=2 + start,
+            tol=0.01,
+            maxIter=100,
         ).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == clusters or points.select("features").distinct().count() == filled:

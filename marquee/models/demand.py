@@ -1,15 +1,14 @@
 """How many seats will sell, and why."""
 
-from datetime import date, timedelta
-
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import floor_div, or_zero, ratio
+from marquee.functions.nulls import filled
+from marquee.functions.numbers import floor_div, or_zero
 from marquee.functions.wallclock import day_of, moment
-from marquee.models.fitting import as_categories, encoders, learn_and_score
+from marquee.models.fitting import Features, as_categories, learn_and_score
 from marquee.operators.joins import lookup
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.sales import sold_tickets
@@ -18,10 +17,6 @@ from marquee.storage.scratch import materialize
 LAST_RUN_WEEK = 6
 SWEEPS_PER_PLAN = 5
 
-LEVEL_HALF_LIFE_DAYS = 90
-# A factor moves halfway from 1 to what the data say once this many tickets support it.
-PRIOR_TICKETS = 1_000
-
 
 def run_week() -> Column:
     """Whole weeks from a movie's release to the show, with previews and the long tail pooled."""
@@ -43,7 +38,8 @@ def showtime_demand_model(
     bookings = showtimes.groupBy("movie_id").agg(F.log(F.count("*")).alias("log_bookings"))
     movies = source.read("movie", "release_date", movie_id="id").join(bookings, "movie_id")
     rooms = source.read("room", "cinema_id", "seat_count", room_id="id")
-    seated = source.read("ticket", "showtime_id", "invoice_id", "seat").dropna()
+    tickets = source.read("ticket", "showtime_id", "invoice_id", "seat")
+    seated = tickets.where(filled("invoice_id", "seat"))
 
     seats = F.when(F.col("seat_count") > 0, F.col("seat_count"))
     categories = {
@@ -54,7 +50,7 @@ def showtime_demand_model(
         "cinema": F.col("cinema_id"),
         "size_known": seats.isNotNull(),
     }
-    shows = lookup(showtimes.dropna(subset="start_time"), movies, "movie_id")
+    shows = lookup(showtimes.where(filled("start_time")), movies, "movie_id")
     shows = materialize(
         lookup(shows, rooms, "room_id", skewed_like=showtimes)
         .join(seated.groupBy("showtime_id").count(), "showtime_id", "left")
@@ -67,61 +63,12 @@ def showtime_demand_model(
         return GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-4)
 
     is_past = F.col("start_time") < moment(cutoff)
-    features = encoders(list(categories), ["log_seats", "log_bookings"])
+    features = Features(categories, ["log_seats", "log_bookings"])
     scored = learn_and_score(shows.where(is_past), shows.where(~is_past), features, poisson, output)
-    return scored.selectExpr("showtime_id", "label AS actual_tickets", "expected AS predicted_tickets")
-
-
-def cinema_ticket_forecast(
-    spark: SparkSession, source: SourceLike, first_day: str = "2024-11-04", days: int = 28
-) -> DataFrame:
-    """Forecast each cinema's daily tickets from ``first_day`` on, from earlier sales alone.
-
-    A forecast is the cinema's level times the chain's factors for the month and the weekday, times
-    the cinema's own departure from that weekday. Each factor corrects the fit so far and is drawn
-    toward 1 while few tickets support it. The level is set last, with recent days weighing more.
-    """
-    origin = date.fromisoformat(first_day)
-    daily = materialize(
-        sold_tickets(open_source(spark, source))
-        .groupBy("cinema_id", day_of("createdate").alias("sale_date"))
-        .count(),
-        "daily-tickets",
-    )
-    is_past = F.col("sale_date") < origin
-    calendar = (
-        daily.where(is_past)
-        .groupBy("cinema_id")
-        .agg(F.sequence(F.min("sale_date"), F.lit(origin + timedelta(days - 1))).alias("days"))
-        .select("cinema_id", F.explode("days").alias("sale_date"))
-    )
-    fit = calendar.join(daily, calendar.columns, "left").select(
-        *calendar.columns,
-        or_zero("count").alias("actual_tickets"),
-        F.lit(1.0).alias("forecast_tickets"),
+    return scored.selectExpr(
+        "showtime_id", "label AS actual_tickets", "expected AS predicted_tickets"
     )
 
-    evenly = F.lit(1.0)
-    recently = F.pow(0.5, F.datediff(F.lit(origin), "sale_date") / LEVEL_HALF_LIFE_DAYS)
-    corrections = [
-        (["cinema_id"], evenly, 0),
-        ([F.weekday("sale_date")], evenly, PRIOR_TICKETS),
-        ([F.month("sale_date")], evenly, PRIOR_TICKETS),
-        (["cinema_id", F.weekday("sale_date")], evenly, PRIOR_TICKETS),
-        (["cinema_id"], recently, 0),
-    ]
-    for group, weight, prior in corrections:
-        actual, fitted = (
-            F.coalesce(
-                F.sum(F.when(is_past, weight * F.col(name))).over(Window.partitionBy(*group)),
-                F.lit(0.0),
-            )
-            for name in ("actual_tickets", "forecast_tickets")
-        )
-        factor = ratio(actual + prior, fitted + prior)
-        fit = fit.withColumn("forecast_tickets", F.col("forecast_tickets") * factor)
-    return fit.where(~is_past)
-
 
 def movie_cinema_demand_factors(
     spark: SparkSession, source: SourceLike, sweeps: int = 20
@@ -135,7 +82,7 @@ def movie_cinema_demand_factors(
     movie, cinema = Window.partitionBy("movie_id"), Window.partitionBy("cinema_id")
     cells = (
         sold_tickets(open_source(spark, source), "seat")
-        .where(F.isnotnull("seat"))
+        .where(filled("seat"))
         .groupBy("movie_id", "cinema_id")
         .agg(F.count("*").alias("tickets"), F.count_distinct("showtime_id").alias("shows"))
         .withColumns({"movie": F.lit(1.0), "cinema": F.lit(1.0)})

@@ -1,8 +1,9 @@
 """Fitting, storing and applying the linear models, whose features are categories and numbers."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,12 +12,35 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import genre_list
 from marquee.sources.tables import Source
-from marquee.storage.scratch import scratch_folder
+from marquee.storage.scratch import materialize, scratch_folder
 
 # Coefficients are pulled toward 0 about as hard as this many rows would pull them.
 PRIOR_ROWS = 4.0
 
 
+@dataclass(frozen=True)
+class Features:
+    """The names of a model's input columns."""
+
+    categories: Collection[str] = ()
+    numbers: Collection[str] = ()
+
+    def encoders(self) -> list[Estimator | Transformer]:
+        """The stages that make the feature vector; a category unseen in training has no effect."""
+        indexes = [f"{name}_index" for name in self.categories]
+        flags = [f"{name}_flags" for name in self.categories]
+        assembler = VectorAssembler(inputCols=[*flags, *self.numbers], outputCol="features")
+        if not self.categories:
+            return [assembler]
+        indexer = StringIndexer(
+            inputCols=list(self.categories),
+            outputCols=indexes,
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
+        )
+        return [indexer, OneHotEncoder(inputCols=indexes, outputCols=flags), assembler]
+
+
 def as_categories(values: Mapping[str, Column]) -> dict[str, Column]:
     """The values as non-empty text, with null as a category of its own."""
     return {name: F.format_string("=%s", value) for name, value in values.items()}
@@ -28,28 +52,12 @@ def main_genres(source: Source, *columns: str) -> DataFrame:
     return movies.withColumn("genre", genre_list("genre")[0])
 
 
-def encoders(categories: Sequence[str], numbers: Sequence[str] = ()) -> list:
-    """The stages that make ``features``; a category unseen in training has no effect."""
-    indexes = [f"{name}_index" for name in categories]
-    flags = [f"{name}_flags" for name in categories]
-    assembler = VectorAssembler(inputCols=[*flags, *numbers], outputCol="features")
-    if not categories:
-        return [assembler]
-    indexer = StringIndexer(
-        inputCols=list(categories),
-        outputCols=indexes,
-        handleInvalid="keep",
-        stringOrderType="alphabetAsc",
-    )
-    return [indexer, OneHotEncoder(inputCols=indexes, outputCols=flags), assembler]
-
-
 def logistic(penalty: float) -> Estimator:
     """A ridge logistic regression."""
     return LogisticRegression(family="binomial", regParam=penalty)
 
 
-def stored_copy(model: PipelineModel, rows: DataFrame, output: str | None) -> DataFrame:
+def apply_stored(model: PipelineModel, rows: DataFrame, output: str | None) -> DataFrame:
     """Save the model in a new folder, and transform the rows with the copy loaded from there."""
     path = output or scratch_folder(rows.sparkSession, "model")
     model.save(path)
@@ -59,20 +67,24 @@ def stored_copy(model: PipelineModel, rows: DataFrame, output: str | None) -> Da
 def learn_and_score(
     training: DataFrame,
     scoring: DataFrame,
-    features: list,
+    features: Features,
     estimator: Callable[[float], Estimator],
     output: str | None,
 ) -> DataFrame:
     """Fit to the ``label`` of the training rows, and add its ``expected`` value to the others.
 
-    ``estimator`` takes the ridge penalty, which fades as the training set grows. Where all labels
-    are the same, or there are none, nothing can be fitted and that label, or 0, is expected.
+    Equal training rows are merged into one with a weight, so the fit's passes cost no more as the
+    same cases recur. ``estimator`` takes the ridge penalty, which fades as the training set grows.
+    Where all labels are the same, or there are none, that label, or 0, is expected without a model.
     """
-    rows, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    cases = training.groupBy(*features.categories, *features.numbers, "label").count()
+    cases = materialize(cases, "training")
+    rows, lowest, highest = cases.agg(F.sum("count"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return scoring.withColumn("expected", F.lit(float(lowest or 0)))
-    model = Pipeline(stages=[*features, estimator(PRIOR_ROWS / rows)]).fit(training)
-    scored = stored_copy(model, scoring, output)
+    learner = estimator(PRIOR_ROWS / rows).setWeightCol("count")
+    model = Pipeline(stages=[*features.encoders(), learner]).fit(cases)
+    scored = apply_stored(model, scoring, output)
     if "probability" in scored.columns:
         return scored.withColumn("expected", vector_to_array(F.col("probability"))[1])
     return scored.withColumn("expected", F.col("prediction"))

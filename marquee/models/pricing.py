@@ -2,12 +2,13 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import ratio
 from marquee.models.demand import run_week
-from marquee.models.fitting import as_categories, encoders
+from marquee.models.fitting import Features, as_categories
 from marquee.sources.tables import Source, SourceLike, open_source
 from marquee.star.sales import sold_tickets
 from marquee.storage.scratch import materialize
@@ -15,8 +16,10 @@ from marquee.storage.scratch import materialize
 CONTROLS = ("movie", "room", "weekday", "hour", "run_week")
 # Just enough ridge to make the overlapping sets of indicator columns solvable.
 RIDGE = 1e-8
-# Prices that the controls explain to within this variance of their logarithm tell nothing.
+# Prices that the controls explain to within this variance of their logarithm tell nothing, and
+# nor do prices of whose remaining variation less than this share is real.
 LEAST_PRICE_VARIANCE = 1e-8
+LEAST_RELIABILITY = 0.05
 # How far cinemas are taken to differ from the chain, as a standard deviation.
 SPREAD_BETWEEN_CINEMAS = 0.3
 
@@ -24,40 +27,27 @@ SPREAD_BETWEEN_CINEMAS = 0.3
 def ticket_price_elasticity(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Per cinema, the percentage by which attendance changes when the price rises by 1%.
 
-    A show's price is the median of its paid seats, which keying errors do not move. Log price and
-    log attendance are both cleared of the effects of movie, room, weekday, hour and week of the
-    run, and ``elasticity`` is the slope between what is left. It and its ``standard_error`` are
-    null where the controls leave no variation in price.
+    Each show's log price and log attendance are cleared of the effects of movie, room, weekday,
+    hour and week of the run, and ``elasticity`` is the slope between what is left. It and its
+    ``standard_error`` are null where the controls leave no variation in price.
 
-    ``pooled_elasticity``, the figure to act on, draws an uncertain cinema toward
+    A show's price is the geometric mean over its paid seats. Unlike a median, that does not depend
+    on how many were sold, which would fake a slope. The chance mix of fares still blurs it, so
+    slopes are divided by ``price_reliability``, the share of price variation that is real.
+
+    ``pooled_elasticity``, the steadier figure, draws an uncertain cinema toward
     ``chain_elasticity``. These are associations: shows that sold nothing have no price and are
     absent, and sell-outs hide demand, both of which pull the estimates toward 0.
     """
     shows = materialize(_priced_shows(open_source(spark, source)), "priced-shows")
     shows, free_share = _remove_controls(shows)
-    x, y = F.col("log_price"), F.col("log_tickets")
-    cinemas = shows.groupBy("cinema_id").agg(
-        F.count("*").alias("showtime_count"),
-        F.sum("tickets").alias("ticket_count"),
-        F.avg("price").alias("mean_price"),
-        F.regr_sxx(y, x).alias("xx"),
-        F.regr_sxy(y, x).alias("xy"),
-        F.regr_syy(y, x).alias("yy"),
-    )
-    varies = F.col("xx") > F.col("showtime_count") * LEAST_PRICE_VARIANCE
-    cinemas = cinemas.withColumns({name: F.when(varies, F.col(name)) for name in ("xx", "xy")})
-    cinemas = materialize(cinemas, "price-moments")
+    cinemas = materialize(_sums_of_squares(shows), "price-moments")
 
-    chain_slope = ratio(F.sum("xy"), F.sum("xx"))
-    freedom = F.sum("showtime_count") * free_share - 1
-    unexplained = F.greatest(F.sum("yy") - chain_slope * F.sum("xy"), F.lit(0.0))
-    chain = cinemas.agg(
-        F.struct(chain_slope.alias("slope"), F.when(freedom > 0, unexplained / freedom).alias("noise"))
-    )
-    slope, variance = ratio("xy", "xx"), ratio("chain.noise", "xx")
+    reliability, chain_slope = F.col("chain.reliability"), F.col("chain.slope")
+    slope, variance = ratio("xy", "xx") / reliability, ratio("chain.noise", "xx") / reliability**2
     trust = SPREAD_BETWEEN_CINEMAS**2 / (SPREAD_BETWEEN_CINEMAS**2 + variance)
-    pooled = F.coalesce(trust * slope + (1 - trust) * F.col("chain.slope"), "chain.slope")
-    return cinemas.withColumn("chain", chain.scalar()).select(
+    pooled = F.coalesce(trust * slope + (1 - trust) * chain_slope, chain_slope)
+    return cinemas.withColumn("chain", _chain_fit(cinemas, free_share)).select(
         "cinema_id",
         "showtime_count",
         "ticket_count",
@@ -65,7 +55,9 @@ def ticket_price_elasticity(spark: SparkSession, source: SourceLike) -> DataFram
         slope.alias("elasticity"),
         F.sqrt(variance).alias("standard_error"),
         pooled.alias("pooled_elasticity"),
-        F.col("chain.slope").alias("chain_elasticity"),
+        chain_slope.alias("chain_elasticity"),
+        F.sqrt(ratio("chain.noise", "chain.xx") / reliability**2).alias("chain_standard_error"),
+        reliability.alias("price_reliability"),
     )
 
 
@@ -79,14 +71,16 @@ def _priced_shows(source: Source) -> DataFrame:
     ]
     return (
         sold_tickets(source, "seat", "start_time", "release_date")
-        .where(F.isnotnull("seat") & (F.col("price") > 0))
+        .where(filled("seat") & (F.col("price") > 0))
         .groupBy("showtime_id", "cinema_id", "movie_id", "room_id", "start_time", "release_date")
         .agg(
             F.count("*").alias("tickets"),
-            F.percentile_approx(F.col("price").cast("double"), 0.5).alias("price"),
+            F.log(F.count("*")).alias("log_tickets"),
+            F.sum("price").alias("revenue"),
+            F.avg(F.log("price")).alias("log_price"),
+            (F.var_pop(F.log("price")) * F.count("*")).alias("fare_scatter"),
         )
         .withColumns(as_categories(dict(zip(CONTROLS, controls, strict=True))))
-        .withColumns({"log_price": F.log("price"), "log_tickets": F.log("tickets")})
     )
 
 
@@ -100,7 +94,39 @@ def _remove_controls(shows: DataFrame) -> tuple[DataFrame, float]:
         LinearRegression(labelCol=name, predictionCol=f"usual_{name}", regParam=RIDGE)
         for name in targets
     ]
-    model = Pipeline(stages=[*encoders(CONTROLS), *fits]).fit(shows)
+    model = Pipeline(stages=[*Features(CONTROLS).encoders(), *fits]).fit(shows)
     effects = model.stages[-1].numFeatures - len(CONTROLS) + 1
     residuals = {name: F.col(name) - F.col(f"usual_{name}") for name in targets}
     return model.transform(shows).withColumns(residuals), max(0.0, 1 - effects / count)
+
+
+def _sums_of_squares(shows: DataFrame) -> DataFrame:
+    x, y = F.col("log_price"), F.col("log_tickets")
+    varies = F.var_pop(x) > LEAST_PRICE_VARIANCE
+    fare_variance = ratio(F.sum("fare_scatter"), F.sum("tickets") - F.count("*"))
+    return shows.groupBy("cinema_id").agg(
+        F.count("*").alias("showtime_count"),
+        F.sum("tickets").alias("ticket_count"),
+        ratio(F.sum("revenue"), F.sum("tickets")).alias("mean_price"),
+        F.when(varies, F.regr_sxx(y, x)).alias("xx"),
+        F.when(varies, F.regr_sxy(y, x)).alias("xy"),
+        F.regr_syy(y, x).alias("yy"),
+        F.when(varies, fare_variance * F.sum(1 / F.col("tickets"))).alias("xx_by_chance"),
+    )
+
+
+def _chain_fit(cinemas: DataFrame, free_share: float) -> Column:
+    """The cinemas' common ``slope``, the variance of the ``noise``, and price ``reliability``."""
+    blurred_slope = ratio(F.sum("xy"), F.sum("xx"))
+    by_chance = F.coalesce(F.sum("xx_by_chance"), F.lit(0.0)) * free_share
+    reliability = 1 - ratio(by_chance, F.sum("xx"))
+    reliability = F.when(reliability > LEAST_RELIABILITY, reliability)
+    unexplained = F.greatest(F.sum("yy") - blurred_slope * F.sum("xy"), F.lit(0.0))
+    freedom = F.sum("showtime_count") * free_share - 1
+    fit = F.struct(
+        (blurred_slope / reliability).alias("slope"),
+        F.when(freedom > 0, unexplained / freedom).alias("noise"),
+        reliability.alias("reliability"),
+        F.sum("xx").alias("xx"),
+    )
+    return cinemas.agg(fit).scalar()

@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.wallclock import time_slot
 from marquee.models.fitting import main_genres
 from marquee.operators.joins import lookup
@@ -62,7 +63,8 @@ def movie_recommendations(
         .where((F.col("shelf") != ALL_GENRES) | ~F.array_contains("genres", F.col("genre")))
         .select("customer_id", "movie_id", (F.col("chance") * F.col("taste")).alias("score"))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "movie_id"], picks, "pick_rank")
+    order = [F.desc("score"), "movie_id"]
+    best = top_per_group(candidates, ["customer_id"], order, picks, "pick_rank")
     return best.select("customer_id", "pick_rank", "movie_id", "score")
 
 
@@ -91,7 +93,7 @@ def _shelves(viewings: DataFrame) -> DataFrame:
     """Per week of the last visit and genre, the movies in the order of their chance to be next."""
     total = viewings.agg(F.count("*")).scalar()
     weeks = viewings.agg(F.collect_set("week")).scalar()
-    absences = viewings.dropna(subset="weeks_away").groupBy("weeks_away").count()
+    absences = viewings.where(filled("weeks_away")).groupBy("weeks_away").count()
     absences = absences.agg(F.collect_list(F.struct("weeks_away", "count"))).scalar()
 
     movie = ["movie_id", "genre"]

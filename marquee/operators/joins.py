@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.operators.skew import HotKeys, find_hot_keys
 
 _KEEPS_UNMATCHED = {"inner": False, "semi": False, "left": True, "anti": True}
@@ -32,7 +33,7 @@ def lookup(
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), keys, how)
     probe = rows if skewed_like is None else skewed_like
-    hot = find_hot_keys(probe if keeps_unmatched else probe.dropna(subset=keys), keys)
+    hot = find_hot_keys(probe if keeps_unmatched else probe.where(filled(*keys)), keys)
     if not hot:
         return rows.join(parent, keys, how)
     rows, parent = _scatter(rows, hot, "_salt"), _replicate(parent, hot, "_salt")
@@ -40,23 +41,32 @@ def lookup(
 
 
 def fan_out(
-    left: DataFrame, right: DataFrame, on: str, left_skewed_like: DataFrame | None = None
+    left: DataFrame,
+    parent: DataFrame,
+    right: DataFrame,
+    on: str,
+    left_skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join where a key may have many rows on either side.
+    """Inner join of two children and their parent, where a key may have many rows in either child.
 
     A key that is hot on the left, the right or both becomes a grid of pieces, and every match is
-    made in exactly one cell of the grid.
+    made in exactly one cell of the grid. All three share the grid, so each is shuffled only once.
     """
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on)
+    if fits_broadcast(parent) and fits_broadcast(right):
+        return left.join(F.broadcast(parent), on).join(F.broadcast(right), on)
     probe = left if left_skewed_like is None else left_skewed_like
-    left_hot = find_hot_keys(probe.dropna(subset=on), [on])
-    right_hot = find_hot_keys(right.dropna(subset=on), [on])
-    if not left_hot and not right_hot:
-        return left.join(right, on)
-    left = _replicate(_scatter(left, left_hot, "_left_salt"), right_hot, "_right_salt")
-    right = _replicate(_scatter(right, right_hot, "_right_salt"), left_hot, "_left_salt")
-    return left.join(right, [on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    left_hot = find_hot_keys(probe.where(filled(on)), [on])
+    right_hot = find_hot_keys(right.where(filled(on)), [on])
+    salts = []
+    if left_hot:
+        salts.append("_left_salt")
+        left = _scatter(left, left_hot, "_left_salt")
+        parent, right = (_replicate(rows, left_hot, "_left_salt") for rows in (parent, right))
+    if right_hot:
+        salts.append("_right_salt")
+        right = _scatter(right, right_hot, "_right_salt")
+        parent, left = (_replicate(rows, right_hot, "_right_salt") for rows in (parent, left))
+    return left.join(parent, [on, *salts]).join(right, [on, *salts]).drop(*salts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -3,129 +3,134 @@
 A window sends each group to one task. Here only ordinary groups go that way. Hot groups are cut
 into sorted slices, each slice is scanned by its own task, and what the earlier slices contribute
 is carried over through a table with about one row per slice.
-
-``by`` names the grouping columns: none for the whole table, or :class:`HotKeys` where the hot
-groups are known already. ``order`` must leave no ties within a group.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import HotKeys, find_hot_keys
+from marquee.operators.skew import find_hot_keys
 from marquee.session import shuffle_partitions
 from marquee.storage.scratch import materialize
 
-Groups = Sequence[str] | HotKeys
 Order = Sequence[Column | str]
-Step = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def with_group_total(rows: DataFrame, name: str, value: Column, by: Groups) -> DataFrame:
-    """Add the sum of ``value`` over all rows of each group."""
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate, and how to combine its results for two parts of a group; both skip nulls."""
 
-    def by_window(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return groups.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
 
-    def by_join(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-        keyed = groups.withColumn("_group", _group_key(keys))
-        # One row per hot group, of which there are fewer than two per shuffle partition.
-        totals = keyed.groupBy("_group").agg(F.sum(value).alias(name))
-        return keyed.join(F.broadcast(totals), "_group").drop("_group")
 
-    return _split(rows, by, by_window, by_join)
+SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
+MIN = Fold(F.min, F.least)
+MAX = Fold(F.max, F.greatest)
 
 
-def with_sum_before(
-    rows: DataFrame, name: str, value: Column, by: Groups, order: Order
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each group, 0 for the first row."""
+class Groups(ABC):
+    """Adds columns computed within the groups of ``keys``. An ``order`` must leave no ties."""
 
-    def add(carried: Column, within: Column) -> Column:
-        return F.coalesce(carried + within, carried, within)
+    def __init__(self, keys: Sequence[str]):
+        self.keys = list(keys)
 
-    summed = _with_fold_before(rows, name, value, by, order, F.sum, add)
-    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
+    @abstractmethod
+    def with_totals(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add, under each name, the sum of its value over all rows of the group."""
 
+    @abstractmethod
+    def with_before(
+        self, rows: DataFrame, name: str, fold: Fold, value: Column | str, order: Order
+    ) -> DataFrame:
+        """Add the sum, minimum or maximum of ``value`` over the earlier rows; null without any."""
 
-def with_max_before(
-    rows: DataFrame, name: str, value: Column, by: Groups, order: Order
-) -> DataFrame:
-    """Add the largest non-null ``value`` among the earlier rows of each group, else null."""
-    return _with_fold_before(rows, name, value, by, order, F.max, F.greatest)
+    def with_position(self, rows: DataFrame, name: str, order: Order) -> DataFrame:
+        """Number the rows from 1, as a bigint."""
+        counted = self.with_before(rows, name, SUM, F.lit(1), order)
+        return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
+    def with_previous(
+        self, rows: DataFrame, name: str, order: Sequence[str], carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the ``order`` and ``carry`` columns of the row just before as a struct, else null."""
+        return self.with_before(rows, name, MAX, F.struct(*order, *carry), order)
 
-def with_min_before(
-    rows: DataFrame, name: str, value: Column, by: Groups, order: Order
-) -> DataFrame:
-    """Add the smallest non-null ``value`` among the earlier rows of each group, else null."""
-    return _with_fold_before(rows, name, value, by, order, F.min, F.least)
 
+class OrdinaryGroups(Groups):
+    """Any number of groups, each of which fits one task."""
 
-def with_position(rows: DataFrame, name: str, by: Groups, order: Order) -> DataFrame:
-    """Number the rows of each group from 1, as a bigint."""
-    return with_sum_before(rows, name, F.lit(1), by, order).withColumn(name, F.col(name) + 1)
+    def with_totals(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        group = Window.partitionBy(self.keys)
+        return rows.withColumns({name: F.sum(value).over(group) for name, value in values.items()})
 
+    def with_before(
+        self, rows: DataFrame, name: str, fold: Fold, value: Column | str, order: Order
+    ) -> DataFrame:
+        return rows.withColumn(name, fold.aggregate(value).over(_earlier(self.keys, order)))
 
-def with_previous(
-    rows: DataFrame, name: str, by: Groups, order: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``order`` and ``carry`` columns of the row just before, as a struct, else null."""
-    return with_max_before(rows, name, F.struct(*order, *carry), by, order)
 
+class LargeGroups(Groups):
+    """Groups of any size, of which there are fewer than two per shuffle partition.
 
-def _with_fold_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    by: Groups,
-    order: Order,
-    fold: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    def by_window(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return groups.withColumn(name, fold(value).over(_earlier(keys, order)))
+    That count bounds both broadcasts: one has a row per group, the other fewer rows than there
+    are groups and slices together.
+    """
+
+    def with_totals(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        if not self.keys:
+            return rows.withColumns({n: rows.agg(F.sum(v)).scalar() for n, v in values.items()})
+        keyed = self._with_group(rows)
+        totals = keyed.groupBy("_group").agg(*[F.sum(v).alias(name) for name, v in values.items()])
+        return keyed.join(F.broadcast(totals), "_group").drop("_group")
 
-    def by_slices(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sliced = _sliced(groups, [*keys, *order]).withColumn("_group", _group_key(keys))
-        # Slices are ranges of (keys, order), so this has fewer rows than slices plus hot groups.
+    def with_before(
+        self, rows: DataFrame, name: str, fold: Fold, value: Column | str, order: Order
+    ) -> DataFrame:
+        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        # Spark picks new range boundaries in every evaluation, so the slices are written down.
+        sliced = self._with_group(ranged).withColumn("_slice", F.spark_partition_id())
+        sliced = materialize(sliced, "slices")
         carried = (
             sliced.groupBy("_group", "_slice")
-            .agg(fold(value).alias("_own"))
-            .withColumn("_carried", fold("_own").over(_earlier(["_group"], ["_slice"])))
+            .agg(fold.aggregate(value).alias("_own"))
+            .withColumn("_carried", fold.aggregate("_own").over(_earlier(["_group"], ["_slice"])))
             .drop("_own")
         )
-        within = fold(value).over(_earlier(["_group", "_slice"], order))
+        within = fold.aggregate(value).over(_earlier(["_group", "_slice"], order))
         return (
             sliced.join(F.broadcast(carried), ["_group", "_slice"])
-            .withColumn(name, combine(F.col("_carried"), within))
-            .select(*groups.columns, name)
+            .withColumn(name, fold.combine(F.col("_carried"), within))
+            .select(*rows.columns, name)
         )
 
-    return _split(rows, by, by_window, by_slices)
-
+    def _with_group(self, rows: DataFrame) -> DataFrame:
+        # As a struct, a key also joins where parts of it are null.
+        return rows.withColumn("_group", F.struct(self.keys) if self.keys else F.lit(0))
 
-def _split(rows: DataFrame, by: Groups, ordinary: Step, large: Step) -> DataFrame:
-    if not isinstance(by, HotKeys):
-        if not by:
-            return large(rows, [])
-        by = find_hot_keys(rows, by)
-    if not by:
-        return ordinary(rows, by.keys)
-    hot = by.matches()
-    return ordinary(rows.where(~hot), by.keys).unionByName(large(rows.where(hot), by.keys))
 
+WHOLE_TABLE = LargeGroups([])
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    # Spark picks new range boundaries in every evaluation, so the slices must be written down.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
-
-def _group_key(keys: Sequence[str]) -> Column:
-    # As a struct, a key also joins where parts of it are null.
-    return F.struct(*keys) if keys else F.lit(0)
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[Groups, DataFrame], DataFrame],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Apply ``steps`` to the ordinary and to the hot groups, each in the way that suits them.
+
+    ``skewed_like`` is a table that is cheaper to scan than ``rows`` and has the same hot keys.
+    """
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if not hot:
+        return steps(OrdinaryGroups(keys), rows)
+    ordinary = steps(OrdinaryGroups(keys), rows.where(~hot.matches()))
+    large = steps(LargeGroups(keys), materialize(rows.where(hot.matches()), "hot-groups"))
+    return ordinary.unionByName(large)
 
 
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.operators.joins import lookup
 from marquee.storage.scratch import materialize
 
@@ -71,7 +72,7 @@ def shared_members(links: DataFrame, member: str, item: str) -> DataFrame:
             yield from count_chunk(pa.concat_arrays(waiting))
 
     # A member's set is no larger than the catalogue, however many links it has.
-    item_sets = links.dropna(subset=[member, item]).groupBy(member).agg(F.collect_set(item))
+    item_sets = links.where(filled(member, item)).groupBy(member).agg(F.collect_set(item))
     return (
         item_sets.drop(member)
         .mapInArrow(count_shared, "item bigint, other bigint, shared bigint")

@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.wallclock import time_slot
-from marquee.operators.ordered import Groups, with_min_before, with_previous
+from marquee.operators.ordered import MIN, Groups
 
 
-def validity_periods(states: DataFrame, by: Groups, state: Sequence[str]) -> DataFrame:
+def validity_periods(groups: Groups, states: DataFrame, state: Sequence[str]) -> DataFrame:
     """Drop the states that repeat the one before, and add ``valid_to`` to the rest.
 
     ``states`` has one row per group and ``valid_from``, null for the state at the outset.
     ``valid_to`` is exclusive, and null for the state that still holds.
     """
-    marked = with_previous(states, "_before", by, ["valid_from"], state)
+    marked = groups.with_previous(states, "_before", ["valid_from"], state)
     before = F.struct(*[f"_before.{name}" for name in state])
     changes = marked.where(F.isnull("_before") | ~before.eqNullSafe(F.struct(*state)))
     latest_first = [F.desc_nulls_last("valid_from")]
-    return with_min_before(changes.drop("_before"), "valid_to", F.col("valid_from"), by, latest_first)
+    return groups.with_before(changes.drop("_before"), "valid_to", MIN, "valid_from", latest_first)
 
 
 def merge_spans(

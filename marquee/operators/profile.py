@@ -13,31 +13,34 @@ from marquee.operators.frames import labels, union_all
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and longest text (in UTF-16 units) of each column.
 
-    Each table is scanned once. Its cells are counted by value before the one large shuffle, so a
-    value that fills a column costs no more than a rare one.
+    Each column is scanned on its own, which in columnar files reads every byte once. Cells are
+    counted by value before they are shuffled, so a value that fills a column costs no more
+    than a rare one.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    slots = {(table, name): slot for slot, (table, name, _) in enumerate(columns)}
     table_names, column_names, types = map(list, zip(*columns, strict=True))
 
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"{slots[table, n]}, CAST(`{n}` AS string)" for n in rows.columns)
-        return rows.selectExpr(f"stack({len(rows.columns)}, {pairs}) AS (slot, value)", "1 AS rows")
+    def distinct_values(of_type: str) -> DataFrame:
+        cells = union_all(
+            tables[table].selectExpr(f"{slot} AS slot", f"`{name}` AS value")
+            for slot, (table, name, kind) in enumerate(columns)
+            if kind == of_type
+        )
+        length = utf16_length("value") if of_type == "string" else F.lit(None).cast("int")
+        counts = cells.groupBy("slot", "value").count()
+        return counts.withColumns({"null": F.isnull("value"), "length": length}).drop("value")
 
-    seeds = labels(next(iter(tables.values())).sparkSession, "slot", slots.values())
-    is_text = F.col("slot").isin([slot for slot, kind in enumerate(types) if kind == "string"])
+    every_slot = labels(tables[table_names[0]].sparkSession, "slot", range(len(columns)))
     return (
-        union_all([*(cells(table, rows) for table, rows in tables.items()), seeds])
-        .groupBy("slot", "value")
-        .agg(F.sum("rows").alias("rows"))
+        union_all([every_slot, *map(distinct_values, dict.fromkeys(types))])
         .groupBy("slot")
         .agg(
             F.get(F.lit(table_names), "slot").alias("table_name"),
             F.get(F.lit(column_names), "slot").alias("column_name"),
-            count_sum("rows").alias("row_count"),
-            count_sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.when(is_text, utf16_length("value"))).alias("max_length"),
+            count_sum("count").alias("row_count"),
+            count_sum(F.when(F.col("null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("null")).alias("distinct_count"),
+            F.max("length").alias("max_length"),
         )
         .drop("slot")
     )

@@ -34,8 +34,6 @@ class HotKeys:
 
     def pieces(self) -> Column:
         """The number of pieces for a row's key, 1 if it is not hot."""
-        if not self:
-            return F.lit(1)
         table = F.map_from_arrays(
             F.lit(list(self.pieces_by_hash)), F.lit(list(self.pieces_by_hash.values()))
         )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marquee.functions.wallclock import calendar_fields, day_of, period_start
 from marquee.sources.schemas import TIME
 from marquee.sources.tables import Source, SourceLike, open_source
-from marquee.star.facts import with_products
-from marquee.star.sales import dated_invoices, placed_tickets, product_lines, with_invoice
+from marquee.star.facts import at_fact_grain
+from marquee.star.sales import dated_invoices, placed_tickets, product_lines
 from marquee.storage.scratch import scratch_folder
 from marquee.storage.table import Table
 
@@ -47,7 +47,7 @@ def _wide_sales(source: Source, invoices: DataFrame) -> DataFrame:
     """Text comes from the fact's own joins and dates from the invoice, so no key can repeat."""
     tickets = placed_tickets(source, "price", "title", "genre", "name")
     products = product_lines(source, ProductName="name")
-    rows = with_products(source, with_invoice(source, tickets, invoices), products)
+    rows = at_fact_grain(source, tickets, invoices, products)
     fields = calendar_fields("createdate")
     return rows.select(
         F.col("invoice_id").alias("InvoiceID_OLTP"),

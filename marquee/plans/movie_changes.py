@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.ordered import with_position
 from marquee.operators.ranking import latest_per_key
 from marquee.sources.schemas import DELETE, ID
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.dimensions import dim_movie
-from marquee.star.history import busy_movies, movie_periods
+from marquee.star.history import movie_periods
 from marquee.storage.table import Table, publish
 from marquee.storage.warehouse import FileWarehouse, TableSpec
 
@@ -82,10 +81,7 @@ def dim_movie_history(
     ``valid_from`` is null for the movie as first recorded, and the exclusive ``valid_to`` while a
     version still holds. A change that changes nothing starts no version; a delete leaves a gap.
     """
-    source = open_source(spark, source)
-    movie = busy_movies(source)
-    periods = movie_periods(source, ["title", "genre"], movie)
-    history = with_position(periods, "version", movie, ["valid_from"]).select(
+    history = movie_periods(open_source(spark, source), ["title", "genre"]).select(
         F.col("movie_id").alias("MovieID_OLTP"),
         F.col("version").cast("int"),
         F.col("title").alias("Title"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.compare import bag_difference
+from marquee.operators.compare import bag_difference, unequal_groups
 from marquee.operators.joins import lookup
 from marquee.sources.tables import SourceLike
 from marquee.star.facts import fact_sales_revenue
@@ -12,6 +12,7 @@ from marquee.storage.scratch import materialize
 from marquee.storage.warehouse import FileWarehouse
 
 LINE_KEY = ["ItemID_OLTP", "ProductSK"]
+COUNTS = ["expected_rows", "stored_rows"]
 
 
 def repair_fact(
@@ -19,24 +20,27 @@ def repair_fact(
 ) -> DataFrame:
     """Make the stored fact equal the source's, and return what was wrong per ticket and product.
 
-    Dropping duplicates would not do: a product bought twice rightly gives identical rows. So the
-    two facts are compared as bags, and in the months that differ, the lines that are too many or
-    too few are exchanged for the right number. The repaired months are then compared again.
+    Dropping duplicates would not do: a product bought twice rightly gives identical rows. So
+    checksums find the months that differ, only those are compared as bags of rows, and the lines
+    that are too many or too few are exchanged for the right number. The result is checked again.
     """
     table = FileWarehouse(spark, warehouse).table(FACT)
+    month = table.partition_name()
     expected = materialize(fact_sales_revenue(spark, source, price_from), "expected-fact")
-    wrong = materialize(bag_difference(expected, table.read()), "fact-findings")
+    months = unequal_groups(expected, table.read(), month)
+    expected, stored = expected.where(month.isin(months)), table.read(months)
+    wrong = materialize(
+        bag_difference(expected, stored).select(*LINE_KEY, "InvoiceID_OLTP", *COUNTS), "findings"
+    )
 
-    if months := table.partitions_of(wrong):
+    if months:
         lines = wrong.select(LINE_KEY)
-        expected = expected.where(table.partition_name().isin(months))
-        sound = lookup(table.read(months), lines, LINE_KEY, "anti")
+        sound = lookup(stored, lines, LINE_KEY, "anti")
         table.replace(sound.unionByName(lookup(expected, lines, LINE_KEY, "semi")), months)
-        if not bag_difference(expected, table.read(months)).isEmpty():
+        if unequal_groups(expected, table.read(months), month):
             raise RuntimeError(f"{table.path} still differs from the source after its repair")
 
     return wrong.groupBy(LINE_KEY).agg(
         F.max_by("InvoiceID_OLTP", "expected_rows").alias("InvoiceID_OLTP"),
-        F.sum("expected_rows").alias("expected_rows"),
-        F.sum("stored_rows").alias("stored_rows"),
+        *[F.sum(name).alias(name) for name in COUNTS],
     )

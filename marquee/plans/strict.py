@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.operators.frames import union_all
 from marquee.plans.load import new_run_id, run_extract, screen, star_builder
 from marquee.session import side_by_side
@@ -25,7 +26,7 @@ def star_load_strict(
     """
     output = output or scratch_folder(spark, "strict")
     extract = run_extract(open_source(spark, source), f"{output}/extract")
-    dated = extract.replacing(invoice=extract.read_whole("invoice").dropna(subset="createdate"))
+    dated = extract.replacing(invoice=extract.read_whole("invoice").where(filled("createdate")))
     return union_all(
         load_strictly(tried, FileWarehouse(spark, f"{output}/attempt-{attempt}")).select(
             F.lit(attempt).alias("attempt"), "*"

@@ -1,6 +1,6 @@
 WITH calendar AS (
     SELECT cinema_id,
-           unnest(generate_series(min(createdate)::DATE, max(createdate)::DATE, INTERVAL 1 DAY))::DATE
+           unnest(range(min(createdate)::DATE, max(createdate)::DATE + 1, INTERVAL 1 DAY))::DATE
                AS sale_date
     FROM sold_tickets
     GROUP BY cinema_id

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import money, money_sum, or_zero, ratio
 from marquee.functions.wallclock import (
     HOUR,
@@ -69,7 +70,8 @@ def cinema_peak_hour(spark: SparkSession, source: SourceLike) -> DataFrame:
         .agg(*ticket_totals())
     )
     own_hour = time_slot("window_start", HOUR)
-    two_hours = Window.partitionBy("cinema_id", "hour").orderBy(time_slot("window_start", MICROSECOND))
+    micros = time_slot("window_start", MICROSECOND)
+    two_hours = Window.partitionBy("cinema_id", "hour").orderBy(micros)
 
     def next_hour(measure: str) -> Column:
         # Two running sums take one pass, whereas a sliding frame is added up again for each row.
@@ -126,7 +128,7 @@ def booking_lead_times(spark: SparkSession, source: SourceLike) -> DataFrame:
     bands = {"after_start_count": lead < 0, "advance_count": lead >= ADVANCE_MINUTES}
     leads = (
         sold_tickets(open_source(spark, source), "start_time", "channel")
-        .dropna(subset="start_time")
+        .where(filled("start_time"))
         .groupBy(*group, elapsed("createdate", "start_time", MINUTE).alias("lead"))
         .count()
         .withColumns({name: F.col("count") * test.cast("int") for name, test in bands.items()})

@@ -1,6 +1,6 @@
 WITH purchases AS (
     SELECT customer_id, totalamount, date_trunc('month', createdate)::DATE AS bought_in,
-           min(date_trunc('month', createdate)::DATE) OVER (PARTITION BY customer_id) AS cohort_month
+           min(bought_in) OVER (PARTITION BY customer_id) AS cohort_month
     FROM invoice
     WHERE customer_id IS NOT NULL AND createdate IS NOT NULL
 ), grid AS (

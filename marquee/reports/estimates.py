@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import from_cents, to_cents
 from marquee.functions.wallclock import period_start
 from marquee.operators.frames import union_all
@@ -58,7 +59,7 @@ def approx_invoice_quantiles(spark: SparkSession, source: SourceLike) -> DataFra
     )
     return (
         dated_invoices(open_source(spark, source), "totalamount", "channel")
-        .dropna(subset="totalamount")
+        .where(filled("totalamount"))
         .groupBy(period_start("createdate", "month").alias("month_start"), "channel")
         .agg(
             F.count("*").alias("invoice_count"),
@@ -78,7 +79,7 @@ def approx_heavy_hitters(spark: SparkSession, source: SourceLike) -> DataFrame:
         top = F.expr(f"approx_top_k({column}, {MOST_HEAVY_VALUES}, {TRACKED_VALUES})")
         return (
             source.read(table, column)
-            .where(F.isnotnull(column))
+            .where(filled(column))
             .agg(top.alias("top"), F.count("*").alias("total_rows"))
             .select(
                 F.lit(name).alias("source_column"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import floor_div, ratio
 from marquee.functions.text import genre_list
 from marquee.functions.wallclock import day_of, period_start
@@ -11,7 +12,7 @@ from marquee.operators.overlap import audience_overlap
 from marquee.operators.ranking import top_per_group
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import customer_tickets, ticket_totals
-from marquee.star.history import busy_movies, movie_periods
+from marquee.star.history import movie_periods
 from marquee.star.sales import sold_tickets
 
 
@@ -22,7 +23,8 @@ def weekly_box_office(spark: SparkSession, source: SourceLike, top: int = 10) ->
     """
     source = open_source(spark, source)
     week = Window.partitionBy("week_start")
-    last_week = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    run = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start"))
+    last_week = run.rangeBetween(-7, -7)
     chart = (
         sold_tickets(source)
         .groupBy(period_start("createdate", "week").alias("week_start"), "movie_id")
@@ -54,7 +56,7 @@ def movie_run_curve(spark: SparkSession, source: SourceLike) -> DataFrame:
     run = Window.partitionBy("movie_id").orderBy("run_week")
     return (
         sold_tickets(open_source(spark, source), "start_time", "release_date")
-        .where(F.isnotnull("start_time") & F.isnotnull("release_date"))
+        .where(filled("start_time", "release_date"))
         .groupBy("movie_id", (floor_div(days_in, 7) + 1).cast("int").alias("run_week"))
         .agg(F.count_distinct("showtime_id").alias("showtime_count"), *ticket_totals())
         .withColumn("cumulative_revenue", F.sum("revenue").over(run))
@@ -93,7 +95,7 @@ def genre_revenue_as_of(spark: SparkSession, source: SourceLike) -> DataFrame:
     Deletes are ignored, so a movie's periods cover all time and every ticket counts once.
     """
     source = open_source(spark, source)
-    periods = movie_periods(source, ["genre"], busy_movies(source), heed_deletes=False)
+    periods = movie_periods(source, ["genre"], heed_deletes=False)
     sales = sold_tickets(source).select("movie_id", "createdate", "price")
     sold_at = F.col("createdate")
     return (
@@ -107,7 +109,8 @@ def genre_revenue_as_of(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def movie_audience_overlap(spark: SparkSession, source: SourceLike, top: int = 5) -> DataFrame:
     """For each movie, those whose known customers are most like its own, by Jaccard similarity."""
-    overlap = audience_overlap(customer_tickets(open_source(spark, source)), "customer_id", "movie_id")
+    tickets = customer_tickets(open_source(spark, source))
+    overlap = audience_overlap(tickets, "customer_id", "movie_id")
     either = F.col("item_size") + F.col("other_size") - F.col("shared")
     pairs = overlap.pairs.select(
         F.col("item").alias("movie_id"),

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import money, money_sum, or_zero, ratio
 from marquee.functions.wallclock import period_start
 from marquee.operators.joins import lookup
-from marquee.operators.ordered import with_group_total, with_sum_before
+from marquee.operators.ordered import SUM, WHOLE_TABLE
 from marquee.operators.ranking import top_per_group
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import product_baskets
@@ -64,7 +65,8 @@ def top_products_per_cinema(spark: SparkSession, source: SourceLike, top: int =
         .groupBy(*group, "product_id")
         .agg(F.count("*").alias("invoice_count"))
     )
-    best = top_per_group(counts, group, [F.desc("invoice_count"), "product_id"], top, "product_rank")
+    order = [F.desc("invoice_count"), "product_id"]
+    best = top_per_group(counts, group, order, top, "product_rank")
     names = source.read("product", product_id="id", product_name="name")
     return lookup(best, names, "product_id").select(
         *group, "product_rank", "product_id", "product_name", "invoice_count"
@@ -94,13 +96,14 @@ def product_abc_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
         )
     )
     earned = F.greatest("revenue", F.lit(0))
-    products = with_sum_before(products, "ahead", earned, [], [F.desc("revenue"), "product_id"])
-    products = with_group_total(products, "total", earned, [])
+    best_first = [F.desc("revenue"), "product_id"]
+    products = WHOLE_TABLE.with_before(products, "ahead", SUM, earned, best_first)
+    products = WHOLE_TABLE.with_totals(products, total=earned)
     abc_class = (
         F.when(F.col("line_count") == 0, "unsold")
         .when(earned == 0, "no_revenue")
-        .when(F.col("ahead") * 100 < F.col("total") * 80, "A")
-        .when(F.col("ahead") * 100 < F.col("total") * 95, "B")
+        .when(money("ahead") * 100 < F.col("total") * 80, "A")
+        .when(money("ahead") * 100 < F.col("total") * 95, "B")
         .otherwise("C")
     )
     return products.withColumn("abc_class", abc_class).drop("ahead", "total")
@@ -109,7 +112,8 @@ def product_abc_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
 def movie_product_affinity(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The lift of each product among a movie's invoices, over all with tickets and products."""
     source = open_source(spark, source)
-    movies = sold_tickets(source).groupBy("invoice_id").agg(F.collect_set("movie_id").alias("movies"))
+    invoices = sold_tickets(source).groupBy("invoice_id")
+    movies = invoices.agg(F.collect_set("movie_id").alias("movies"))
 
     def each_and_any(ids: str) -> Column:
         # A null stands for "any", so the margins are counted in the same pass as the cells.
@@ -127,7 +131,7 @@ def movie_product_affinity(spark: SparkSession, source: SourceLike) -> DataFrame
         .withColumn("movie_invoices", margin("pair_invoices", "movie_id", "product_id"))
         .withColumn("product_invoices", margin("pair_invoices", "product_id", "movie_id"))
         .withColumn("all_invoices", margin("movie_invoices", "product_id", "movie_id"))
-        .dropna(subset=["movie_id", "product_id"])
+        .where(filled("movie_id", "product_id"))
     )
     lift = ratio("pair_invoices", "movie_invoices") / ratio("product_invoices", "all_invoices")
     return counts.withColumn("lift", lift).drop("all_invoices")

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import count_sum, money, money_sum
 from marquee.functions.wallclock import iso_weekday, period_start
 from marquee.operators.frames import labels, union_all
 from marquee.operators.joins import lookup
+from marquee.operators.ordered import Groups, per_group
+from marquee.sources.schemas import DELETE
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import invoice_totals, ticket_totals
+from marquee.star.discounts import discounted_lines
 from marquee.star.sales import dated_invoices, sold_tickets
 
 
@@ -85,7 +89,7 @@ def ticket_revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def discount_depth(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Invoices by sales channel and by how much of their gross was discounted, with their tickets."""
+    """Invoices and their tickets by sales channel and by the share of gross that was discounted."""
     source = open_source(spark, source)
     invoices = source.read("invoice", "channel", "totaldiscount", "totalamount", invoice_id="id")
     tickets = source.read("ticket", "invoice_id").groupBy("invoice_id").count()
@@ -105,3 +109,69 @@ def discount_depth(spark: SparkSession, source: SourceLike) -> DataFrame:
         .agg(*invoice_totals(), count_sum("count").alias("ticket_count"))
         .select("channel", "band", "invoice_count", "ticket_count", "discount", "final_amount")
     )
+
+
+def net_revenue_by_item(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Monthly gross, discount and net revenue of every movie and product.
+
+    Each invoice's discount is spread over its lines to the cent first. Tickets whose showtime is
+    unknown or names no movie share a null ``item_id``, and undated invoices a null month.
+    """
+    source = open_source(spark, source)
+    tickets = source.read("ticket", "showtime_id", "invoice_id", "price", ticket_id="id")
+    showtimes = source.read("showtime", "movie_id", showtime_id="id")
+    tickets = lookup(tickets, showtimes, "showtime_id", "left").drop("showtime_id")
+    is_ticket, amounts = F.col("line_type") == "ticket", ("gross", "discount", "net")
+    item = {
+        "item_type": F.when(is_ticket, "movie").otherwise("product"),
+        "item_id": F.when(is_ticket, F.col("movie_id")).otherwise(F.col("item_id")),
+    }
+    totals = [money_sum(name).alias(name) for name in amounts]
+    return (
+        discounted_lines(source, tickets)
+        .withColumns(item)
+        .groupBy("invoice_id", *item)
+        .agg(*totals)
+        .join(source.read("invoice", "createdate", invoice_id="id"), "invoice_id")
+        .groupBy(period_start("createdate", "month").alias("month_start"), *item)
+        .agg(F.count("*").alias("invoice_count"), *totals)
+    )
+
+
+def revenue_restatements(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """By how much the corrections made in each month moved the takings of each month of sale.
+
+    A month's takings as first recorded, plus all its deltas, are its corrected takings. A change
+    that moves an invoice to another month counts in both; undated invoices share a null month.
+    """
+    source = open_source(spark, source)
+    values = ["createdate", "totalamount"]
+    log = source.read("invoice_changes", "change_id", "invoice_id", "op", "changed_at", *values)
+    originals = source.read("invoice", *values, invoice_id="id").join(
+        log.select("invoice_id").distinct(), "invoice_id", "semi"
+    )
+    states = union_all([originals, log.distinct()])
+    states = states.withColumn("present", ~F.col("op").eqNullSafe(DELETE))
+
+    def with_replaced(invoice: Groups, rows: DataFrame) -> DataFrame:
+        return invoice.with_previous(rows, "old", ["change_id"], ["present", *values])
+
+    entries = (
+        "stack(2, 1, present, createdate, totalamount, -1, old.present, old.createdate,"
+        " old.totalamount) AS (sign, present, createdate, totalamount)"
+    )
+    return (
+        per_group(states, ["invoice_id"], with_replaced, skewed_like=log)
+        .where(filled("change_id"))
+        .selectExpr("change_id", "changed_at", entries)
+        .where("present")
+        .groupBy(
+            period_start("createdate", "month").alias("sale_month"),
+            period_start("changed_at", "month").alias("changed_month"),
+        )
+        .agg(
+            F.count_distinct("change_id").alias("change_count"),
+            F.sum("sign").alias("invoice_delta"),
+            money_sum(F.col("totalamount") * F.col("sign")).alias("amount_delta"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import money, money_sum, or_zero
 from marquee.functions.wallclock import day_of
 from marquee.sources.tables import Source
@@ -26,7 +27,7 @@ def invoice_totals() -> list[Column]:
 
 def product_baskets(source: Source) -> DataFrame:
     """Per ``invoice_id``, its distinct known ``products``: never more than the catalogue."""
-    lines = product_lines(source).where(F.isnotnull("invoice_id"))
+    lines = product_lines(source).where(filled("invoice_id"))
     return lines.groupBy("invoice_id").agg(F.collect_set("product_id").alias("products"))
 
 
@@ -57,9 +58,9 @@ def cinema_days(source: Source) -> DataFrame:
     )
 
 
-def customer_invoices(source: Source, *columns: str) -> DataFrame:
-    """Dated invoices of known customers, with ``totalamount`` and the named columns."""
-    return dated_invoices(source, "customer_id", "totalamount", *columns).dropna(subset="customer_id")
+def customer_invoices(source: Source) -> DataFrame:
+    """Dated invoices of known customers, with their ``totalamount``."""
+    return dated_invoices(source, "customer_id", "totalamount").where(filled("customer_id"))
 
 
 def customer_totals(source: Source) -> DataFrame:
@@ -83,4 +84,4 @@ def customer_totals(source: Source) -> DataFrame:
 
 def customer_tickets(source: Source, *details: str) -> DataFrame:
     """Sold tickets of known customers."""
-    return sold_tickets(source, "customer_id", *details).dropna(subset="customer_id")
+    return sold_tickets(source, "customer_id", *details).where(filled("customer_id"))

@@ -1,5 +1,5 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(createdate)::DATE, max(createdate)::DATE, INTERVAL 1 DAY)) AS d
+    SELECT unnest(range(min(createdate)::DATE, max(createdate)::DATE + 1, INTERVAL 1 DAY)) AS d
     FROM invoice
 )
 SELECT strftime(d, '%Y%m%d')::INT AS DateKey,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import count_sum
 from marquee.functions.wallclock import calendar_fields, date_key, day_number, day_of
 from marquee.operators.frames import union_all
@@ -75,4 +76,4 @@ def undated_invoices(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def _sale_times(source: Source) -> DataFrame:
-    return source.read("invoice", FullDate="createdate").where(F.col("FullDate").isNotNull())
+    return source.read("invoice", FullDate="createdate").where(filled("FullDate"))

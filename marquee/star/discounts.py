@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY_TOTAL, from_cents, to_cents
 from marquee.operators.frames import union_all
 from marquee.operators.joins import lookup
-from marquee.operators.ordered import with_group_total, with_position
-from marquee.operators.skew import find_hot_keys
+from marquee.operators.ordered import Groups, per_group
 from marquee.sources.tables import Source, SourceLike, open_source
-from marquee.star.sales import with_invoice
-
-# Wide enough for a discount in cents times a line's value in cents.
-EXACT_CENTS = "decimal(38,0)"
 
 
 def discount_allocation(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -23,40 +19,46 @@ def discount_allocation(spark: SparkSession, source: SourceLike) -> DataFrame:
     add up to the invoice's exactly. A null or negative discount counts as 0.
     """
     source = open_source(spark, source)
-    invoices = source.read("invoice", "totaldiscount", invoice_id="id").select(
-        "invoice_id", F.greatest(to_cents("totaldiscount"), F.lit(0)).alias("to_spread")
+    tickets = source.read("ticket", "invoice_id", "price", ticket_id="id")
+    return discounted_lines(source, tickets).select(
+        "invoice_id", "line_type", "item_id", "gross", "discount", "net"
+    )
+
+
+def discounted_lines(source: Source, tickets: DataFrame) -> DataFrame:
+    """The lines of :func:`discount_allocation`, keeping any further columns of the tickets."""
+    # Headers travel among their lines, so one shuffle serves both the join and the windows.
+    headers = source.read("invoice", "totaldiscount", invoice_id="id").select(
+        "invoice_id", F.greatest(to_cents("totaldiscount"), F.lit(0)).alias("header_cents")
     )
+    rows = union_all([_valued_lines(source, tickets), headers])
     # An invoice has at most one line per product, so only its tickets can make it hot.
-    invoice = find_hot_keys(source.read("ticket", "invoice_id").dropna(), ["invoice_id"])
+    ticket_keys = source.read("ticket", "invoice_id").where(filled("invoice_id"))
+    return per_group(rows, ["invoice_id"], _allocate, ticket_keys).drop("header_cents")
+
 
-    lines = with_invoice(source, _valued_lines(source), invoices)
-    lines = lines.withColumn("cents", (F.col("gross") * 100).cast(EXACT_CENTS))
-    lines = with_group_total(lines, "all_cents", F.col("cents"), invoice)
-    claim = F.col("cents") * F.col("to_spread")
-    lines = lines.withColumns(
+def _allocate(invoice: Groups, rows: DataFrame) -> DataFrame:
+    lines = invoice.with_totals(rows, to_spread="header_cents", all_gross="gross")
+    claim = F.col("gross") * F.col("to_spread")
+    lines = lines.where(filled("gross", "to_spread")).withColumns(
         {
-            "share": F.call_function("div", claim, F.col("all_cents")),
-            "remainder": claim % F.col("all_cents"),
+            "share": F.call_function("div", claim, F.col("all_gross")),
+            "remainder": claim % F.col("all_gross"),
         }
     )
-    lines = with_group_total(lines, "all_shares", F.col("share"), invoice)
+    lines = invoice.with_totals(lines, all_shares="share")
     queue = [F.desc("remainder"), F.desc("line_type"), "item_id"]
-    lines = with_position(lines, "place", invoice, queue)
-
     gets_a_cent = F.col("place") <= F.col("to_spread") - F.col("all_shares")
     discount = from_cents(F.col("share") + gets_a_cent.cast("int"), MONEY_TOTAL)
-    return lines.select(
-        "invoice_id",
-        "line_type",
-        "item_id",
-        "gross",
-        discount.alias("discount"),
-        (F.col("gross") - discount).alias("net"),
+    return (
+        invoice.with_position(lines, "place", queue)
+        .select(*rows.columns, discount.alias("discount"))
+        .withColumn("net", F.col("gross") - F.col("discount"))
     )
 
 
-def _valued_lines(source: Source) -> DataFrame:
-    tickets = source.read("ticket", "invoice_id", item_id="id", gross="price")
+def _valued_lines(source: Source, tickets: DataFrame) -> DataFrame:
+    tickets = tickets.withColumnsRenamed({"ticket_id": "item_id", "price": "gross"})
     units = (
         source.read("productusage", "invoice_id", "quantity", item_id="product_id")
         .groupBy("invoice_id", "item_id")
@@ -69,4 +71,4 @@ def _valued_lines(source: Source) -> DataFrame:
         rows.withColumns({"line_type": F.lit(kind), "gross": F.col("gross").cast(MONEY_TOTAL)})
         for kind, rows in {"ticket": tickets, "product": products}.items()
     )
-    return lines.where(F.col("gross") > 0)
+    return lines.where(filled("invoice_id") & (F.col("gross") > 0))

@@ -42,7 +42,7 @@ def fact_sales_revenue(
         tickets, products = placed_tickets(source), product_lines(source, price="price")
     else:
         tickets, products = placed_tickets(source, "price"), product_lines(source)
-    return with_products(source, with_invoice(source, tickets, invoices), products).select(
+    return at_fact_grain(source, tickets, invoices, products).select(
         F.col("invoice_id").alias("InvoiceID_OLTP"),
         F.col("ticket_id").alias("ItemID_OLTP"),
         "InvoiceDateSK",
@@ -57,9 +57,11 @@ def fact_sales_revenue(
     )
 
 
-def with_products(source: Source, tickets: DataFrame, products: DataFrame) -> DataFrame:
-    """Bring tickets to the fact's grain: one row for each product line of their invoice."""
-    return fan_out(tickets, products, "invoice_id", source.read("ticket", "invoice_id"))
+def at_fact_grain(
+    source: Source, tickets: DataFrame, invoices: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Each ticket with its invoice, once for every product line of that invoice."""
+    return fan_out(tickets, invoices, products, "invoice_id", source.read("ticket", "invoice_id"))
 
 
 def fact_line_items(

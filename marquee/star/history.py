@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.frames import union_all
+from marquee.operators.ordered import Groups, per_group
 from marquee.operators.periods import validity_periods
 from marquee.operators.ranking import latest_per_key
-from marquee.operators.skew import HotKeys, find_hot_keys
 from marquee.sources.schemas import DELETE
 from marquee.sources.tables import Source
 
 
-def busy_movies(source: Source) -> HotKeys:
-    """The movies with too many changes for one task."""
-    return find_hot_keys(source.read("movie_changes", "movie_id"), ["movie_id"])
-
-
-def movie_periods(
-    source: Source, columns: Sequence[str], busy: HotKeys, heed_deletes: bool = True
-) -> DataFrame:
+def movie_periods(source: Source, columns: Sequence[str], heed_deletes: bool = True) -> DataFrame:
     """The longest periods, ``valid_from`` to ``valid_to``, in which a movie kept those columns.
 
     Changes apply in the order of ``changed_at``; of those at one moment the highest id counts.
+    ``version`` numbers a movie's periods from 1.
     """
     log = source.read(
         "movie_changes", "change_id", "movie_id", "op", *columns, valid_from="changed_at"
@@ -32,5 +26,9 @@ def movie_periods(
         log = log.where("present")
     changes = latest_per_key(log, ["movie_id", "valid_from"], "change_id").drop("change_id", "op")
     outset = source.read("movie", *columns, movie_id="id").withColumn("present", F.lit(True))
-    periods = validity_periods(union_all([outset, changes]), busy, ["present", *columns])
-    return periods.where("present").drop("present")
+
+    def versions(movie: Groups, states: DataFrame) -> DataFrame:
+        periods = validity_periods(movie, states, ["present", *columns]).where("present")
+        return movie.with_position(periods.drop("present"), "version", ["valid_from"])
+
+    return per_group(union_all([outset, changes]), ["movie_id"], versions, skewed_like=log)

@@ -7,8 +7,8 @@ further columns that a job wants, and require only those of the source.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.operators.frames import union_all
 from marquee.operators.joins import lookup
 from marquee.sources.schemas import LINE_TABLES
@@ -57,7 +57,7 @@ def placed_tickets(source: Source, *details: str) -> DataFrame:
 def dated_invoices(source: Source, *columns: str) -> DataFrame:
     """Invoices that have a ``createdate``, with ``invoice_id`` and the named columns."""
     invoices = source.read("invoice", "createdate", *columns, invoice_id="id")
-    return invoices.where(F.col("createdate").isNotNull())
+    return invoices.where(filled("createdate"))
 
 
 def with_invoice(

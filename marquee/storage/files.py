@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,17 +42,24 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never in place of another."""
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, but never in place of another."""
         system, location = self._locate(path)
-        draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        if not system.exists(location.getParent()):
+            system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(draft), location):
+            raise FileExistsError(f"another writer has already published {path}")
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(f"another writer has already published {path}")
+        self.publish(draft, path)
 
     def parquet_columns(self, path: str) -> list[str]:
         """The column names in one footer of an unpartitioned table; empty for any other layout.

@@ -12,6 +12,7 @@ Nothing is ever overwritten or deleted, so a reader keeps the version that it op
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -33,10 +34,11 @@ class Batch:
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its folders, and the last batch that each writer added."""
+    """One version of a table: its layout, its folders, and each writer's last batch."""
 
     version: int = 0
     schema: str = ""
+    levels: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     writers: dict[str, int] = field(default_factory=dict)
 
@@ -48,7 +50,8 @@ class Commit:
 class Table:
     """A typed table as it was when this object was made, plus the object's own writes.
 
-    A write fails if another has been committed since, so no update is lost to a rival writer.
+    A write fails if another has been committed since, so no update is lost to a rival writer. To
+    read an existing table, its path is enough.
 
     ``partition_by`` maps folder levels to expressions over the rows. Their values must be
     non-null numbers, dates or plain text, and few enough to list. A partition is named by its
@@ -59,15 +62,19 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None = None,
         partition_by: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = dict(partition_by or {})
         self._files = Files(spark)
         self.head = self._latest_commit()
+        if not (schema := schema or self.head.schema):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if self.exists() and self.head.schema != self.schema.simpleString():
+            raise TypeError(f"{path} holds {self.head.schema}, not {self.schema.simpleString()}")
 
     def exists(self) -> bool:
         """Whether anything, even an empty write, has been committed."""
@@ -116,6 +123,8 @@ class Table:
         head = self.head
         if head.includes(batch):
             return
+        if self.exists() and head.levels != list(self.partition_by):
+            raise ValueError(f"{self.path} is split by {head.levels}, which a writer must name")
         kept = [
             folder
             for folder in head.folders
@@ -124,6 +133,7 @@ class Table:
         commit = Commit(
             version=head.version + 1,
             schema=self.schema.simpleString(),
+            levels=list(self.partition_by),
             folders=kept + self.stage(rows),
             writers=head.writers | ({batch.writer: batch.number} if batch else {}),
         )
@@ -142,6 +152,18 @@ class Table:
         touched = self.partitions_of(changes) if self.partition_by else None
         self.replace(combine(self.read(touched), changes), touched, batch)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several appends have built up, into few, large files."""
+        writes = Counter(map(_partition_of, self.head.folders))
+        if scattered := {partition for partition, count in writes.items() if count > 1}:
+            self.replace(self.read(scattered), scattered)
+
+    def unused_folders(self) -> list[str]:
+        """Writes that were superseded, failed or are still running, for housekeeping to look at."""
+        data, used = f"{self.path}/data", {folder.split("/")[0] for folder in self.head.folders}
+        writes = self._files.subfolders(data) if self._files.exists(data) else []
+        return [f"{data}/{write}" for write in writes if write not in used]
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write the rows where no reader looks yet, and return the new folders."""
         root = f"write={uuid.uuid4().hex}"
@@ -164,10 +186,7 @@ class Table:
         version = self._files.count(f"{self.path}/_commits", "*.json")
         if version == 0:
             return Commit()
-        commit = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
-        if commit.schema != self.schema.simpleString():
-            raise TypeError(f"{self.path} holds {commit.schema}, not {self.schema.simpleString()}")
-        return commit
+        return Commit(**json.loads(self._files.read_text(self._commit_path(version))))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"

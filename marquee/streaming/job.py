@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.wallclock import SECOND, time_slot
-from marquee.session import side_by_side
 from marquee.sources.schemas import SOURCE_COLUMNS, ddl
 from marquee.sources.tables import Source
-from marquee.storage.scratch import scratch_folder
 from marquee.storage.table import Batch
 from marquee.storage.warehouse import FileWarehouse
+from marquee.streaming.deliveries import deliver_in_parts
 
 DELIVERIES = 3
 
@@ -37,6 +36,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
+        self.name = type(self).__name__
         self.store = FileWarehouse(spark, output)
 
     @abstractmethod
@@ -60,8 +60,8 @@ class StreamJob(ABC):
         return (
             self.prepare(**streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.store.path}/progress/{type(self).__name__}")
+            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
+            .option("checkpointLocation", f"{self.store.path}/progress/{self.name}")
             .trigger(**trigger)
             .start()
         )
@@ -71,21 +71,12 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """Feed whole tables at rest through the job, as for a backfill, and return the result.
 
-        Each table is cut into deliveries of about equal size by its numeric ``arrival``, nulls
-        last. The job stops after every delivery and resumes from its saved progress for the next.
+        The job stops after every delivery and resumes from its saved progress for the next. A
+        replay that is interrupted, or repeated, on the same output feeds no row twice.
         """
-        inbox = scratch_folder(self.spark, "inbox")
-
-        def cut(table: str) -> list[DataFrame]:
-            return _cut(source.read(table, *self.inputs[table]), arrival[table], deliveries)
-
-        def deliver(parcel: tuple[str, DataFrame]) -> None:
-            path, rows = parcel
-            rows.write.parquet(path)
-
-        for number, parts in enumerate(zip(*side_by_side(self.spark, cut, self.inputs))):
-            paths = [f"{inbox}/{table}/{number}" for table in self.inputs]
-            side_by_side(self.spark, deliver, zip(paths, parts, strict=True))
+        tables = {table: source.read(table, *columns) for table, columns in self.inputs.items()}
+        inbox = f"{self.store.path}/inbox/{self.name}"
+        for _ in deliver_in_parts(self.spark, tables, arrival, inbox, deliveries):
             self.start(inbox).awaitTermination()
         return self.result()
 
@@ -96,16 +87,6 @@ class StreamJob(ABC):
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return reader.parquet(f"{inbox}/{table}")
 
-    def _on_batch(self, rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            # Spark insists that a stateful batch is read in full, even one already stored.
-            if self.output_mode == "update":
-                rows.count()
-            self.apply(rows, Batch(type(self).__name__, number))
-        finally:
-            rows.unpersist()
-
 
 def as_posted() -> Column:
     """The order in which invoices reach the database."""
@@ -119,10 +100,3 @@ def id_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return F.lit(low), F.lit(high)
-
-
-def _cut(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:
-    shares = [part / parts for part in range(1, parts)]
-    bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    passed = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    return [rows.where(F.coalesce(passed, F.lit(parts - 1)) == part) for part in range(parts)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY_TOTAL, money
 from marquee.functions.wallclock import period_start
 from marquee.operators.frames import union_all
@@ -76,7 +77,7 @@ class PurchaseStream(StreamJob):
 
     def prepare(self, invoice: DataFrame, ticket: DataFrame, productusage: DataFrame) -> DataFrame:
         headers = invoice.selectExpr("id AS invoice_id", "createdate", "true AS has_header")
-        return union_all([headers, line_parts(ticket, productusage)]).dropna(subset="invoice_id")
+        return union_all([headers, line_parts(ticket, productusage)]).where(filled("invoice_id"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         def combine(stored: DataFrame, parts: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ class SeatStream(StreamJob):
         self.source = open_source(spark, source)
 
     def prepare(self, ticket: DataFrame) -> DataFrame:
-        invoiced = ticket.dropna(subset=["showtime_id", "invoice_id"])
+        invoiced = ticket.where(filled("showtime_id", "invoice_id"))
         return invoiced.selectExpr("showtime_id", "seat", "1 AS tickets")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -128,7 +129,8 @@ class SeatStream(StreamJob):
             .agg(F.sum("tickets").alias("ticket_count"), F.count("seat").alias("seats_taken"))
             .join(rows.select("showtime_id").distinct(), "showtime_id")
         )
-        self.store.table(SEAT_FLAGS).merge(materialize(self._flags(changed), "flags"), newest, batch)
+        flags = materialize(self._flags(changed), "flags")
+        self.store.table(SEAT_FLAGS).merge(flags, newest, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(SEAT_FLAGS)
@@ -137,14 +139,15 @@ class SeatStream(StreamJob):
         self.source.refresh("showtime", "room")
         tickets, seats = F.col("ticket_count"), F.col("seat_count").cast("bigint")
         rooms = self.source.read("room", "seat_count", room_id="id").where(seats > 0)
-        capacity = lookup(self.source.read("showtime", "room_id", showtime_id="id"), rooms, "room_id")
+        showtimes = self.source.read("showtime", "room_id", showtime_id="id")
+        capacity = lookup(showtimes, rooms, "room_id")
         status = (
             F.when(tickets > seats, "oversold")
             .when(tickets == seats, "sold_out")
             .when(tickets * 100 >= seats * NEARLY_FULL_PERCENT, "nearly_full")
         )
         flags = shows.join(capacity, "showtime_id").withColumn("status", status)
-        return flags.dropna(subset="status").select(*SEAT_FLAGS.columns)
+        return flags.where(filled("status")).select(*SEAT_FLAGS.columns)
 
 
 class VisitStream(StreamJob):
@@ -166,7 +169,7 @@ class VisitStream(StreamJob):
         )
 
     def prepare(self, invoice: DataFrame) -> DataFrame:
-        return invoice.dropna(subset=["customer_id", "createdate"]).select(
+        return invoice.where(filled("customer_id", "createdate")).select(
             "customer_id",
             F.col("createdate").alias("visit_start"),
             F.col("createdate").alias("visit_end"),
@@ -175,9 +178,9 @@ class VisitStream(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        reach = rows.agg((F.min("visit_start") - F.lit(VISIT_GAP)).alias("visit_end")).dropna()
+        reach = rows.agg((F.min("visit_start") - F.lit(VISIT_GAP)).alias("visit_end"))
         visits = self.store.table(self.visits)
-        earliest = visits.partitions_of(reach)
+        earliest = visits.partitions_of(reach.where(filled("visit_end")))
         periods = {name for name in visits.partitions() if earliest and name >= min(earliest)}
         spans = visits.read(periods).unionByName(rows)
         merged = merge_spans(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.wallclock import period_start
 from marquee.sources.schemas import STAR_INPUTS, TIME
 from marquee.sources.tables import FrameSource, SourceLike, open_source
@@ -35,7 +36,7 @@ class FactStream(StreamJob):
         self.source = open_source(spark, source)
 
     def prepare(self, ticket: DataFrame) -> DataFrame:
-        return ticket.dropna(subset=["showtime_id", "invoice_id"])
+        return ticket.where(filled("showtime_id", "invoice_id"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.source.refresh(*STAR_INPUTS)
@@ -80,6 +81,8 @@ def stream_fact_sales_revenue(
     return job.replay(job.source, {"ticket": F.col("id")})
 
 
-def stream_dim_date(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
+def stream_dim_date(
+    spark: SparkSession, source: SourceLike, output: str | None = None
+) -> DataFrame:
     """Stream all invoices into the date dimension, and return it: one row per distinct time."""
     return DateStream(spark, output).replay(open_source(spark, source), {"invoice": F.col("id")})

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY, MONEY_TOTAL, count_sum, money_sum
 from marquee.functions.wallclock import HOUR, day_of, hour_start
 from marquee.operators.frames import union_all
@@ -71,7 +72,7 @@ class HourlyRevenueStream(StreamJob):
     def prepare(self, invoice: DataFrame) -> DataFrame:
         is_late = F.col("posted_at") - F.col("createdate") > HOUR
         return (
-            invoice.dropna(subset="createdate")
+            invoice.where(filled("createdate"))
             .groupBy(hour_start("createdate").alias("hour_start"), "channel")
             .agg(*invoice_totals(), F.count_if(is_late).alias("late_count"))
         )
@@ -82,7 +83,11 @@ class HourlyRevenueStream(StreamJob):
             versions = stored.unionByName(updated)
             return latest_per_key(versions, ["hour_start", "channel"], "invoice_count")
 
-        self.store.table(HOURLY_REVENUE).merge(rows, newest, batch)
+        hours = self.store.table(HOURLY_REVENUE)
+        if hours.head.includes(batch):
+            # Spark advances its own state only as a batch is read, even one that is stored already.
+            rows.count()
+        hours.merge(rows, newest, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(HOURLY_REVENUE)
@@ -98,7 +103,7 @@ class DailyCloseStream(StreamJob):
     inputs = {"invoice": tuple(SET_ASIDE.columns)}
 
     def prepare(self, invoice: DataFrame) -> DataFrame:
-        return invoice.dropna(subset="createdate").withColumn("sale_date", day_of("createdate"))
+        return invoice.where(filled("createdate")).withColumn("sale_date", day_of("createdate"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # The open days commit last, so a repeated batch starts from the same state as before.
@@ -114,7 +119,8 @@ class DailyCloseStream(StreamJob):
             F.col("totalamount").alias("closed_amount"),
             F.date_sub(day_of("posted_at"), 1).alias("open_from"),
         )
-        days = materialize(_add_up_days([stored, arrived], F.max("open_from").alias("open_from")), "days")
+        days = _add_up_days([stored, arrived], F.max("open_from").alias("open_from"))
+        days = materialize(days, "open-days")
         frontier = days.agg(F.max("open_from").alias("open_from"))
 
         self.store.table(SET_ASIDE).append(rows.where(~F.col("on_time")), batch)
@@ -130,7 +136,7 @@ class DailyCloseStream(StreamJob):
             F.count("createdate").alias("aside_count"),
             money_sum("totalamount").alias("aside_amount"),
         )
-        return days.dropna(subset="sale_date")
+        return days.where(filled("sale_date"))
 
 
 class CorrectedTotalsStream(StreamJob):
@@ -195,7 +201,7 @@ def stream_hourly_revenue(
 def stream_daily_close(
     spark: SparkSession, source: SourceLike, output: str | None = None
 ) -> DataFrame:
-    """Stream all invoices as they were posted, and return each day's closed and set-aside totals."""
+    """Stream all invoices as they were posted; return each day's closed and set-aside totals."""
     job = DailyCloseStream(spark, output)
     return job.replay(open_source(spark, source), {"invoice": as_posted()})
 

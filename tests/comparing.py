@@ -37,7 +37,8 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, want) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for row, (got, want) in enumerate(pairs):
             close = (
                 name in doubles
                 and None not in (got, want)

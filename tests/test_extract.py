@@ -93,7 +93,8 @@ class Tills(Source):
 
     def __init__(self, spark, make_source):
         super().__init__(spark)
-        self.make_source, self.tables, self.sales = make_source, SMALL_CHAIN, iter(range(1_000, 2_000))
+        self.make_source, self.tables = make_source, SMALL_CHAIN
+        self.sales = iter(range(1_000, 2_000))
 
     def _open(self, table):
         n = next(self.sales)
@@ -128,7 +129,8 @@ def test_sample_is_a_tenth_of_every_month_with_all_its_lines(spark, data, folder
     for group in [invoices, *months]:
         assert abs(group.kept.sum() - len(group) / 10) <= 1.5 * math.sqrt(len(group)) + 1
     counts = ["invoice_id", "ticket_count", "usage_count"]
-    assert sorted(drawn[counts].values.tolist()) == sorted(invoices[invoices.kept][counts].values.tolist())
+    expected = invoices[invoices.kept]
+    assert sorted(drawn[counts].values.tolist()) == sorted(expected[counts].values.tolist())
     for table in PURCHASE_TABLES:
         original = spark.read.parquet(f"{data('sf0.01')}/{table}.parquet")
         assert Snapshot(spark, folder).read(table).dtypes == original.dtypes

@@ -60,7 +60,7 @@ def load_failing_in(spark, source, warehouse, broken, run_id="nightly"):
         star_load(spark, source, warehouse, run_id)
 
 
-def test_restart_finishes_from_its_own_extract_and_a_new_run_appends(spark, small, empty, warehouse):
+def test_restart_uses_its_own_extract_and_a_new_run_appends(spark, small, empty, warehouse):
     load_failing_in(spark, small, warehouse, FACT)
     assert sizes(warehouse) == [*ONE_LOAD[:4], 0]
 
@@ -146,7 +146,7 @@ def test_tasks_that_write_twice_add_their_rows_once(spark, database, monkeypatch
 
 def test_append_that_the_database_refuses_leaves_no_row(spark, database):
     with database.transaction() as session:
-        session.execute('CREATE TABLE DimCinema ("CinemaID_OLTP" BIGINT, "Name" VARCHAR(9) NOT NULL)')
+        session.execute('CREATE TABLE DimCinema ("CinemaID_OLTP" INT, "Name" VARCHAR(9) NOT NULL)')
     warehouse = DatabaseWarehouse(database)
     rows = spark.range(20).selectExpr("id AS CinemaID_OLTP", "string(nullif(id, 19)) AS Name")
     with pytest.raises(Exception, match="cannot accept a NULL"):

@@ -44,7 +44,7 @@ def test_fact_correction_empties_a_month_and_leaves_the_others_alone(spark, make
     assert files_of(fact_change_merge(spark, source, folder)) == files_of(corrected)
 
 
-def test_incremental_runs_add_a_late_invoice_once_and_keep_old_files(spark, make_source, small, folder):
+def test_runs_add_a_late_invoice_once_and_keep_old_files(spark, make_source, small, folder):
     first = append_new_sales(spark, make_source(invoice=SMALL_CHAIN["invoice"][:1]), folder)
     append_new_sales(spark, small, folder)
     third = append_new_sales(spark, small, folder)
@@ -92,7 +92,7 @@ def test_exporting_a_month_again_replaces_that_month_only(spark, make_source, sm
 
 def test_extracts_are_compared_with_null_equal_to_null(spark, make_source):
     old = make_source(invoice=[(1, None, None, None), (2, NOON, 1, 10), (3, NOON, 1, 7), (4,)])
-    new = make_source(invoice=[(1, None, None, None, 99), (2, None, 1, None), (5, NOON, 0, 3), (6,)])
+    new = make_source(invoice=[(1, None, None, None, 9), (2, None, 1, None), (5, NOON, 0, 3), (6,)])
     assert rows_of(compare_invoice_extracts(spark, old, new)) == [
         (2, "updated", "createdate,totalamount", -10),
         (3, "deleted", None, -7),

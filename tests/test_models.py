@@ -16,7 +16,8 @@ from marquee.models.customers import (
     customer_return_model,
     customer_segments,
 )
-from marquee.models.demand import cinema_ticket_forecast, showtime_demand_model
+from marquee.models.demand import showtime_demand_model
+from marquee.models.forecast import cinema_ticket_forecast
 from marquee.models.pricing import ticket_price_elasticity
 from marquee.models.recommendations import movie_recommendations
 from marquee.sources.tables import open_source
@@ -164,7 +165,7 @@ def test_recommendations(spark, any_source):
         any_source,
         """SELECT customer_id, movie_id,
                   count(*) OVER mine >= 3
-                  AND row_number() OVER (mine ORDER BY min(createdate) DESC, movie_id DESC) = 1 AS held
+                  AND rank() OVER (mine ORDER BY min(createdate) DESC, movie_id DESC) = 1 AS held
            FROM sold_tickets WHERE customer_id IS NOT NULL GROUP BY 1, 2
            WINDOW mine AS (PARTITION BY customer_id)""",
     )
@@ -189,7 +190,7 @@ def test_recommendations(spark, any_source):
 
 def test_every_invoice_is_scored_and_ranked(spark, any_source):
     found = invoice_anomaly_scores(spark, any_source).toPandas()
-    assert sorted(found.invoice_id) == [n for (n,) in exact(any_source, "SELECT id FROM invoice ORDER BY 1")]
+    assert sorted(found.invoice_id) == sorted(frame_of(any_source, "SELECT id FROM invoice").id)
     assert found.anomaly_score.between(0, 1_000).all() and found.main_reason.notna().all()
     assert (found.anomaly_rank == found.anomaly_score.rank(method="min", ascending=False)).all()
 
@@ -223,7 +224,7 @@ def test_planted_elasticities_are_recovered_although_hits_cost_more(spark, make_
     chance, planted = random.Random(5), {1: -1.5, 2: -0.4}
     showtimes, tickets = [], []
     for show in range(400):
-        cinema, movie, hour = chance.choice([1, 2]), chance.choice([1, 2, 3]), chance.choice([11, 20])
+        cinema, movie, hour = map(chance.choice, ([1, 2], [1, 2, 3], [11, 20]))
         markup = math.exp(chance.uniform(-0.3, 0.3))
         sold = 2 * movie * hour * markup ** planted[cinema] * chance.uniform(0.9, 1.1)
         price = f"{4 * movie * hour * markup:.2f}"
@@ -233,3 +234,19 @@ def test_planted_elasticities_are_recovered_although_hits_cost_more(spark, make_
     found = ticket_price_elasticity(spark, make_source(showtime=showtimes, ticket=tickets))
     assert dict(rows_of(found, "cinema_id", "pooled_elasticity")) == pytest.approx(planted, abs=0.1)
     assert all(0 < error < 0.1 for (error,) in rows_of(found, "standard_error"))
+
+
+@pytest.mark.parametrize("planted", [0.0, -2.0])
+def test_mix_of_fares_neither_fakes_nor_hides_an_elasticity(spark, make_source, planted):
+    chance, shows, tickets = random.Random(6), range(6_000), []
+    for show in shows:
+        markup = math.exp(chance.uniform(-0.2, 0.2))
+        sold = math.floor(chance.uniform(2, 12) * markup**planted + 0.5)
+        fares = chance.choices([60, 100, 130], k=sold)
+        prices = [f"{fare * markup:.2f}" for fare in fares]
+        tickets += [(show * 99 + n, show, 1, price, "A1") for n, price in enumerate(prices)]
+    source = make_source(showtime=[(show, 1, 10) for show in shows], ticket=tickets)
+
+    found = ticket_price_elasticity(spark, source).first()
+    assert found.price_reliability < 0.6
+    assert found.elasticity == pytest.approx(planted, abs=0.25)

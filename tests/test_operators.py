@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -13,12 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import overlap
 from marquee.operators.components import connected_components
 from marquee.operators.joins import fan_out, fits_broadcast, lookup
-from marquee.operators.ordered import (
-    with_group_total,
-    with_position,
-    with_previous,
-    with_sum_before,
-)
+from marquee.operators.ordered import SUM, WHOLE_TABLE, per_group
 from marquee.operators.periods import merge_spans
 from marquee.operators.quantiles import position_at, values_at
 from marquee.operators.skew import find_hot_keys
@@ -29,7 +23,7 @@ def skewed(spark, size: int, name: str = "id"):
     """A third of the rows have key 7, a fifth have no key, and the rest spread over 200 keys."""
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 2 THEN id % 200 END"
     value = "nullif(id * 37 % 101 - 50, 0)"
-    return spark.range(size).selectExpr(f"id AS {name}", f"{key} AS key", f"{value} AS {name}_value")
+    return spark.range(size).selectExpr("id", key, value).toDF(name, "key", f"{name}_value")
 
 
 def frame(spark, names: str, rows):
@@ -87,23 +81,26 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(unadapted_spark):
 
 
 def test_window_spreads_a_hot_group(unadapted_spark):
-    numbered = with_position(skewed(unadapted_spark, 300_000), "place", ["key"], ["id"])
+    rows = skewed(unadapted_spark, 300_000)
+    numbered = per_group(rows, ["key"], lambda by, part: by.with_position(part, "place", ["id"]))
     assert largest_task_share(numbered.where("place > 0")) < 0.15
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["groups", "whole_table"])
 def test_sliced_windows_equal_plain_windows(splitting_spark, keys):
     rows, value = skewed(splitting_spark, 2_000), F.col("id_value")
-    sliced = with_sum_before(rows, "before", value, keys, ["id"])
-    sliced = with_position(sliced, "place", keys, [value.desc(), "id"])
-    sliced = with_group_total(sliced, "total", value, keys)
-    sliced = with_previous(sliced, "previous", keys, ["id"])
 
+    def steps(groups, part):
+        part = groups.with_before(part, "before", SUM, value, ["id"])
+        part = groups.with_position(part, "place", [value.desc(), "id"])
+        return groups.with_previous(groups.with_totals(part, total=value), "previous", ["id"])
+
+    sliced = per_group(rows, keys, steps) if keys else steps(WHOLE_TABLE, rows)
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = rows.withColumns(
         {
-            "before": F.coalesce(F.sum(value).over(earlier), F.lit(0)),
+            "before": F.sum(value).over(earlier),
             "place": F.row_number().over(group.orderBy(value.desc(), "id")).cast("bigint"),
             "total": F.sum(value).over(group),
             "previous": F.lag("id").over(group.orderBy("id")),
@@ -116,7 +113,8 @@ def test_sliced_windows_equal_plain_windows(splitting_spark, keys):
 def test_values_at_positions_equal_those_of_a_sorted_list(spark, block_width):
     rows = skewed(spark, 1_000).dropna(subset="id_value")
     positions = {"median": position_at(1, 2), "high": position_at(9, 10), "fifth": F.lit(5)}
-    histogram = rows.groupBy("key", "id_value").agg(F.count("*").alias("count"), F.sum("id").alias("id"))
+    by_value = rows.groupBy("key", "id_value")
+    histogram = by_value.agg(F.count("*").alias("count"), F.sum("id").alias("id"))
     found = values_at(histogram, ["key"], "id_value", positions, block_width, sums=["id"])
 
     expected = []
@@ -148,7 +146,7 @@ def test_components_follow_long_chains_in_any_numbering(spark):
     chains = [list(range(40)), shuffled, [70, 71, 72, 70], [90, 90]]
     edges = [pair for chain in chains for pair in itertools.pairwise(chain)]
     expected = {(node, min(chain)) for chain in chains for node in chain if node != min(chain)}
-    assert Counter(rows_of(connected_components(frame(spark, "a b", edges), "a", "b"))) == Counter(expected)
+    assert rows_of(connected_components(frame(spark, "a b", edges), "a", "b")) == sorted(expected)
 
 
 def test_spans_merge_up_to_exactly_the_gap_and_under_a_long_span(spark):

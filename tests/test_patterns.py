@@ -30,7 +30,8 @@ def test_frequent_sets(spark, any_source):
         if len(items) > 1:
             support = count / len(baskets)
             lift = support / math.prod(frequent[(item,)] / len(baskets) for item in items)
-            assert rows[",".join(map(str, items))] == pytest.approx((len(items), count, support, lift))
+            expected = (len(items), count, support, lift)
+            assert rows[",".join(map(str, items))] == pytest.approx(expected)
 
 
 def test_sets_of_any_size_are_found_at_exactly_the_threshold(spark, make_source):
@@ -75,8 +76,8 @@ def check_lookalikes(spark, source: str, steps: int) -> None:
     score = {node: float(node == target) for node in links}
     for _ in range(steps):
         score = {
-            node: 0.85 * sum(score[n] / len(links[n]) for n in links[node]) + 0.15 * (node == target)
-            for node in links
+            node: 0.85 * sum(score[n] / len(links[n]) for n in near) + 0.15 * (node == target)
+            for node, near in links.items()
         }
 
     rows = {row[0]: row[1:] for row in lookalike_audience(spark, source, steps).collect()}

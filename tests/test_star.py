@@ -69,7 +69,7 @@ def test_date_dimension_repeats_a_key_within_one_second(spark, small):
         (datetime(2024, 2, 29, 18, 30, 5), "20240229183005", 4, "Thursday", "February", 2, 1, 2024),
         (datetime(2024, 3, 31, 23, 59, 59), "20240331235959", 7, "Sunday", "March", 3, 1, 2024),
         (datetime(2024, 4, 1, 9), "20240401090000", 1, "Monday", "April", 4, 2, 2024),
-        (datetime(2024, 4, 1, 9, 0, 0, 500_000), "20240401090000", 1, "Monday", "April", 4, 2, 2024),
+        (datetime(2024, 4, 1, 9, 0, 0, 500000), "20240401090000", 1, "Monday", "April", 4, 2, 2024),
     ]
 
 

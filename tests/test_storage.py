@@ -60,10 +60,25 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.folders() == untouched
 
 
-def test_table_refuses_another_schema(spark, table):
+def test_path_is_enough_to_read_but_a_writer_must_match_the_layout(spark, table):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, table.path)
     table.append(spark.range(1))
+    assert ids(Table(spark, table.path).read()) == [0]
     with pytest.raises(TypeError, match="id:bigint"):
-        Table(spark, table.path, "id string").read()
+        Table(spark, table.path, "id string")
+    with pytest.raises(ValueError, match="ten"):
+        Table(spark, table.path).append(spark.range(1))
+
+
+def test_compaction_keeps_rows_and_batches_and_frees_old_folders(spark, table):
+    table.append(spark.range(0, 20, 10), Batch("a", 0))
+    table.append(spark.range(1, 2), Batch("a", 1))
+    assert table.unused_folders() == []
+    table.compact()
+    table.append(spark.range(1, 2), Batch("a", 1))
+    assert ids(table.read()) == [0, 1, 10]
+    assert (len(table.folders()), len(table.unused_folders())) == (2, 1)
 
 
 def test_writer_fails_if_another_commits_meanwhile(spark, table):

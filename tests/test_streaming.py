@@ -68,6 +68,18 @@ def test_result_survives_shuffled_rows_and_a_crash_after_every_commit(
     assert crashed
 
 
+def test_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, awkward, folder):
+    def crash(job, inbox):
+        raise RuntimeError("made-up crash")
+
+    query = purchases.stream_invoice_assembly
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(StreamJob, "start", crash)
+        query(spark, awkward, folder)
+    for _ in range(2):
+        assert_same_table(query(spark, awkward, folder), stated(query, awkward))
+
+
 def test_closed_day_is_never_revised(spark, folder):
     def invoice(number: int, sold: int, posted: int) -> tuple:
         return number, f"2024-05-0{sold} 20:00:00", 0, 10, None, None, f"2024-05-0{posted} 23:59:59"
