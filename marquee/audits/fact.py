@@ -11,8 +11,8 @@ from marquee.functions.numbers import count_sum, money_sum, or_zero
 from marquee.functions.wallclock import period_start
 from marquee.operators.frames import labels, union_all
 from marquee.operators.joins import lookup
-from marquee.plans.load import screen, star_builder
 from marquee.sources.tables import Source, SourceLike, open_source
+from marquee.star.build import screen, star_builder
 from marquee.star.model import DIM_CINEMA, DIM_DATE, DIM_MOVIE, DIM_PRODUCT, FACT, STAR_TABLES
 from marquee.star.sales import dated_invoices, line_invoice_ids, placed_tickets, product_lines
 from marquee.storage.table import publish

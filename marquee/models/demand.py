@@ -64,7 +64,9 @@ def showtime_demand_model(
 
     is_past = F.col("start_time") < moment(cutoff)
     features = Features(categories, ["log_seats", "log_bookings"])
-    scored = learn_and_score(shows.where(is_past), shows.where(~is_past), features, poisson, output)
+    # Sales beyond a room's size are booking errors, and a single huge one would swamp the fit.
+    training = shows.where(is_past).withColumn("label", F.least("label", seats))
+    scored = learn_and_score(training, shows.where(~is_past), features, poisson, output)
     return scored.selectExpr(
         "showtime_id", "label AS actual_tickets", "expected AS predicted_tickets"
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
 from marquee.operators.frames import union_all
-from marquee.plans.load import new_run_id, run_extract, screen, star_builder
+from marquee.plans.load import new_run_id, run_extract
 from marquee.session import side_by_side
 from marquee.sources.tables import Source, SourceLike, open_source
+from marquee.star.build import screen, star_builder
 from marquee.star.model import DIM_DATE, DIMENSIONS, FACT, STAR_TABLES
 from marquee.storage.scratch import scratch_folder
 from marquee.storage.warehouse import FileWarehouse, TableSpec, Warehouse

@@ -19,11 +19,12 @@ QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 VOLUME_COLUMNS = ("ticket.showtime_id", "productusage.product_id", "invoice.customer_id")
-# With this many counters a count is off by under 0.1% of the rows, so a cut at 0.75% finds every
-# value that has 1% of them and none that has under 0.5%, of which there can be 200.
-TRACKED_VALUES = 4_000
+# Values are hashed into shards, so that no single task merges the sketches of all the others.
+# Together the counters keep a count's error below 0.1% of the rows. A cut at 0.75% therefore finds
+# every value that has 1% of them, and none that has under 0.5%.
+SHARDS = 32
+COUNTERS_PER_SHARD = 200
 HEAVY_SHARE = 0.0075
-MOST_HEAVY_VALUES = 200
 
 
 def approx_distinct_audience(
@@ -76,11 +77,13 @@ def approx_heavy_hitters(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     def heavy_values(name: str) -> DataFrame:
         table, column = name.split(".")
-        top = F.expr(f"approx_top_k({column}, {MOST_HEAVY_VALUES}, {TRACKED_VALUES})")
+        top = F.expr(f"approx_top_k({column}, {COUNTERS_PER_SHARD}, {COUNTERS_PER_SHARD})")
         return (
             source.read(table, column)
             .where(filled(column))
-            .agg(top.alias("top"), F.count("*").alias("total_rows"))
+            .groupBy(F.pmod(F.xxhash64(column), SHARDS))
+            .agg(top.alias("top"), F.count("*").alias("rows"))
+            .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("total_rows"))
             .select(
                 F.lit(name).alias("source_column"),
                 F.inline("top").alias("key_value", "estimated_rows"),

@@ -99,6 +99,11 @@ class FrameSource(Source):
         super().__init__(spark)
         self._tables, self._fallback = dict(tables), fallback
 
+    def refresh(self, *tables: str) -> None:
+        super().refresh(*tables)
+        if self._fallback is not None:
+            self._fallback.refresh(*tables)
+
     def _open(self, table: str) -> DataFrame:
         if table in self._tables:
             return self._tables[table]

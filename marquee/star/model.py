@@ -1,10 +1,8 @@
-"""The warehouse's tables, and the rules that rows must meet to be stored in them."""
+"""The warehouse's tables, with their declared types."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from marquee.functions.numbers import MONEY
-from marquee.functions.text import utf16_length
 from marquee.functions.wallclock import key_month
 from marquee.storage.warehouse import TableSpec
 
@@ -76,17 +74,3 @@ def quarantine_of(table: TableSpec) -> TableSpec:
         return UNDATED_INVOICES
     columns = table.spark_types() | {"reason": "string"}
     return TableSpec(f"Quarantine{table.name}", columns, key=table.key)
-
-
-def split_by_fit(table: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose text fits the table, and the others with a ``reason`` naming the columns.
-
-    Text is never shortened. Trailing spaces count, and null always fits.
-    """
-    complaints = [
-        F.when(utf16_length(name) > limit, f"{name} is longer than {limit}")
-        for name, limit in table.text_limits().items()
-    ]
-    judged = rows.withColumn("reason", F.concat_ws("; ", *complaints))
-    fits = F.col("reason") == ""
-    return judged.where(fits).drop("reason"), judged.where(~fits)

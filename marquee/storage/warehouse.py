@@ -13,7 +13,7 @@ from marquee.storage.scratch import scratch_folder
 from marquee.storage.table import Batch, Table
 
 ID_RANGE_BITS = 24
-ID_RANGE_FOLDERS = 4096
+ID_RANGE_FOLDERS = 1024
 
 
 @dataclass(frozen=True, eq=False)

@@ -15,16 +15,20 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries failed tasks, in a time zone on which no result may depend."""
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries spend their time on planning and compiling.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

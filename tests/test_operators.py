@@ -70,7 +70,9 @@ def test_salted_lookup_equals_the_plain_join(splitting_spark, how):
 
 def test_fan_out_with_a_key_hot_on_both_sides_equals_the_plain_join(splitting_spark):
     left, right = skewed(splitting_spark, 600), skewed(splitting_spark, 300).select("key")
-    assert_same_rows(fan_out(left, right, "key"), left.join(right, "key"))
+    parent = splitting_spark.range(150).selectExpr("id AS key", "-id AS parent")
+    plain = left.join(parent, "key").join(right, "key")
+    assert_same_rows(fan_out(left, parent, right, "key"), plain)
 
 
 def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(unadapted_spark):
