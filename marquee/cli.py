@@ -12,7 +12,8 @@ from marquee.jobs import JOBS
 from marquee.session import build_session
 from marquee.sources.database import DatabaseSource
 from marquee.sources.tables import SourceLike
-from marquee.storage.database import Database, DatabaseWarehouse
+from marquee.storage.database import Database
+from marquee.storage.database_warehouse import DatabaseWarehouse
 from marquee.storage.warehouse import WarehouseLike
 
 

@@ -70,7 +70,12 @@ def second_number(time: Column | str) -> Column:
 
 def date_key(time: Column | str) -> Column:
     """The warehouse's date key: yyyyMMddHHmmss as text, since it overflows an integer column."""
-    return F.lpad(second_number(time).cast("string"), 14, "0")
+    return key_text(second_number(time))
+
+
+def key_text(number: Column | str) -> Column:
+    """A :func:`second_number` as a date key of 14 digits."""
+    return F.lpad(as_column(number).cast("string"), 14, "0")
 
 
 def key_month(key: Column | str) -> Column:

@@ -57,6 +57,7 @@ JOBS_BY_TOPIC = {
         load.load_dim_product,
         load.load_fact_sales_revenue,
         staging.load_staged,
+        strict.star_load_or_fail,
         strict.star_load_strict,
         database.database_load,
         export.wide_sales_export,

@@ -46,8 +46,8 @@ def movie_recommendations(
         viewings.groupBy("customer_id")
         .agg(
             F.max("week").alias("week"),
-            F.collect_list("movie_id").alias("seen"),
-            F.collect_list("genre").alias("genres"),
+            F.sort_array(F.collect_list("movie_id")).alias("seen"),
+            F.sort_array(F.collect_list("genre")).alias("genres"),
         )
         .withColumn("shelf", F.explode(F.array_append(F.array_distinct("genres"), ALL_GENRES)))
     )

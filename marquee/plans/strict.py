@@ -13,11 +13,39 @@ from marquee.sources.tables import Source, SourceLike, open_source
 from marquee.star.build import screen, star_builder
 from marquee.star.model import DIM_DATE, DIMENSIONS, FACT, STAR_TABLES
 from marquee.storage.scratch import scratch_folder
-from marquee.storage.warehouse import FileWarehouse, TableSpec, Warehouse
+from marquee.storage.warehouse import (
+    FileWarehouse,
+    TableSpec,
+    Warehouse,
+    WarehouseLike,
+    open_warehouse,
+)
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
 
+class BadRowsError(ValueError):
+    """A strict load has met rows that the warehouse cannot store."""
+
+
+def star_load_or_fail(
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse: WarehouseLike = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load the star strictly, and raise if an invoice is undated or a text too long.
+
+    Tables that pass stay loaded, as :func:`load_strictly` describes.
+    """
+    warehouse, run_id = open_warehouse(spark, warehouse), run_id or new_run_id()
+    extract = run_extract(open_source(spark, source), warehouse.extract_folder(run_id))
+    outcome = load_strictly(extract, warehouse, run_id)
+    if failed := outcome.where(F.col("status") == FAILED).collect():
+        raise BadRowsError(", ".join(f"{t.table_name}: {t.bad_rows} bad rows" for t in failed))
+    return outcome
+
+
 def star_load_strict(
     spark: SparkSession, source: SourceLike, output: str | None = None
 ) -> DataFrame:

@@ -61,6 +61,7 @@ def at_fact_grain(
     source: Source, tickets: DataFrame, invoices: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each ticket with its invoice, once for every product line of that invoice."""
+    tickets = tickets.drop("showtime_id", "room_id")
     return fan_out(tickets, invoices, products, "invoice_id", source.read("ticket", "invoice_id"))
 
 

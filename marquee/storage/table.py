@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from marquee.storage.files import Files
 from marquee.storage.scratch import scratch_folder
 
+FEW_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -130,11 +132,12 @@ class Table:
             for folder in head.folders
             if partitions is not None and _partition_of(folder) not in partitions
         ]
+        is_narrow = bool(partitions) and len(partitions) <= FEW_PARTITIONS
         commit = Commit(
             version=head.version + 1,
             schema=self.schema.simpleString(),
             levels=list(self.partition_by),
-            folders=kept + self.stage(rows),
+            folders=kept + self.stage(rows, regroup=not is_narrow),
             writers=head.writers | ({batch.writer: batch.number} if batch else {}),
         )
         self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
@@ -164,13 +167,17 @@ class Table:
         writes = self._files.subfolders(data) if self._files.exists(data) else []
         return [f"{data}/{write}" for write in writes if write not in used]
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write the rows where no reader looks yet, and return the new folders."""
+    def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
+        """Write the rows where no reader looks yet, and return the new folders.
+
+        Without ``regroup`` every task writes to every partition, which saves a shuffle if these
+        are few. With it, small partitions get one file each and hot ones are split over tasks.
+        """
         root = f"write={uuid.uuid4().hex}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-        if self.partition_by:
-            # Rebalancing merges small partitions into few files and splits hot ones over tasks.
-            typed = typed.withColumns(self.partition_by).hint("rebalance", *self.partition_by)
+        typed = typed.withColumns(self.partition_by)
+        if regroup and self.partition_by:
+            typed = typed.hint("rebalance", *self.partition_by)
         typed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{root}")
         folders = [root]
         for _ in self.partition_by:

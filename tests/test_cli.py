@@ -5,7 +5,8 @@ import pytest
 from marquee.cli import build_parser, main
 from marquee.jobs import JOBS
 from marquee.star.model import DIM_CINEMA
-from marquee.storage.database import DatabaseWarehouse, embedded_database
+from marquee.storage.database import embedded_database
+from marquee.storage.database_warehouse import DatabaseWarehouse
 from tests.comparing import rows_of
 from tests.tables import SMALL_CHAIN
 

@@ -10,6 +10,7 @@ from marquee.audits.fact import star_integrity_check
 from marquee.plans.extract import extract_purchases
 from marquee.plans.load import load_dim_date, load_dim_movie, load_fact_sales_revenue, star_load
 from marquee.plans.staging import load_staged, star_transform
+from marquee.plans.strict import BadRowsError, star_load_or_fail
 from marquee.sources.database import DatabaseSource
 from marquee.sources.schemas import PURCHASE_TABLES, TIME
 from marquee.sources.tables import open_source
@@ -21,7 +22,8 @@ from marquee.star.model import (
     UNDATED_INVOICES,
     quarantine_of,
 )
-from marquee.storage.database import Database, DatabaseWarehouse, embedded_database
+from marquee.storage.database import Database, embedded_database
+from marquee.storage.database_warehouse import DatabaseWarehouse
 from marquee.storage.snapshot import Snapshot
 from marquee.storage.warehouse import FileWarehouse, Warehouse
 from tests.comparing import assert_same_rows, failing_at, rows_of
@@ -99,6 +101,24 @@ def test_undated_invoices_are_quarantined(spark, make_source, folder, load):
     assert rows_of(quarantine) == [(1, "createdate is null")]
 
 
+@pytest.mark.parametrize(
+    ("spoiled", "failed", "stored"),
+    [
+        ({"invoice": [(1, None)]}, "DimDate", [0, 0, 0, 0, 0]),
+        ({"movie": [(1, "t" * 256), (2, "Beta")]}, "DimMovie", [4, 0, 2, 3, 0]),
+    ],
+)
+def test_strict_load_raises_on_a_bad_row(spark, make_source, folder, spoiled, failed, stored):
+    with pytest.raises(BadRowsError, match=f"{failed}: 1"):
+        star_load_or_fail(spark, make_source(**spoiled), folder)
+    assert sizes(FileWarehouse(spark, folder)) == stored
+
+
+def test_strict_load_of_a_clean_source_stores_everything(spark, small, folder):
+    assert rows_of(star_load_or_fail(spark, small, folder), "status") == [("loaded",)] * 5
+    assert sizes(FileWarehouse(spark, folder)) == ONE_LOAD
+
+
 def test_amount_beyond_the_column_stops_the_load(spark, small, folder):
     source = open_source(spark, small)
     dear = source.read_whole("ticket").withColumn("price", F.col("price") * 10**7)
