@@ -82,15 +82,22 @@ def invoice_id_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     A gap without lines is a harmless jump; one with lines means that invoices were lost.
     """
     source = open_source(spark, source)
-    headers = source.read("invoice", invoice_id="id", used_id="id")
-    ids = add_up_parts(union_all([headers, source_line_parts(source)]), ["used_id"])
+    # Each invoice also tells its two neighbours about itself, so that only ids at the edge of a
+    # gap, or inside one, need to be sorted.
+    headers = source.read("invoice", "id").selectExpr(
+        "stack(3, id, id, false, false,"
+        " try_add(id, 1), NULL, true, false,"
+        " try_subtract(id, 1), NULL, false, true) AS (invoice_id, used_id, used_below, used_above)"
+    )
+    ids = add_up_parts(union_all([headers, source_line_parts(source)]), headers.columns[1:])
+    is_inner = filled("used_id") & F.col("used_below") & F.col("used_above")
     # In id order, a gap's lines and the invoice that ends it all follow the same last invoice.
     ids = WHOLE_TABLE.with_before(
-        ids.where(filled("invoice_id")), "last_used", MAX, "used_id", ["invoice_id"]
+        ids.where(filled("invoice_id") & ~is_inner), "last_used", MAX, "used_id", ["invoice_id"]
     )
     is_unused, gap_start = F.isnull("used_id"), F.col("last_used") + 1
     return (
-        ids.where(gap_start.isNotNull() & (is_unused | (F.col("used_id") > gap_start)))
+        ids.where(filled("last_used") & (is_unused | ~F.col("used_below")))
         .groupBy(gap_start.alias("gap_start"))
         .agg(
             (F.max("used_id") - 1).alias("gap_end"),

@@ -15,6 +15,7 @@ movies, cinemas and products not being deleted once sold.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.operators.frames import labels, union_all
 from marquee.operators.joins import lookup
 from marquee.session import side_by_side
@@ -46,20 +47,11 @@ def consistent_snapshot(
     landed = snapshot.land({"invoice": current("invoice")})
     # Whatever is used twice is copied first, as a second read of the source would differ.
     lines = side_by_side(spark, lambda table: materialize(current(table), table), LINE_TABLES)
-    known_by_now = materialize(current("invoice").select("id"), "invoice-ids")
-    invoices = (
-        union_all([landed["invoice"].select("id", F.lit(True).alias("in_cut")), known_by_now])
-        .groupBy(F.col("id").alias("invoice_id"))
-        .agg(F.when(F.max("in_cut"), KEPT).otherwise(DEFERRED).alias("fate"))
-    )
-    invoices = materialize(invoices, "invoice-fates")
-
+    strays = _stray_invoices(lines, landed["invoice"], current("invoice"))
     parts = {}
     for table, rows in zip(LINE_TABLES, lines, strict=True):
-        fate = F.when(F.isnull("invoice_id"), KEPT).otherwise(F.coalesce("fate", F.lit(ORPHANED)))
-        judged = lookup(rows, invoices, "invoice_id", "left").withColumn("fate", fate)
-        parts[table] = judged.where(F.col("fate") == KEPT).select(rows.columns)
-        parts[f"held_{table}"] = judged.where(F.col("fate") != KEPT).select(*rows.columns, "fate")
+        parts[table] = lookup(rows, strays, "invoice_id", "anti").select(rows.columns)
+        parts[f"held_{table}"] = lookup(rows, strays, "invoice_id").select(*rows.columns, "fate")
     landed |= snapshot.land(parts)
     for wave in PARENT_WAVES:
         landed |= snapshot.land({table: current(table) for table in wave})
@@ -67,6 +59,19 @@ def consistent_snapshot(
     return _count_fates(spark, landed)
 
 
+def _stray_invoices(lines: list[DataFrame], at_cut: DataFrame, by_now: DataFrame) -> DataFrame:
+    """Each ``invoice_id`` that lines name but the cut lacks, with the ``fate`` of those lines."""
+    named = union_all(rows.select("invoice_id") for rows in lines).where(filled("invoice_id"))
+    arrived = by_now.select(F.col("id").alias("invoice_id"), F.lit(DEFERRED).alias("fate"))
+    strays = (
+        named.distinct()
+        .join(at_cut.select(F.col("id").alias("invoice_id")), "invoice_id", "anti")
+        .join(arrived, "invoice_id", "left")
+        .fillna(ORPHANED, ["fate"])
+    )
+    return materialize(strays, "stray-invoices")
+
+
 def _count_fates(spark: SparkSession, landed: dict[str, DataFrame]) -> DataFrame:
     fates = [
         rows.select(

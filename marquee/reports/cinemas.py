@@ -21,6 +21,7 @@ from marquee.operators.ranking import top_per_group
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import cinema_days, ticket_totals
 from marquee.star.sales import dated_invoices, sold_tickets, with_invoice
+from marquee.storage.scratch import materialize
 
 ADVANCE_MINUTES = 24 * 60
 
@@ -62,13 +63,11 @@ def cinema_peak_hour(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each cinema's busiest sixty minutes of every month, for staffing and till capacity.
 
     Every sale starts a window, which belongs to the month in which it starts; ties go to the
-    earliest. A window lies within two clock hours, so each task needs only those of one cinema.
+    earliest. A window lies within two clock hours, so hourly counts rule out most of the month,
+    and each remaining pair of hours is searched on its own.
     """
-    moments = (
-        sold_tickets(open_source(spark, source))
-        .groupBy("cinema_id", F.col("createdate").alias("window_start"))
-        .agg(*ticket_totals())
-    )
+    sales = sold_tickets(open_source(spark, source)).select("cinema_id", "createdate", "price")
+    sales = materialize(sales.withColumnRenamed("createdate", "window_start"), "sales")
     own_hour = time_slot("window_start", HOUR)
     micros = time_slot("window_start", MICROSECOND)
     two_hours = Window.partitionBy("cinema_id", "hour").orderBy(micros)
@@ -78,8 +77,12 @@ def cinema_peak_hour(spark: SparkSession, source: SourceLike) -> DataFrame:
         until_end = two_hours.rangeBetween(Window.unboundedPreceding, HOUR // MICROSECOND - 1)
         return F.sum(measure).over(until_end) - F.sum(measure).over(two_hours) + F.col(measure)
 
+    contenders = _possible_peak_hours(sales.groupBy("cinema_id", own_hour.alias("hour")).count())
+    sales = sales.withColumn("hour", F.explode(F.array(own_hour, own_hour - 1)))
     windows = (
-        moments.withColumn("hour", F.explode(F.array(own_hour, own_hour - 1)))
+        lookup(sales, materialize(contenders, "busy-hours"), ["cinema_id", "hour"], "semi")
+        .groupBy("cinema_id", "hour", "window_start")
+        .agg(*ticket_totals())
         .withColumns({measure: next_hour(measure) for measure in ("ticket_count", "revenue")})
         .where(F.col("hour") == own_hour)
         .withColumn("month_start", period_start("window_start", "month"))
@@ -93,30 +96,36 @@ def showtime_occupancy(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How full each showtime was, and the moment at which its last seat was paid for.
 
     Occupancy may exceed 1. It and ``sold_out_at`` are null unless the room is known to have seats.
+    Only the sales of the shows that did sell out are put in order.
     """
     source = open_source(spark, source)
-    rooms = source.read("room", "seat_count", room_id="id")
-    showtimes = source.read("showtime", "room_id", showtime_id="id")
-    showtimes = lookup(showtimes, rooms, "room_id", "left").drop("room_id")
     tickets = source.read("ticket", "showtime_id", "invoice_id", "price")
-    paid = with_invoice(source, lookup(tickets, showtimes, "showtime_id"), dated_invoices(source))
-
-    show = ["showtime_id", "seat_count"]
-    moments = paid.groupBy(*show, time_slot("createdate", MICROSECOND).alias("sold_at")).agg(
-        F.count("*").alias("count"), money_sum("price").alias("revenue")
-    )
+    paid = with_invoice(source, tickets, dated_invoices(source)).drop("invoice_id")
+    paid = materialize(paid, "paid-tickets")
+    rooms = source.read("room", "seat_count", room_id="id")
     seats = F.when(F.col("seat_count") > 0, F.col("seat_count"))
-    sales = values_at(
-        moments, show, "sold_at", {"last_seat": seats}, HOUR // MICROSECOND, sums=["revenue"]
+    shows = materialize(
+        lookup(source.read("showtime", "room_id", showtime_id="id"), rooms, "room_id", "left")
+        .join(paid.groupBy("showtime_id").agg(*ticket_totals()), "showtime_id", "left")
+        .select(
+            "showtime_id",
+            or_zero("ticket_count").alias("ticket_count"),
+            money("revenue").alias("revenue"),
+            "seat_count",
+            ratio(or_zero("ticket_count"), seats).alias("occupancy"),
+        ),
+        "shows",
     )
-    return showtimes.join(sales.drop("seat_count"), "showtime_id", "left").select(
-        "showtime_id",
-        or_zero(GROUP_SIZE).alias("ticket_count"),
-        money("revenue").alias("revenue"),
-        "seat_count",
-        ratio(or_zero(GROUP_SIZE), seats).alias("occupancy"),
-        slot_start("last_seat", MICROSECOND).alias("sold_out_at"),
+
+    show = ["showtime_id", "seat_count"]
+    moments = (
+        lookup(paid, shows.where(F.col("ticket_count") >= seats).select(show), "showtime_id")
+        .groupBy(*show, time_slot("createdate", MICROSECOND).alias("sold_at"))
+        .count()
     )
+    found = values_at(moments, show, "sold_at", {"last": seats}, block_width=HOUR // MICROSECOND)
+    sold_out = found.select("showtime_id", slot_start("last", MICROSECOND).alias("sold_out_at"))
+    return shows.join(sold_out, "showtime_id", "left")
 
 
 def booking_lead_times(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -136,3 +145,11 @@ def booking_lead_times(spark: SparkSession, source: SourceLike) -> DataFrame:
     positions = {"median_lead": position_at(1, 2), "p90_lead": position_at(9, 10)}
     summary = values_at(leads, group, "lead", positions, sums=list(bands))
     return summary.withColumnRenamed(GROUP_SIZE, "ticket_count")
+
+
+def _possible_peak_hours(hours: DataFrame) -> DataFrame:
+    """The clock hours that, with the next one, sell as much as the best of their month does."""
+    with_next = Window.partitionBy("cinema_id").orderBy("hour").rangeBetween(0, 1)
+    month = Window.partitionBy("cinema_id", period_start(slot_start("hour", HOUR), "month"))
+    can_win = F.sum("count").over(with_next) >= F.max("count").over(month)
+    return hours.withColumn("can_win", can_win).where("can_win").select("cinema_id", "hour")
