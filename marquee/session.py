@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ACTIONS_AT_ONCE = 10
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,11 +42,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on a handful of items at once, so small jobs fill the gaps of large ones.
+    """Run ``action`` on several items at once, so small jobs fill the gaps of large ones.
 
     Every action runs to its end before the first failure, if any, is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [task.result() for task in running]

@@ -1,9 +1,9 @@
 """What a load needs from a warehouse, and the warehouse that is a folder of Parquet tables."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +47,27 @@ def by_id_range(column: str) -> Callable[[], dict[str, Column]]:
     return lambda: {"id_range": F.pmod(F.shiftright(column, ID_RANGE_BITS), ID_RANGE_FOLDERS)}
 
 
-class Warehouse(Protocol):
+class Warehouse(ABC):
     """A place for typed tables, to each of which a run appends once and atomically."""
 
+    @abstractmethod
     def append(self, table: TableSpec, rows: DataFrame, run_id: str) -> None:
         """Add all rows or none, creating the table; do nothing if the run has added its rows."""
 
+    @abstractmethod
     def has_committed(self, table: TableSpec, run_id: str) -> bool:
         """Whether the run has added its rows to the table."""
 
+    @abstractmethod
     def read(self, table: TableSpec) -> DataFrame:
         """The rows that readers see; none if the table is absent."""
 
+    @abstractmethod
     def extract_folder(self, run_id: str) -> str:
         """Where the run keeps its extract, for a restart to find it again."""
 
 
-class FileWarehouse:
+class FileWarehouse(Warehouse):
     """A warehouse with one folder per table, on any file system that Spark can write."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -92,6 +96,4 @@ WarehouseLike = Warehouse | str | None
 
 def open_warehouse(spark: SparkSession, warehouse: WarehouseLike) -> Warehouse:
     """The warehouse itself, the one in the named folder, or a new one in scratch space."""
-    if warehouse is None or isinstance(warehouse, str):
-        return FileWarehouse(spark, warehouse)
-    return warehouse
+    return warehouse if isinstance(warehouse, Warehouse) else FileWarehouse(spark, warehouse)

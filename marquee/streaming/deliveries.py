@@ -1,9 +1,9 @@
 """Handing tables at rest to a stream's inbox, one part after another."""
 
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +37,19 @@ def deliver_in_parts(
         files.publish_text(cuts_path, json.dumps({"parts": parts, "cuts": found}))
     plan = json.loads(files.read_text(cuts_path))
 
-    def deliver(number: int, table: str) -> None:
-        target, hidden = f"{inbox}/{table}/{number}", f"{inbox}/_draft-{uuid.uuid4().hex}"
-        if not files.exists(target):
-            passed = [(arrival[table] > cut).cast("int") for cut in plan["cuts"][table]]
-            part = F.coalesce(sum(passed, F.lit(0)), F.lit(plan["parts"] - 1))
-            tables[table].where(part == number).write.parquet(hidden)
-            files.publish(hidden, target)
+    drafts = f"{inbox}/_draft-{uuid.uuid4().hex}"
+    parcels = itertools.product(tables, range(plan["parts"]))
+    missing = [(table, n) for table, n in parcels if not files.exists(f"{inbox}/{table}/{n}")]
 
+    def pack(parcel: tuple[str, int]) -> None:
+        table, number = parcel
+        passed = [(arrival[table] > cut).cast("int") for cut in plan["cuts"][table]]
+        part = F.coalesce(sum(passed, F.lit(0)), F.lit(plan["parts"] - 1))
+        tables[table].where(part == number).write.parquet(f"{drafts}/{table}/{number}")
+
+    side_by_side(spark, pack, missing)
     for number in range(plan["parts"]):
-        side_by_side(spark, partial(deliver, number), tables)
+        for table in tables:
+            if (table, number) in missing:
+                files.publish(f"{drafts}/{table}/{number}", f"{inbox}/{table}/{number}")
         yield number

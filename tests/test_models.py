@@ -188,6 +188,12 @@ def test_recommendations(spark, any_source):
         assert hits > 2 * obvious
 
 
+def test_picks_score_as_the_best_of_all_movies_do(spark, splitting_spark, data):
+    few = movie_recommendations(splitting_spark, data("sf0.001"))
+    everything = movie_recommendations(spark, data("sf0.001"), picks=10_000)
+    assert_same_rows(few.drop("movie_id"), everything.where("pick_rank <= 10").drop("movie_id"))
+
+
 def test_every_invoice_is_scored_and_ranked(spark, any_source):
     found = invoice_anomaly_scores(spark, any_source).toPandas()
     assert sorted(found.invoice_id) == sorted(frame_of(any_source, "SELECT id FROM invoice").id)
