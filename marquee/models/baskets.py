@@ -3,13 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import ratio
+from marquee.operators.itemsets import frequent_sets
 from marquee.operators.joins import lookup
-from marquee.session import shuffle_partitions
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import product_baskets
 from marquee.storage.scratch import materialize
@@ -21,38 +20,31 @@ def frequent_product_sets(
     """Sets of two or more products, of any size, that are often on one invoice: possible combos.
 
     ``lift`` is a set's support over what it would be if its products were bought independently.
-    FP-growth folds each task's baskets into prefix trees before it shuffles them.
     """
     source = open_source(spark, source)
     invoices = source.read("invoice", invoice_id="id")
     invoiced = product_baskets(source).join(invoices, "invoice_id", "semi")
     baskets = materialize(invoiced.select("products"), "baskets")
     total = baskets.count()
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
-    # MLlib takes a share and turns it back into a count; half a basket less keeps that exact.
-    miner = FPGrowth(
-        itemsCol="products",
-        minSupport=(needed - 0.5) / max(total, needed),
-        numPartitions=shuffle_partitions(spark),
-    )
-    sets = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed), "itemsets")
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    sets = frequent_sets(baskets, needed).withColumnRenamed("count", "basket_count")
 
-    support = ratio("freq", F.lit(total))
+    support = ratio("basket_count", F.lit(total))
     singles = sets.where(F.size("items") == 1)
     singles = singles.select(F.col("items")[0].alias("product_id"), support.alias("alone"))
     members = sets.where(F.size("items") > 1).select(
         F.concat_ws(",", F.sort_array("items").cast("array<string>")).alias("product_ids"),
-        "freq",
+        "basket_count",
         F.explode("items").alias("product_id"),
     )
     return (
         lookup(members, singles, "product_id")
-        .groupBy("product_ids", "freq")
+        .groupBy("product_ids", "basket_count")
         .agg(F.count("*").cast("int").alias("set_size"), F.product("alone").alias("by_chance"))
         .select(
             "product_ids",
             "set_size",
-            F.col("freq").alias("basket_count"),
+            "basket_count",
             support.alias("support"),
             ratio(support, "by_chance").alias("lift"),
         )

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
+from marquee.operators.bitmaps import count_by_bitmaps
 from marquee.operators.joins import lookup
 from marquee.storage.scratch import materialize
 
-MEMBERS_PER_CHUNK = 50_000
-
 
 class Overlap(NamedTuple):
     """``sizes`` has ``(item, item_size)``. ``pairs`` has ``(item, other, shared, item_size,
@@ -46,36 +45,18 @@ def shared_members(links: DataFrame, member: str, item: str) -> DataFrame:
     a chunk of members into one bitmap per item and counts the common bits, so only totals per
     chunk leave the task, and a reseller who has seen everything costs one bit per item.
     """
-    members_per_chunk = MEMBERS_PER_CHUNK
-
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def count_chunk(chunk: pa.ListArray) -> Iterator[pa.RecordBatch]:
-            items, row = np.unique(chunk.flatten().to_numpy(), return_inverse=True)
-            word, bit = np.divmod(chunk.value_parent_indices().to_numpy(), 64)
-            bitmaps = np.zeros((len(items), len(chunk) // 64 + 1), dtype=np.uint64)
-            np.bitwise_or.at(bitmaps, (row, word), np.uint64(1) << bit.astype(np.uint64))
-            for index, own in enumerate(bitmaps):
-                shared = np.bitwise_count(bitmaps[index:] & own).sum(axis=1, dtype=np.int64)
-                found = np.flatnonzero(shared)
-                yield pa.record_batch(
-                    [np.full(len(found), items[index]), items[index + found], shared[found]],
-                    names=["item", "other", "shared"],
-                )
 
-        waiting = []
-        for batch in batches:
-            waiting.append(batch.column(0))
-            if sum(map(len, waiting)) >= members_per_chunk:
-                yield from count_chunk(pa.concat_arrays(waiting))
-                waiting = []
-        if waiting:
-            yield from count_chunk(pa.concat_arrays(waiting))
+    def count_shared(items: np.ndarray, bitmaps: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for row, own in enumerate(bitmaps):
+            shared = np.bitwise_count(bitmaps[row:] & own).sum(axis=1, dtype=np.int64)
+            seen = np.flatnonzero(shared)
+            yield pa.record_batch(
+                [np.full(len(seen), items[row]), items[row + seen], shared[seen]],
+                names=["item", "other", "shared"],
+            )
 
     # A member's set is no larger than the catalogue, however many links it has.
     item_sets = links.where(filled(member, item)).groupBy(member).agg(F.collect_set(item))
-    return (
-        item_sets.drop(member)
-        .mapInArrow(count_shared, "item bigint, other bigint, shared bigint")
-        .groupBy("item", "other")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    schema = "item bigint, other bigint, shared bigint"
+    partial = count_by_bitmaps(item_sets.drop(member), count_shared, schema)
+    return partial.groupBy("item", "other").agg(F.sum("shared").alias("shared"))

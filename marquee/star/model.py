@@ -16,6 +16,7 @@ def by_sale_month() -> dict[str, Column]:
     return {"sale_month": key_month("InvoiceDateSK")}
 
 
+# Table names, column names and text lengths are those that users of the warehouse rely on.
 DIM_DATE = TableSpec(
     "DimDate",
     {

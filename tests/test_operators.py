@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators import overlap
+from marquee.operators import bitmaps, itemsets
 from marquee.operators.components import connected_components
 from marquee.operators.joins import fan_out, fits_broadcast, lookup
 from marquee.operators.ordered import SUM, WHOLE_TABLE, per_group
+from marquee.operators.overlap import shared_members
 from marquee.operators.periods import merge_spans
 from marquee.operators.quantiles import position_at, values_at
 from marquee.operators.skew import find_hot_keys
@@ -131,7 +133,7 @@ def test_values_at_positions_equal_those_of_a_sorted_list(spark, block_width):
 def test_shared_members_equal_set_intersections(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    monkeypatch.setattr(overlap, "MEMBERS_PER_CHUNK", 128)
+    monkeypatch.setattr(bitmaps, "SETS_PER_CHUNK", 128)
     chance = random.Random(3)
     items = [-5, 0, 2**40, *range(1, 12)]
     links = [(chance.randrange(400), chance.choice(items)) for _ in range(1_200)]
@@ -140,7 +142,22 @@ def test_shared_members_equal_set_intersections(spark, monkeypatch):
     audience = {i: {m for m, j in links if j == i and m is not None} for i in [*items, 77]}
     pairs = itertools.combinations_with_replacement(sorted(audience), 2)
     expected = [(a, b, n) for a, b in pairs if (n := len(audience[a] & audience[b]))]
-    assert rows_of(overlap.shared_members(frame(session, "m i", links), "m", "i")) == expected
+    assert rows_of(shared_members(frame(session, "m i", links), "m", "i")) == expected
+
+
+def test_frequent_sets_do_not_depend_on_chunks_or_passes(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr(bitmaps, "SETS_PER_CHUNK", 5)
+    monkeypatch.setattr(itemsets, "SETS_PER_PASS", 12)
+    chance, items = random.Random(4), [-5, 0, 2**40, 1, 2, 3]
+    baskets = [chance.sample(items, chance.randrange(6)) for _ in range(200)] + [[]] * 20 + [[9]]
+
+    subsets = (itertools.combinations(sorted(b), size) for b in baskets for size in range(1, 6))
+    counts = Counter(itertools.chain.from_iterable(subsets))
+    expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 12)
+    found = itemsets.frequent_sets(frame(session, "basket", zip(baskets)), 12)
+    assert rows_of(found) == expected
 
 
 def test_components_follow_long_chains_in_any_numbering(spark):

@@ -1,6 +1,6 @@
 """Streams give one result however rows arrive and wherever a run dies."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -80,6 +80,23 @@ def test_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, awk
         assert_same_table(query(spark, awkward, folder), stated(query, awkward))
 
 
+def test_running_job_corrects_a_past_hour_when_a_late_file_appears(spark, make_source, folder):
+    def arrive(name: str, posted_at: str) -> None:
+        written = make_source(invoice=[(1, "2024-05-01 20:15:00", 1, 10, None, "web", posted_at)])
+        Path(written, "invoice.parquet").rename(inbox / name)
+        running.processAllAvailable()
+
+    inbox, job = Path(folder, "invoice"), takings.HourlyRevenueStream(spark)
+    inbox.mkdir(parents=True)
+    running = job.start(folder, every="100 milliseconds", bytes_per_batch=1_000_000)
+    try:
+        arrive("prompt.parquet", "2024-05-01 21:15:00")
+        arrive("late.parquet", "2024-06-01 00:00:00")
+    finally:
+        running.stop()
+    assert rows_of(job.result()) == [(datetime(2024, 5, 1, 20), "web", 2, 2, 20, 1)]
+
+
 def test_closed_day_is_never_revised(spark, folder):
     def invoice(number: int, sold: int, posted: int) -> tuple:
         return number, f"2024-05-0{sold} 20:00:00", 0, 10, None, None, f"2024-05-0{posted} 23:59:59"
