@@ -54,8 +54,8 @@ def fan_out(
     """
     if fits_broadcast(parent) and fits_broadcast(right):
         # Spread out first, or the few tasks that scan a small table would make all the matches.
-        spread = left.repartition(*left.columns)
-        return spread.join(F.broadcast(parent), on).join(F.broadcast(right), on)
+        spread = left.join(F.broadcast(parent), on).repartition(*left.columns)
+        return spread.join(F.broadcast(right), on)
     probe = left if left_skewed_like is None else left_skewed_like
     left_hot = find_hot_keys(probe.where(filled(on)), [on])
     right_hot = find_hot_keys(right.where(filled(on)), [on])

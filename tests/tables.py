@@ -1,12 +1,14 @@
 """Small sources for tests. All names, sales and broken lines here are made up."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marquee.sources.schemas import SOURCE_COLUMNS
 
@@ -88,6 +90,12 @@ def arrow_table(table: str, rows: Sequence[Sequence]) -> pa.Table:
     return pa.table({name: column(place, kind) for place, (name, kind) in enumerate(columns)})
 
 
+def frame(spark: SparkSession, names: str, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows under space-separated column names; times become wall-clock times."""
+    table = pa.table(list(zip(*rows, strict=True)), names=names.split())
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def write_source(folder: Path, tables: Mapping[str, Sequence[Sequence] | pa.Table]) -> str:
     """Write one Parquet file per table, and return the folder."""
     for table, rows in tables.items():

@@ -4,18 +4,18 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import wallclock
 from marquee.functions.numbers import floor_div, from_cents, money_sum, ratio, to_cents
 from marquee.functions.text import genre_list, utf16_length
+from tests.tables import frame
 
 
 def evaluate(spark, values, *expressions) -> list[tuple]:
     """The expressions' results for each value of the column ``x``, in the order of the values."""
-    rows = spark.createDataFrame(pa.table({"x": values})).select(*expressions)
+    rows = frame(spark, "x", zip(values)).select(*expressions)
     return [tuple(row) for row in rows.collect()]
 
 
@@ -64,8 +64,8 @@ def test_amounts_survive_the_way_through_cents(spark):
 
 
 def test_sum_of_nothing_is_zero_and_a_share_of_nothing_is_null(spark):
-    nulls = pa.array([None], pa.decimal128(10, 2))
-    assert evaluate(spark, nulls, money_sum("x"), ratio(F.count("*"), F.count("x"))) == [(0, None)]
+    totals = spark.range(0).agg(money_sum("id"), ratio(F.lit(1), F.count("id")))
+    assert tuple(totals.first()) == (0, None)
 
 
 def test_length_counts_utf16_units(spark):

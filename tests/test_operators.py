@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from marquee.operators.periods import merge_spans
 from marquee.operators.quantiles import position_at, values_at
 from marquee.operators.skew import find_hot_keys
 from tests.comparing import assert_same_rows, rows_of
+from tests.tables import frame
 
 
 def skewed(spark, size: int, name: str = "id"):
@@ -28,10 +28,6 @@ def skewed(spark, size: int, name: str = "id"):
     return spark.range(size).selectExpr("id", key, value).toDF(name, "key", f"{name}_value")
 
 
-def frame(spark, names: str, rows):
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=names.split()))
-
-
 def largest_task_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
