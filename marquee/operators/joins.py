@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
-from marquee.operators.skew import HotKeys, find_hot_keys
+from marquee.operators.skew import HotKeys, find_hot_grid, find_hot_keys
 
 _KEEPS_UNMATCHED = {"inner": False, "semi": False, "left": True, "anti": True}
 
@@ -49,16 +49,15 @@ def fan_out(
 ) -> DataFrame:
     """Inner join of two children and their parent, where a key may have many rows in either child.
 
-    A key that is hot on the left, the right or both becomes a grid of pieces, and every match is
-    made in exactly one cell of the grid. All three share the grid, so each is shuffled only once.
+    A key with too many rows or too many matches becomes a grid of pieces, and every match is made
+    in exactly one cell of the grid. All three share the grid, so each is shuffled only once.
     """
     if fits_broadcast(parent) and fits_broadcast(right):
         # Spread out first, or the few tasks that scan a small table would make all the matches.
         spread = left.join(F.broadcast(parent), on).repartition(*left.columns)
         return spread.join(F.broadcast(right), on)
     probe = left if left_skewed_like is None else left_skewed_like
-    left_hot = find_hot_keys(probe.where(filled(on)), [on])
-    right_hot = find_hot_keys(right.where(filled(on)), [on])
+    left_hot, right_hot = find_hot_grid(probe.where(filled(on)), right.where(filled(on)), on)
     salts = []
     if left_hot:
         salts.append("_left_salt")

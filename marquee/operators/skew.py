@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import shuffle_partitions
@@ -46,19 +46,55 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     However large the data, fewer than two keys per partition can do so. Keys with fewer rows
     than the session's ``spark.marquee.skew.minHotRows`` are not worth splitting.
     """
-    spark = rows.sparkSession
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    fraction, min_sightings = _probe_size(rows.sparkSession)
+    counts = _probe(rows, keys, fraction).groupBy("key").agg(F.count("*").alias("work"))
+    hot = _overloaded(counts, F.col("work") >= min_sightings)
+    return HotKeys(tuple(keys), {row.key: row.pieces for row in hot})
+
+
+def find_hot_grid(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """For a many-to-many join, into how many pieces to cut each hot key on either side.
+
+    A key's work includes its matches, so it can be hot without being frequent on either side. Its
+    pieces are shared between the sides in the ratio that copies the fewest rows.
+    """
+    fraction, min_sightings = _probe_size(left.sparkSession)
+    sides = _probe(left, [key], fraction).withColumn("is_left", F.lit(True))
+    sides = sides.union(_probe(right, [key], fraction, seed=2).withColumn("is_left", F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+
+    def work(one: Column, other: Column) -> Column:
+        return one.cast("double") * other + one + other
+
+    counts = sides.groupBy("key").agg(
+        work(lefts / fraction, rights / fraction).alias("work"),
+        work(lefts, rights).alias("sightings"),
+        ((lefts + fraction) / (rights + fraction)).alias("balance"),
+    )
+    on_left, on_right = {}, {}
+    for row in _overloaded(counts, F.col("sightings") >= min_sightings):
+        across = min(row.pieces, math.ceil(math.sqrt(row.pieces * row.balance)))
+        for side, pieces in ((on_left, across), (on_right, math.ceil(row.pieces / across))):
+            if pieces > 1:
+                side[row.key] = pieces
+    return HotKeys((key,), on_left), HotKeys((key,), on_right)
+
+
+def _probe_size(spark: SparkSession) -> tuple[float, float]:
+    """The share of rows to look at, and how often a key must be seen in it to count."""
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, EXPECTED_SIGHTINGS / min_rows)
+    return fraction, min_rows * fraction
 
-    probe = rows.select(*keys).sample(fraction=fraction, seed=1)
-    counts = probe.groupBy(F.xxhash64(*keys).alias("key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = (
-        counts.where(F.col("count") >= min_rows * fraction)
-        .select("key", (share * all_pieces).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .collect()
-    )
-    hot.sort(key=lambda row: -row.pieces)
-    return HotKeys(tuple(keys), {row.key: math.ceil(row.pieces) for row in hot})
+
+def _probe(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = 1) -> DataFrame:
+    seen = rows.select(*keys).sample(fraction=fraction, seed=seed)
+    return seen.select(F.xxhash64(*keys).alias("key"))
+
+
+def _overloaded(counts: DataFrame, is_certain: Column) -> list[Row]:
+    """The keys with more than one piece's share of all ``work``: fewer than there are pieces."""
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    share = F.col("work") / counts.agg(F.sum("work")).scalar()
+    sized = counts.where(is_certain).withColumn("pieces", F.ceil(share * all_pieces))
+    return sorted(sized.where(F.col("pieces") > 1).collect(), key=lambda row: -row.pieces)

@@ -80,6 +80,18 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(unadapted_spark):
     assert largest_task_share(lookup(rows, parent, "key", "left")) < 0.15
 
 
+def test_fan_out_spreads_a_rare_key_that_makes_most_of_the_matches(unadapted_spark):
+    left, right = (
+        unadapted_spark.range(100_000).selectExpr(f"id AS {side}", "if(id % 50 = 0, 0, id) AS key")
+        for side in ("one", "other")
+    )
+    parent = unadapted_spark.range(100_000).toDF("key")
+    joined = fan_out(left, parent, right, "key")
+    assert joined.count() == 2_000**2 + 98_000
+    assert largest_task_share(left.join(parent, "key").join(right, "key")) > 0.9
+    assert largest_task_share(joined) < 0.15
+
+
 def test_window_spreads_a_hot_group(unadapted_spark):
     rows = skewed(unadapted_spark, 300_000)
     numbered = per_group(rows, ["key"], lambda by, part: by.with_position(part, "place", ["id"]))
