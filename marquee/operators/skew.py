@@ -40,13 +40,13 @@ class HotKeys:
         return F.when(self.matches(), table[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
     """Estimate, in one light pass, which keys fill more than half of a shuffle partition.
 
-    However large the data, fewer than two keys per partition can do so. Keys with fewer rows
-    than the session's ``spark.marquee.skew.minHotRows`` are not worth splitting.
+    However large the data, fewer than two keys per partition can do so. Keys with fewer than
+    ``min_rows``, by default the session's ``spark.marquee.skew.minHotRows``, are left whole.
     """
-    fraction, min_sightings = _probe_size(rows.sparkSession)
+    fraction, min_sightings = _probe_size(rows.sparkSession, min_rows)
     counts = _probe(rows, keys, fraction).groupBy("key").agg(F.count("*").alias("work"))
     hot = _overloaded(counts, F.col("work") >= min_sightings)
     return HotKeys(tuple(keys), {row.key: row.pieces for row in hot})
@@ -80,9 +80,9 @@ def find_hot_grid(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys,
     return HotKeys((key,), on_left), HotKeys((key,), on_right)
 
 
-def _probe_size(spark: SparkSession) -> tuple[float, float]:
+def _probe_size(spark: SparkSession, min_rows: int | None = None) -> tuple[float, float]:
     """The share of rows to look at, and how often a key must be seen in it to count."""
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows = min_rows or int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, EXPECTED_SIGHTINGS / min_rows)
     return fraction, min_rows * fraction
 
