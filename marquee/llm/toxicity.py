@@ -49,10 +49,10 @@ IDENTITY_GROUPS = tuple(
 
 TRAINING_ROWS = 30_000
 VOCABULARY_SIZE = 4_000
-MIN_CHI_SQUARE = 10.0
-STEM_CHARS = (5, 7)
+MIN_CHI_SQUARE = 15.0
+STEM_CHARS = 6
 COUNTERFACTUAL_WEIGHT = 2.0
-RIDGE = 0.1
+RIDGE = 0.01
 MAX_ITERATIONS = 40
 
 _WORD = re.compile(r"\w+")
@@ -78,7 +78,7 @@ class ToxicityModel:
 def terms(text: str) -> set[str]:
     """The distinct words in lower case, and the stems that tie their inflections together."""
     words = set(_WORD.findall(text.lower()))
-    return words | {f"{word[:size]}-" for size in STEM_CHARS for word in words if len(word) > size}
+    return words | {word[:STEM_CHARS] + "-" for word in words if len(word) >= STEM_CHARS}
 
 
 def counterfactuals(text: str, groups: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, str]]:
