@@ -5,13 +5,15 @@ they do not after an aggregation or an earlier join on the same key. These joins
 keys themselves. Without hot keys they are plain joins, and keep their partitioning for reuse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
-from marquee.operators.skew import HotKeys, find_hot_grid, find_hot_keys
+from marquee.operators.skew import HotKeys, KeyProbe
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _KEEPS_UNMATCHED = {"inner": False, "semi": False, "left": True, "anti": True}
 
@@ -21,22 +23,26 @@ def lookup(
     parent: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeyProbe | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join many rows to a parent that has one row, or a few, per key.
 
     ``how`` is inner, left, semi or anti. ``skewed_like`` is a table that is cheaper to scan than
     ``rows`` and has the same hot keys, such as the table from which the rows were derived.
+    ``spread_by`` is a column that varies within a key, such as the rows' id. Naming it lets later
+    filters and column choices reach the scan even when the join is salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keeps_unmatched = _KEEPS_UNMATCHED[how]
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), keys, how)
-    probe = rows if skewed_like is None else skewed_like
-    hot = find_hot_keys(probe if keeps_unmatched else probe.where(filled(*keys)), keys)
+    like = rows if skewed_like is None else skewed_like
+    hot = (like if isinstance(like, KeyProbe) else KeyProbe(like)).hot_keys(keys, keeps_unmatched)
     if not hot:
         return rows.join(parent, keys, how)
-    rows, parent = _scatter(rows, hot, "_salt"), _replicate(parent, hot, "_salt")
+    rows = rows if keeps_unmatched else rows.where(filled(*keys))
+    rows, parent = _scatter(rows, hot, "_salt", spread_by), _replicate(parent, hot, "_salt")
     return rows.join(parent, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -45,23 +51,25 @@ def fan_out(
     parent: DataFrame,
     right: DataFrame,
     on: str,
-    left_skewed_like: DataFrame | None = None,
+    skewed_like: tuple[KeyProbe, KeyProbe] | None = None,
+    spread_left_by: str | None = None,
 ) -> DataFrame:
     """Inner join of two children and their parent, where a key may have many rows in either child.
 
     A key with too many rows or too many matches becomes a grid of pieces, and every match is made
     in exactly one cell of the grid. All three share the grid, so each is shuffled only once.
+    The last two arguments are as for :func:`lookup`.
     """
     if fits_broadcast(parent) and fits_broadcast(right):
         # Spread out first, or the few tasks that scan a small table would make all the matches.
         spread = left.join(F.broadcast(parent), on).repartition(*left.columns)
         return spread.join(F.broadcast(right), on)
-    probe = left if left_skewed_like is None else left_skewed_like
-    left_hot, right_hot = find_hot_grid(probe.where(filled(on)), right.where(filled(on)), on)
-    salts = []
+    left_probe, right_probe = skewed_like or (KeyProbe(left), KeyProbe(right))
+    left_hot, right_hot = left_probe.hot_grid(right_probe, on)
+    left, right, salts = left.where(filled(on)), right.where(filled(on)), []
     if left_hot:
         salts.append("_left_salt")
-        left = _scatter(left, left_hot, "_left_salt")
+        left = _scatter(left, left_hot, "_left_salt", spread_left_by)
         parent, right = (_replicate(rows, left_hot, "_left_salt") for rows in (parent, right))
     if right_hot:
         salts.append("_right_salt")
@@ -70,6 +78,23 @@ def fan_out(
     return left.join(parent, [on, *salts]).join(right, [on, *salts]).drop(*salts)
 
 
+def only_for_changed(key: str, combine: Combine) -> Combine:
+    """A ``combine(stored, changes)`` that works key by key, spared the keys without a change.
+
+    Their rows then pass through without a shuffle. If the changes are too many to broadcast,
+    sorting them out would itself be a shuffle, so all rows are combined.
+    """
+
+    def narrowed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if not fits_broadcast(changes):
+            return combine(stored, changes)
+        keys = F.broadcast(changes.select(key).distinct())
+        changed = combine(stored.join(keys, key, "semi"), changes)
+        return stored.join(keys, key, "anti").unionByName(changed)
+
+    return narrowed
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all inputs of the rows together are within the session's broadcast threshold.
 
@@ -82,14 +107,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+def _scatter(rows: DataFrame, hot: HotKeys, salt: str, spread_by: str | None = None) -> DataFrame:
     """Send each row to one piece of its key.
 
-    Unlike a random number, this salt is the same when a lost task runs again. The partition id
-    also parts rows that are exact copies of each other.
+    Unlike a random number, this salt is the same when a lost task runs again. Rows without a column
+    to spread by may be exact copies, which only the partition id can part.
     """
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-    return rows.withColumn(salt, F.pmod(spread, hot.pieces()).cast("int"))
+    parts = [spread_by] if spread_by else [*rows.columns, F.spark_partition_id()]
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*parts), hot.pieces()).cast("int"))
 
 
 def _replicate(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.nulls import filled
 from marquee.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.marquee.skew.minHotRows"
@@ -40,6 +41,29 @@ class HotKeys:
         return F.when(self.matches(), table[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+class KeyProbe:
+    """Rows whose hot keys are looked for when a join first asks, and remembered for the next."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._found = {}
+
+    def hot_keys(self, keys: Sequence[str], with_nulls: bool) -> HotKeys:
+        """The result of :func:`find_hot_keys`, with or without the rows whose key has a null."""
+        question = (tuple(keys), with_nulls)
+        if question not in self._found:
+            rows = self.rows if with_nulls else self.rows.where(filled(*keys))
+            self._found[question] = find_hot_keys(rows, keys)
+        return self._found[question]
+
+    def hot_grid(self, right: "KeyProbe", key: str) -> tuple[HotKeys, HotKeys]:
+        """The result of :func:`find_hot_grid` for an inner join with other rows."""
+        if (right, key) not in self._found:
+            sides = (side.rows.where(filled(key)) for side in (self, right))
+            self._found[right, key] = find_hot_grid(*sides, key)
+        return self._found[right, key]
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
     """Estimate, in one light pass, which keys fill more than half of a shuffle partition.
 

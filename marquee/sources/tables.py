@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.skew import KeyProbe
 from marquee.sources.schemas import SOURCE_COLUMNS, STAR_INPUTS, ddl
 from marquee.storage.files import Files
 from marquee.storage.snapshot import Snapshot
@@ -24,9 +25,13 @@ class Source(ABC):
     Column names match in any letter case, so ``createDate`` serves as ``createdate``.
     """
 
+    # Whether a table, once opened, stays as it is. If not, an extract must order its reads.
+    is_at_rest = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
+        self._probes: dict[str, dict[str, KeyProbe]] = {}
 
     def read(self, table: str, /, *columns: str, **renamed: str) -> DataFrame:
         """Just the named columns; ``invoice_id="id"`` reads ``id`` under that new name."""
@@ -43,6 +48,13 @@ class Source(ABC):
         known = [name.lower() for name in rows.columns if name.lower() in types]
         return rows.withColumns({name: rows[name].cast(types[name]) for name in known})
 
+    def probe(self, table: str, column: str) -> KeyProbe:
+        """The hot values of a key column, which all joins on this source find only once."""
+        probes = self._probes.setdefault(table, {})
+        if column not in probes:
+            probes[column] = KeyProbe(self.read(table, column))
+        return probes[column]
+
     def replacing(self, **tables: DataFrame) -> "Source":
         """This source with some of its tables exchanged for the given rows."""
         return FrameSource(self.spark, tables, fallback=self)
@@ -51,6 +63,7 @@ class Source(ABC):
         """Make the next read see what has been added to the tables since they were opened."""
         for table in tables:
             self._opened.pop(table, None)
+            self._probes.pop(table, None)
 
     def raw(self, table: str) -> DataFrame:
         """The table before any check. It is opened once, so a job sees one set of files."""
@@ -73,6 +86,8 @@ class Source(ABC):
 class ParquetSource(Source):
     """A folder with a file or folder ``<table>.parquet`` per table, or a complete snapshot."""
 
+    is_at_rest = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         snapshot = Snapshot(spark, folder)
@@ -99,6 +114,11 @@ class FrameSource(Source):
         super().__init__(spark)
         self._tables, self._fallback = dict(tables), fallback
 
+    def probe(self, table: str, column: str) -> KeyProbe:
+        if table in self._tables or self._fallback is None:
+            return super().probe(table, column)
+        return self._fallback.probe(table, column)
+
     def refresh(self, *tables: str) -> None:
         super().refresh(*tables)
         if self._fallback is not None:

@@ -62,7 +62,8 @@ def at_fact_grain(
 ) -> DataFrame:
     """Each ticket with its invoice, once for every product line of that invoice."""
     tickets = tickets.drop("showtime_id", "room_id")
-    return fan_out(tickets, invoices, products, "invoice_id", source.read("ticket", "invoice_id"))
+    probes = source.probe("ticket", "invoice_id"), source.probe("productusage", "invoice_id")
+    return fan_out(tickets, invoices, products, "invoice_id", probes, spread_left_by="ticket_id")
 
 
 def fact_line_items(

@@ -6,13 +6,16 @@ further columns that a job wants, and require only those of the source.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
 from marquee.operators.frames import union_all
 from marquee.operators.joins import lookup
+from marquee.session import side_by_side
 from marquee.sources.schemas import LINE_TABLES
 from marquee.sources.tables import Source, SourceLike, open_source
+from marquee.storage.scratch import materialize
 
 # The further columns that can be asked for, with the table that has each.
 DETAIL_TABLES = {
@@ -39,8 +42,9 @@ def screenings(source: Source, *details: str) -> DataFrame:
     movies = source.read("movie", *_of("movie", details), movie_id="id")
     rooms = source.read("room", "cinema_id", *_of("room", details), room_id="id")
     cinemas = source.read("cinema", *_of("cinema", details), cinema_id="id")
-    shown = lookup(showtimes, movies, "movie_id")
-    return lookup(shown, lookup(rooms, cinemas, "cinema_id"), "room_id", skewed_like=showtimes)
+    sites = _resolved(source, "room", rooms, cinemas, "cinema_id")
+    shown = _resolved(source, "showtime", showtimes, movies, "movie_id")
+    return _resolved(source, "showtime", shown, sites, "room_id")
 
 
 def placed_tickets(source: Source, *details: str) -> DataFrame:
@@ -51,7 +55,7 @@ def placed_tickets(source: Source, *details: str) -> DataFrame:
     tickets = source.read(
         "ticket", "showtime_id", "invoice_id", *_of("ticket", details), ticket_id="id"
     )
-    return lookup(tickets, screenings(source, *details), "showtime_id")
+    return _resolved(source, "ticket", tickets, screenings(source, *details), "showtime_id")
 
 
 def dated_invoices(source: Source, *columns: str) -> DataFrame:
@@ -64,7 +68,7 @@ def with_invoice(
     source: Source, tickets: DataFrame, invoices: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Join rows that stem from the source's tickets to at most one row per ``invoice_id``."""
-    return lookup(tickets, invoices, "invoice_id", how, source.read("ticket", "invoice_id"))
+    return _resolved(source, "ticket", tickets, invoices, "invoice_id", how)
 
 
 def sold_tickets(source: Source, *details: str) -> DataFrame:
@@ -79,7 +83,31 @@ def product_lines(source: Source, *columns: str, **product_columns: str) -> Data
     ``columns`` are further usage columns; ``list_price="price"`` adds a product column.
     """
     usage = source.read("productusage", "invoice_id", "product_id", *columns)
-    return lookup(usage, source.read("product", product_id="id", **product_columns), "product_id")
+    products = source.read("product", product_id="id", **product_columns)
+    return _resolved(source, "productusage", usage, products, "product_id")
+
+
+def cut_to_invoices(source: Source, invoices: DataFrame) -> Source:
+    """The source with just these invoices and their lines, so later joins cost what they do.
+
+    Ids rise with time, so for recent invoices the range of their ids also skips most files.
+    """
+    ids = invoices.select(F.col("id").alias("invoice_id"))
+    nearby = F.col("invoice_id").between(*id_range(ids, "invoice_id"))
+
+    def cut(table: str) -> DataFrame:
+        lines = source.raw(table).where(nearby)
+        own_id = "id" if table == "ticket" else None
+        return materialize(lookup(lines, ids, "invoice_id", "semi", spread_by=own_id), table)
+
+    lines = side_by_side(source.spark, cut, LINE_TABLES)
+    return source.replacing(invoice=invoices, **dict(zip(LINE_TABLES, lines, strict=True)))
+
+
+def id_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The lowest and highest id of some rows, as constants that a scan can push down."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.lit(low), F.lit(high)
 
 
 def line_invoice_ids(source: Source) -> DataFrame:
@@ -109,5 +137,13 @@ def ticket_sales(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def _resolved(
+    source: Source, table: str, rows: DataFrame, parent: DataFrame, on: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows that stem from a table to their parent, spreading hot keys by the table's id."""
+    own_id = f"{table}_id" if f"{table}_id" in rows.columns else None
+    return lookup(rows, parent, on, how, source.probe(table, on), own_id)
+
+
 def _of(table: str, details: Sequence[str]) -> list[str]:
     return [name for name in details if DETAIL_TABLES[name] == table]

@@ -91,12 +91,3 @@ class StreamJob(ABC):
 def as_posted() -> Column:
     """The order in which invoices reach the database."""
     return time_slot("posted_at", SECOND)
-
-
-def id_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The lowest and highest id of a batch, as constants that a scan can push down.
-
-    Ids rise with time, so for a batch of recent rows this skips most files of a table at rest.
-    """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(low), F.lit(high)

@@ -10,9 +10,10 @@ from marquee.sources.tables import FrameSource, SourceLike, open_source
 from marquee.star.dimensions import dim_date, undated_invoices
 from marquee.star.facts import fact_sales_revenue
 from marquee.star.model import DIM_DATE, FACT, UNDATED_INVOICES
+from marquee.star.sales import id_range
 from marquee.storage.table import Batch
 from marquee.storage.warehouse import TableSpec
-from marquee.streaming.job import StreamJob, id_range
+from marquee.streaming.job import StreamJob
 
 # The date dimension with the full time kept, by which later batches recognise it.
 SALE_TIMES = TableSpec(

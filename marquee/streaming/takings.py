@@ -12,10 +12,11 @@ from marquee.operators.ranking import latest_per_key
 from marquee.sources.schemas import DELETE, ID, INVOICE_VALUES, SOURCE_COLUMNS, TIME
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import invoice_totals
+from marquee.star.sales import id_range
 from marquee.storage.scratch import materialize
 from marquee.storage.table import Batch
 from marquee.storage.warehouse import TableSpec, by_id_range
-from marquee.streaming.job import StreamJob, as_posted, id_range
+from marquee.streaming.job import StreamJob, as_posted
 
 HOURLY_REVENUE = TableSpec(
     "HourlyRevenue",

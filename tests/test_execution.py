@@ -9,6 +9,7 @@ from marquee.plans.load import load_fact_sales_revenue
 from marquee.reports.takings import revenue_calendar_rollup
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
+from marquee.star.sales import sold_tickets
 from tests.comparing import assert_same_table, stated
 
 
@@ -42,6 +43,25 @@ def test_only_the_join_with_a_hot_key_is_salted(large_spark, data, plan_of):
     assert re.findall(r"hashpartitioning\((\w+)#\w+, _\w*salt", plan) == ["showtime_id"] * 2
 
 
+def test_filters_and_columns_reach_the_scan_beneath_a_salted_join(large_spark, data, plan_of):
+    tickets = sold_tickets(open_source(large_spark, data("sf0.1")), "seat")
+    plan = plan_of(tickets.where("seat IS NOT NULL").groupBy("cinema_id").count())
+    assert "_salt" in plan
+    ((filters, schema),) = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*\bseat:.*)", plan)
+    assert all(f"IsNotNull({name})" in filters for name in ("seat", "showtime_id", "invoice_id"))
+    assert re.findall(r"(\w+):", schema) == ["id", "showtime_id", "invoice_id", "seat"]
+
+
+def test_second_build_from_the_same_source_starts_no_job(large_spark, data):
+    source, context = open_source(large_spark, data("sf0.1")), large_spark.sparkContext
+    for build in ("first", "second"):
+        context.setJobGroup(build, "building the fact")
+        fact_sales_revenue(large_spark, source)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("first")
+    assert not context.statusTracker().getJobIdsForGroup("second")
+
+
 def test_filters_and_columns_reach_the_scan(spark, small, plan_of):
     plan = plan_of(revenue_calendar_rollup(spark, small))
     assert "PushedFilters: [IsNotNull(createdate)]" in plan
