@@ -19,13 +19,14 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def count(self, folder: str, pattern: str) -> int:
-        """How many entries of the folder match a glob pattern; 0 if there is no such folder."""
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The highest name in the folder that matches a glob pattern, if there is any."""
         system, location = self._locate(folder)
         if not system.exists(location):
-            return 0
+            return None
         matcher = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(system.listStatus(location, matcher))
+        entries = self._jvm.java.util.Arrays.asList(system.listStatus(location, matcher))
+        return self._jvm.java.util.Collections.max(entries).getPath().getName() if entries else None
 
     def subfolders(self, folder: str) -> list[str]:
         """The names of the folders directly inside a folder."""
@@ -43,7 +44,11 @@ class Files:
             stream.close()
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a finished file or folder its final name, but never in place of another."""
+        """Give a finished file or folder its final name, unless that is taken.
+
+        Two writers at the same instant are told apart only where a rename refuses an existing
+        target, as on HDFS. Local disks and most object stores let both succeed.
+        """
         system, location = self._locate(path)
         if not system.exists(location.getParent()):
             system.mkdirs(location.getParent())

@@ -52,8 +52,8 @@ class Commit:
 class Table:
     """A typed table as it was when this object was made, plus the object's own writes.
 
-    A write fails if another has been committed since, so no update is lost to a rival writer. To
-    read an existing table, its path is enough.
+    A write fails if another has been committed since. That is no lock (see :meth:`Files.publish`),
+    so run one writer at a time. To read an existing table, its path is enough.
 
     ``partition_by`` maps folder levels to expressions over the rows. Their values must be
     non-null numbers, dates or plain text, and few enough to list. A partition is named by its
@@ -190,10 +190,10 @@ class Table:
         return folders
 
     def _latest_commit(self) -> Commit:
-        version = self._files.count(f"{self.path}/_commits", "*.json")
-        if version == 0:
+        latest = self._files.last_name(f"{self.path}/_commits", "[0-9]*.json")
+        if latest is None:
             return Commit()
-        return Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+        return Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{latest}")))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"

@@ -95,16 +95,20 @@ class HourlyRevenueStream(StreamJob):
 
 
 class DailyCloseStream(StreamJob):
-    """Closes a sales day, for good, once an invoice posted two days later has been seen.
+    """Closes a sales day, for good, once an on-time invoice posted two days later has been seen.
 
     An invoice is on time if it was posted on its day of sale or the next. Others go to a side
-    table, as does one that comes so far out of posting order that its day is closed already.
+    table, as does one that comes so far out of posting order that its day is closed already. A
+    mistyped year closes nothing: that invoice is either not on time or dated in the future.
     """
 
     inputs = {"invoice": tuple(SET_ASIDE.columns)}
 
     def prepare(self, invoice: DataFrame) -> DataFrame:
-        return invoice.where(filled("createdate")).withColumn("sale_date", day_of("createdate"))
+        # In a stream, the current date is that of the batch, even when the batch is repeated.
+        is_past = day_of("posted_at") <= F.date_add(F.current_date(), 1)
+        dated = invoice.where(filled("createdate"))
+        return dated.withColumns({"sale_date": day_of("createdate"), "is_past": is_past})
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # The open days commit last, so a repeated batch starts from the same state as before.
@@ -114,11 +118,12 @@ class DailyCloseStream(StreamJob):
         posted_in_time = F.datediff(day_of("posted_at"), sale_date).between(0, 1)
         is_open = F.coalesce(sale_date >= was_open_from, F.lit(True))
         rows = rows.withColumn("on_time", F.coalesce(posted_in_time & is_open, F.lit(False)))
+        closes = F.col("on_time") & F.col("is_past")
         arrived = rows.select(
             F.when(F.col("on_time"), sale_date).alias("sale_date"),
             F.lit(1).alias("closed_count"),
             F.col("totalamount").alias("closed_amount"),
-            F.date_sub(day_of("posted_at"), 1).alias("open_from"),
+            F.when(closes, F.date_sub(day_of("posted_at"), 1)).alias("open_from"),
         )
         days = _add_up_days([stored, arrived], F.max("open_from").alias("open_from"))
         days = materialize(days, "open-days")
@@ -126,7 +131,8 @@ class DailyCloseStream(StreamJob):
 
         self.store.table(SET_ASIDE).append(rows.where(~F.col("on_time")), batch)
         self.store.table(CLOSED_DAYS).append(days.where(sale_date < frontier.scalar()), batch)
-        still_open = days.where(sale_date >= frontier.scalar()).drop("open_from")
+        still_open = days.where(sale_date >= F.coalesce(frontier.scalar(), sale_date))
+        still_open = still_open.drop("open_from")
         open_days.replace(union_all([still_open, frontier]), batch=batch)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Atomic tables, snapshots and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +47,13 @@ def test_failed_write_shows_nothing_and_can_be_tried_again(spark, folder):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_table_reads_whole_without_its_oldest_commit(spark, table):
+    for start in (0, 10, 20):
+        table.append(spark.range(start, start + 10))
+    min(Path(table.path, "_commits").glob("0*.json")).unlink()
+    assert ids(Table(spark, table.path).read()) == list(range(30))
+
+
 def test_a_batch_is_written_once(spark, table):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("a", 1), Batch("b", 0)):
         table.append(spark.range(1), batch)

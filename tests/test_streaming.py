@@ -105,13 +105,27 @@ def test_closed_day_is_never_revised(spark, folder):
     deliver(job, folder, invoice=[invoice(1, 1, 1), invoice(2, 2, 2)])
     assert job.store.read(takings.CLOSED_DAYS).isEmpty()
 
-    deliver(job, folder, invoice=[invoice(3, 1, 2), invoice(4, 1, 3)])
+    deliver(job, folder, invoice=[invoice(3, 1, 2), invoice(4, 1, 3), invoice(6, 2, 3)])
     deliver(job, folder, invoice=[invoice(5, 1, 2)])
     assert rows_of(job.store.read(takings.CLOSED_DAYS)) == [(date(2024, 5, 1), 2, 20)]
     assert rows_of(job.store.read(takings.SET_ASIDE), "id") == [(4,), (5,)]
     assert rows_of(job.result()) == [
         (date(2024, 5, 1), 2, 20, 2, 20),
-        (date(2024, 5, 2), 1, 10, 0, 0),
+        (date(2024, 5, 2), 2, 20, 0, 0),
+    ]
+
+
+def test_invoice_posted_in_a_mistyped_year_closes_no_day(spark, folder):
+    def invoice(number: int, sold: int, posted: int) -> tuple:
+        return number, f"{sold}-05-01 20:00:00", 0, 10, None, None, f"{posted}-05-01 21:00:00"
+
+    job = takings.DailyCloseStream(spark)
+    deliver(job, folder, invoice=[invoice(1, 2024, 2042), invoice(2, 2204, 2204)])
+    deliver(job, folder, invoice=[invoice(3, 2024, 2024)])
+    assert job.store.read(takings.CLOSED_DAYS).isEmpty()
+    assert rows_of(job.result()) == [
+        (date(2024, 5, 1), 1, 10, 1, 10),
+        (date(2204, 5, 1), 1, 10, 0, 0),
     ]
 
 
