@@ -43,7 +43,7 @@ def keep_bitmaps(
     A null or empty text is one empty line. An empty table gives no rows.
     """
     dropped = _later_copies(materialize(_occurrences(docs, min_chars), "lines"), min_documents)
-    gaps = dropped.groupBy("key", "n_lines").agg(F.sort_array(F.collect_list("line")).alias("gaps"))
+    gaps = dropped.groupBy("key", "n_lines").agg(F.sort_array(F.collect_set("line")).alias("gaps"))
     runs = F.zip_with(
         F.array_prepend("gaps", -1),
         F.array_append("gaps", F.col("n_lines")),
