@@ -21,12 +21,9 @@ class Files:
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The highest name in the folder that matches a glob pattern, if there is any."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return None
-        matcher = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self._jvm.java.util.Arrays.asList(system.listStatus(location, matcher))
-        return self._jvm.java.util.Collections.max(entries).getPath().getName() if entries else None
+        system, location = self._locate(f"{folder}/{pattern}")
+        in_order = system.globStatus(location)
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def subfolders(self, folder: str) -> list[str]:
         """The names of the folders directly inside a folder."""
