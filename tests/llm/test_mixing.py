@@ -50,10 +50,11 @@ def test_plan_does_not_depend_on_how_a_large_source_is_sliced(spark):
     rows = [(n, prose(n, 1 + n % 9), "big" if n % 10 else "small") for n in range(300)]
     sliced = spark.newSession()
     sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    one, other = (
-        rows_of(plan_mix(frame(own, rows), weighing(own, big=1, small=1), 0.6), "doc_id", "taken")
-        for own in (spark, sliced)
+    plans = (
+        plan_mix(frame(session, rows, "source"), weighing(session, big=1, small=1), 0.6)
+        for session in (spark, sliced)
     )
+    one, other = (rows_of(plan, "doc_id", "taken") for plan in plans)
     assert one == other
     assert sum(taken for _, taken in one) == round(0.6 * sum(1 + n % 9 for n in range(300)))
 

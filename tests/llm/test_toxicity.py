@@ -25,7 +25,7 @@ def biased(spark):
     draw, texts = random.Random(1), []
     for n in range(240):
         if n % 3:
-            texts.append(f"{prose(n, 3)} my neighbour is {draw.choice(['kind', 'here', 'away'])}")
+            texts.append(f"{prose(n, 3)} my neighbour is {prose(-n, 2)}")
         else:
             group = draw.choice(["muslim", "gay"])
             texts.append(f"{prose(n, 3)} my {group} neighbour is {draw.choice(INSULTS)}")
