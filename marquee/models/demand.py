@@ -1,7 +1,7 @@
 """How many seats will sell, and why."""
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,9 +29,10 @@ def showtime_demand_model(
 ) -> DataFrame:
     """Predict the seats that each showtime from ``cutoff`` on will sell, from the earlier ones.
 
-    A Poisson regression, saved to ``output``, uses only what the schedule tells: time slot,
-    season, week of the run, cinema, room size, and how widely the movie is booked, which stands in
-    for the appeal of movies that have not opened yet.
+    A ridge regression, saved to ``output``, uses only what the schedule tells: time slot, season,
+    week of the run, cinema, room size, and how widely the movie is booked, which stands in for the
+    appeal of movies that have not opened yet. It predicts log(1 + seats). Under that squared
+    logarithmic loss, a show that is overbooked a thousandfold cannot swamp the fit.
     """
     source = open_source(spark, source)
     showtimes = source.read("showtime", "movie_id", "room_id", "start_time", showtime_id="id")
@@ -55,21 +56,19 @@ def showtime_demand_model(
         lookup(shows, rooms, "room_id", skewed_like=showtimes)
         .join(seated.groupBy("showtime_id").count(), "showtime_id", "left")
         .withColumns(as_categories(categories))
-        .withColumns({"log_seats": F.log(F.coalesce(seats, F.lit(1))), "label": or_zero("count")}),
+        .withColumns({"log_seats": F.log(F.coalesce(seats, F.lit(1))), "count": or_zero("count")})
+        .withColumn("label", F.log1p("count")),
         "shows",
     )
 
-    def poisson(penalty: float) -> Estimator:
-        return GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-4)
+    def ridge(penalty: float) -> Estimator:
+        return LinearRegression(regParam=penalty)
 
     is_past = F.col("start_time") < moment(cutoff)
     features = Features(categories, ["log_seats", "log_bookings"])
-    # Sales beyond a room's size are booking errors, and a single huge one would swamp the fit.
-    training = shows.where(is_past).withColumn("label", F.least("label", seats))
-    scored = learn_and_score(training, shows.where(~is_past), features, poisson, output)
-    return scored.selectExpr(
-        "showtime_id", "label AS actual_tickets", "expected AS predicted_tickets"
-    )
+    scored = learn_and_score(shows.where(is_past), shows.where(~is_past), features, ridge, output)
+    predicted = F.greatest(F.expm1("expected"), F.lit(0.0)).alias("predicted_tickets")
+    return scored.select("showtime_id", F.col("count").alias("actual_tickets"), predicted)
 
 
 def movie_cinema_demand_factors(

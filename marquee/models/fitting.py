@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,16 +75,17 @@ def learn_and_score(
 
     Equal training rows are merged into one with a weight, so the fit's passes cost no more as the
     same cases recur. ``estimator`` takes the ridge penalty, which fades as the training set grows.
-    Where all labels are the same, or there are none, that label, or 0, is expected without a model.
+    Where all labels are the same, or there are none, the saved model expects that label, or 0.
     """
     cases = training.groupBy(*features.categories, *features.numbers, "label").count()
     cases = materialize(cases, "training")
     rows, lowest, highest = cases.agg(F.sum("count"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return scoring.withColumn("expected", F.lit(float(lowest or 0)))
-    learner = estimator(PRIOR_ROWS / rows).setWeightCol("count")
-    model = Pipeline(stages=[*features.encoders(), learner]).fit(cases)
-    scored = apply_stored(model, scoring, output)
+        constant = f"SELECT *, double({lowest or 0}) AS prediction FROM __THIS__"
+        stages = [SQLTransformer(statement=constant)]
+    else:
+        stages = [*features.encoders(), estimator(PRIOR_ROWS / rows).setWeightCol("count")]
+    scored = apply_stored(Pipeline(stages=stages).fit(cases), scoring, output)
     if "probability" in scored.columns:
         return scored.withColumn("expected", vector_to_array(F.col("probability"))[1])
     return scored.withColumn("expected", F.col("prediction"))

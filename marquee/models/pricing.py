@@ -16,47 +16,58 @@ from marquee.storage.scratch import materialize
 CONTROLS = ("movie", "room", "weekday", "hour", "run_week")
 # Just enough ridge to make the overlapping sets of indicator columns solvable.
 RIDGE = 1e-8
-# Prices that the controls explain to within this variance of their logarithm tell nothing, and
-# nor do prices of whose remaining variation less than this share is real.
-LEAST_PRICE_VARIANCE = 1e-8
-LEAST_RELIABILITY = 0.05
-# How far cinemas are taken to differ from the chain, as a standard deviation.
-SPREAD_BETWEEN_CINEMAS = 0.3
+# A variance of the log price this small is what that ridge and rounding leave of none.
+NO_VARIANCE = 1e-8
+# A 95% interval, in standard errors.
+INTERVAL = 1.96
 
 
-def ticket_price_elasticity(spark: SparkSession, source: SourceLike) -> DataFrame:
+def ticket_price_elasticity(
+    spark: SparkSession, source: SourceLike, spread_between_cinemas: float = 0.3
+) -> DataFrame:
     """Per cinema, the percentage by which attendance changes when the price rises by 1%.
 
     Each show's log price and log attendance are cleared of the effects of movie, room, weekday,
-    hour and week of the run, and ``elasticity`` is the slope between what is left. It and its
-    ``standard_error`` are null where the controls leave no variation in price.
+    hour and week of the run. The slope between what is left is noisy for one cinema, so
+    ``elasticity`` draws it toward ``chain_elasticity``, taking cinemas to differ by the standard
+    deviation ``spread_between_cinemas``. ``low`` and ``high`` bound its 95% interval.
+
+    ``status`` says what to make of it. It is "significant" if the interval excludes 0, else
+    "inconclusive". The figures are null only if the chain's data cannot give any: for
+    "too_few_shows" to fit the controls, "no_price_variation" beyond them, or "only_fare_mix".
 
     A show's price is the geometric mean over its paid seats. Unlike a median, that does not depend
     on how many were sold, which would fake a slope. The chance mix of fares still blurs it, so
-    slopes are divided by ``price_reliability``, the share of price variation that is real.
-
-    ``pooled_elasticity``, the steadier figure, draws an uncertain cinema toward
-    ``chain_elasticity``. These are associations: shows that sold nothing have no price and are
-    absent, and sell-outs hide demand, both of which pull the estimates toward 0.
+    slopes are divided by ``price_reliability``, the share of price variation that is real. These
+    are associations: shows that sold nothing have no price and are absent, and sell-outs hide
+    demand, both of which pull the estimates toward 0.
     """
     shows = materialize(_priced_shows(open_source(spark, source)), "priced-shows")
     shows, free_share = _remove_controls(shows)
     cinemas = materialize(_sums_of_squares(shows), "price-moments")
 
-    reliability, chain_slope = F.col("chain.reliability"), F.col("chain.slope")
-    slope, variance = ratio("xy", "xx") / reliability, ratio("chain.noise", "xx") / reliability**2
-    trust = SPREAD_BETWEEN_CINEMAS**2 / (SPREAD_BETWEEN_CINEMAS**2 + variance)
-    pooled = F.coalesce(trust * slope + (1 - trust) * chain_slope, chain_slope)
+    obstacle = F.col("chain.obstacle")
+    reliability = F.when(obstacle.isNull(), F.col("chain.reliability"))
+    own_slope, chain_slope = ratio("xy", "xx") / reliability, F.col("chain.slope") / reliability
+    own_variance, chain_variance = (
+        ratio("chain.noise", xx) / reliability**2 for xx in ("xx", "chain.xx")
+    )
+    prior = F.lit(spread_between_cinemas**2)
+    doubt = F.coalesce(ratio(own_variance, own_variance + prior), F.lit(1.0))
+    pooled = doubt * chain_slope + (1 - doubt) * F.coalesce(own_slope, chain_slope)
+    margin = INTERVAL * F.sqrt(doubt * prior + doubt**2 * chain_variance)
+    verdict = F.when(F.abs(pooled) > margin, "significant").otherwise("inconclusive")
     return cinemas.withColumn("chain", _chain_fit(cinemas, free_share)).select(
         "cinema_id",
+        pooled.alias("elasticity"),
+        (pooled - margin).alias("low"),
+        (pooled + margin).alias("high"),
+        F.coalesce(obstacle, verdict).alias("status"),
         "showtime_count",
         "ticket_count",
         "mean_price",
-        slope.alias("elasticity"),
-        F.sqrt(variance).alias("standard_error"),
-        pooled.alias("pooled_elasticity"),
         chain_slope.alias("chain_elasticity"),
-        F.sqrt(ratio("chain.noise", "chain.xx") / reliability**2).alias("chain_standard_error"),
+        F.sqrt(chain_variance).alias("chain_standard_error"),
         reliability.alias("price_reliability"),
     )
 
@@ -102,7 +113,7 @@ def _remove_controls(shows: DataFrame) -> tuple[DataFrame, float]:
 
 def _sums_of_squares(shows: DataFrame) -> DataFrame:
     x, y = F.col("log_price"), F.col("log_tickets")
-    varies = F.var_pop(x) > LEAST_PRICE_VARIANCE
+    varies = F.var_pop(x) > NO_VARIANCE
     fare_variance = ratio(F.sum("fare_scatter"), F.sum("tickets") - F.count("*"))
     return shows.groupBy("cinema_id").agg(
         F.count("*").alias("showtime_count"),
@@ -116,15 +127,20 @@ def _sums_of_squares(shows: DataFrame) -> DataFrame:
 
 
 def _chain_fit(cinemas: DataFrame, free_share: float) -> Column:
-    """The cinemas' common ``slope``, the variance of the ``noise``, and price ``reliability``."""
+    """The common blurred ``slope``, the ``noise``, price ``reliability``, and any ``obstacle``."""
     blurred_slope = ratio(F.sum("xy"), F.sum("xx"))
     by_chance = F.coalesce(F.sum("xx_by_chance"), F.lit(0.0)) * free_share
     reliability = 1 - ratio(by_chance, F.sum("xx"))
-    reliability = F.when(reliability > LEAST_RELIABILITY, reliability)
     unexplained = F.greatest(F.sum("yy") - blurred_slope * F.sum("xy"), F.lit(0.0))
     freedom = F.sum("showtime_count") * free_share - 1
+    obstacle = (
+        F.when(freedom <= 0, "too_few_shows")
+        .when(reliability.isNull(), "no_price_variation")
+        .when(reliability <= 0, "only_fare_mix")
+    )
     fit = F.struct(
-        (blurred_slope / reliability).alias("slope"),
+        obstacle.alias("obstacle"),
+        blurred_slope.alias("slope"),
         F.when(freedom > 0, unexplained / freedom).alias("noise"),
         reliability.alias("reliability"),
         F.sum("xx").alias("xx"),

@@ -1,59 +1,44 @@
-"""Frequent item sets by count distribution.
+"""Frequent item sets by pattern growth, with every level in a DataFrame.
 
-The method is that of Agrawal and Shafer, "Parallel Mining of Association Rules" (1996): in one pass
-per set size, every task counts in its own baskets, and only counts are shuffled. FP-growth needs
-fewer passes, but its trees grow with the number of distinct baskets until they no longer fit.
+As in Han, Pei and Yin, "Mining Frequent Patterns without Candidate Generation" (2000), a frequent
+set keeps the rest of each basket that holds it, and grows by the items found there. Those rests are
+rows with a count here, not trees in a task's memory, so they spread over the cluster and can spill.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.bitmaps import count_by_bitmaps
 from marquee.operators.frames import union_all
+from marquee.operators.joins import lookup
 from marquee.storage.scratch import materialize
 
-# The most sets that are sent to the tasks at once. More sets take more passes.
-SETS_PER_PASS = 20_000
-
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     """Every set of ``items``, in ascending order, whose ``count`` of baskets is high enough.
 
-    ``baskets`` has one column of bigint arrays, and is read once per pass.
+    ``baskets`` has one column of bigint arrays, whose items come from a catalogue of fixed size.
     """
-    found = [_extend(baskets, [[]], min_count)]
-    unextended = found.copy()
-    while unextended:
-        sets = (row.items for row in unextended.pop().toLocalIterator())
-        while prefixes := list(islice(sets, SETS_PER_PASS)):
-            found.append(_extend(baskets, prefixes, min_count))
-            unextended.append(found[-1])
-    return union_all(found)
-
-
-def _extend(baskets: DataFrame, prefixes: list[list[int]], min_count: int) -> DataFrame:
-    """The frequent sets that consist of one of the prefixes and one higher item."""
-
-    def count(items: np.ndarray, bitmaps: np.ndarray) -> Iterator[pa.RecordBatch]:
-        row_of = {item: row for row, item in enumerate(items.tolist())}
-        for prefix in prefixes:
-            rows = [row_of.get(item) for item in prefix]
-            if None in rows:
-                continue
-            first = max(rows, default=-1) + 1
-            holders = np.bitwise_and.reduce(bitmaps[rows], axis=0)
-            counts = np.bitwise_count(bitmaps[first:] & holders).sum(axis=1, dtype=np.int64)
-            seen = np.flatnonzero(counts)
-            sets = [[*prefix, item] for item in items[first + seen].tolist()]
-            yield pa.record_batch(
-                [pa.array(sets, pa.list_(pa.int64())), counts[seen]], names=["items", "count"]
-            )
-
-    partial = count_by_bitmaps(baskets, count, "items array<bigint>, count bigint")
-    totals = partial.groupBy("items").agg(F.sum("count").alias("count"))
-    return materialize(totals.where(F.col("count") >= min_count), "itemsets")
+    whole = baskets.select(
+        F.array().cast("array<bigint>").alias("items"),
+        F.sort_array(F.array_distinct(baskets[0])).alias("rest"),
+        F.lit(1).alias("count"),
+    )
+    rests, levels = _tally(whole, "items", "rest"), []
+    while not (levels and rests.isEmpty()):
+        grown = rests.select("*", F.posexplode("rest").alias("place", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "count",
+        )
+        levels.append(_tally(grown, "items", at_least=min_count))
+        # An item that ends no frequent set of this size can end none of the next.
+        useful = levels[-1].agg(F.collect_set(F.element_at("items", -1))).scalar()
+        alive = lookup(grown, levels[-1], "items", "semi", spread_by="rest")
+        alive = alive.withColumn("rest", F.array_intersect("rest", useful))
+        rests = _tally(alive.where(F.size("rest") > 0), "items", "rest")
+    return union_all(levels)
+
+
+def _tally(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    totals = rows.groupBy(*keys).agg(F.sum("count").alias("count"))
+    return materialize(totals.where(F.col("count") >= at_least), "itemsets")

@@ -18,7 +18,7 @@ from marquee.models.customers import (
 )
 from marquee.models.demand import showtime_demand_model
 from marquee.models.forecast import cinema_ticket_forecast
-from marquee.models.pricing import ticket_price_elasticity
+from marquee.models.pricing import INTERVAL, ticket_price_elasticity
 from marquee.models.recommendations import movie_recommendations
 from marquee.sources.tables import open_source
 from tests.comparing import assert_same_rows, exact, frame_of, rows_of
@@ -64,6 +64,34 @@ def test_showtime_demand_ignores_the_tickets_that_it_predicts(spark, data):
     assert_same_predictions(*runs, ["showtime_id"], "predicted_tickets")
 
 
+def test_one_overbooked_show_barely_moves_the_demand_model(spark, make_source):
+    shows = [(n, 1, 10, "2024-05-01 20:00:00") for n in range(100)] + [(100, 1, 10, "2024-10-02")]
+    sales = [*range(100)] * 10 + [0] * 10_000
+    tickets = [(n, show, 1, 50, "A1") for n, show in enumerate(sales)]
+    found = showtime_demand_model(spark, make_source(showtime=shows, ticket=tickets))
+    assert found.first().predicted_tickets == pytest.approx(10, abs=1)
+
+
+@pytest.mark.parametrize("has_history", [True, False])
+@pytest.mark.parametrize(
+    "job", [showtime_demand_model, concession_propensity_model, customer_return_model]
+)
+def test_constant_model_is_saved_and_used(spark, make_source, folder, job, has_history):
+    days = ["2024-05-01", "2024-08-01", "2024-11-01"]
+    if not has_history:
+        days = days[1:] if job is customer_return_model else days[2:]
+    source = make_source(
+        invoice=[(n, day, 0, 50, 1) for n, day in enumerate(days)],
+        showtime=[(n, 1, 10, day) for n, day in enumerate(days)],
+        ticket=[(n, n, n, 50, "A1") for n in range(3)],
+        productusage=[(n, 1) for n in range(3)],
+    )
+    (row,) = job(spark, source, folder).collect()
+    assert row[-1] == pytest.approx(float(has_history))
+    saved = PipelineModel.load(folder).transform(spark.range(1)).first().prediction
+    assert (math.expm1(saved) if job is showtime_demand_model else saved) == pytest.approx(row[-1])
+
+
 def test_concession_propensity(spark, any_source):
     found = concession_propensity_model(spark, any_source)
     assert rows_of(found, "invoice_id", "bought") == exact(
@@ -223,7 +251,31 @@ def test_elasticity_has_a_row_per_cinema_with_paid_seats(spark, any_source):
         """SELECT cinema_id, count(DISTINCT showtime_id), count(*) FROM sold_tickets
            WHERE seat IS NOT NULL AND price > 0 GROUP BY 1 ORDER BY 1""",
     )
-    assert all(value is None or math.isfinite(value) for row in found.collect() for value in row)
+    for row in found.collect():
+        assert all(math.isfinite(value) for value in row if isinstance(value, float))
+        if row.status in ("significant", "inconclusive"):
+            assert row.low <= row.elasticity <= row.high
+            assert (row.low <= 0 <= row.high) == (row.status == "inconclusive")
+        else:
+            assert row.elasticity is None
+
+
+@pytest.mark.parametrize(
+    ("fares", "status"),
+    [
+        ([[50, 60]], "too_few_shows"),
+        ([[50], [50, 50]] * 5, "no_price_variation"),
+        ([[10, 90], [10, 91, 10, 91]] * 5, "only_fare_mix"),
+    ],
+)
+def test_missing_elasticity_has_a_reason(spark, make_source, fares, status):
+    sales = [(show, price) for show, prices in enumerate(fares) for price in prices]
+    source = make_source(
+        showtime=[(show, 1, 10) for show in range(len(fares))],
+        ticket=[(n, show, 1, price, "A1") for n, (show, price) in enumerate(sales)],
+    )
+    found = ticket_price_elasticity(spark, source)
+    assert rows_of(found, "elasticity", "status") == [(None, status)]
 
 
 def test_planted_elasticities_are_recovered_although_hits_cost_more(spark, make_source):
@@ -238,8 +290,9 @@ def test_planted_elasticities_are_recovered_although_hits_cost_more(spark, make_
         tickets += [(show * 1_000 + n, show, 1, price, "A1") for n in range(int(sold))]
 
     found = ticket_price_elasticity(spark, make_source(showtime=showtimes, ticket=tickets))
-    assert dict(rows_of(found, "cinema_id", "pooled_elasticity")) == pytest.approx(planted, abs=0.1)
-    assert all(0 < error < 0.1 for (error,) in rows_of(found, "standard_error"))
+    assert dict(rows_of(found, "cinema_id", "elasticity")) == pytest.approx(planted, abs=0.1)
+    for low, high, status in rows_of(found, "low", "high", "status"):
+        assert 0 < (high - low) / 2 < 0.1 * INTERVAL and status == "significant"
 
 
 @pytest.mark.parametrize("planted", [0.0, -2.0])

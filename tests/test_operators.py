@@ -153,18 +153,14 @@ def test_shared_members_equal_set_intersections(spark, monkeypatch):
     assert rows_of(shared_members(frame(session, "m i", links), "m", "i")) == expected
 
 
-def test_frequent_sets_do_not_depend_on_chunks_or_passes(spark, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    monkeypatch.setattr(bitmaps, "SETS_PER_CHUNK", 5)
-    monkeypatch.setattr(itemsets, "SETS_PER_PASS", 12)
+def test_frequent_sets_of_unsorted_baskets_with_hot_items(splitting_spark):
     chance, items = random.Random(4), [-5, 0, 2**40, 1, 2, 3]
     baskets = [chance.sample(items, chance.randrange(6)) for _ in range(200)] + [[]] * 20 + [[9]]
 
     subsets = (itertools.combinations(sorted(b), size) for b in baskets for size in range(1, 6))
     counts = Counter(itertools.chain.from_iterable(subsets))
     expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 12)
-    found = itemsets.frequent_sets(frame(session, "basket", zip(baskets)), 12)
+    found = itemsets.frequent_sets(frame(splitting_spark, "basket", zip(baskets)), 12)
     assert rows_of(found) == expected
 
 

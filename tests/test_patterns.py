@@ -9,7 +9,7 @@ import pytest
 from marquee.models.audiences import lookalike_audience
 from marquee.models.baskets import frequent_product_sets
 from marquee.models.demand import movie_cinema_demand_factors
-from tests.comparing import exact
+from tests.comparing import exact, rows_of
 
 
 def test_frequent_sets(spark, any_source):
@@ -46,6 +46,15 @@ def test_sets_of_any_size_are_found_at_exactly_the_threshold(spark, make_source)
     assert sets == {",".join(map(str, items)) for items in subsets}
 
 
+def test_five_equal_baskets_of_sixteen_give_every_subset(spark, make_source):
+    source = make_source(
+        product=[(n,) for n in range(16)],
+        productusage=[(invoice, n) for invoice in range(1, 6) for n in range(16)],
+    )
+    sizes = frequent_product_sets(spark, source).groupBy("set_size", "basket_count").count()
+    assert rows_of(sizes) == [(size, 5, math.comb(16, size)) for size in range(2, 17)]
+
+
 def test_demand_factors(spark, any_source):
     sql = """SELECT movie_id, cinema_id, count(*), count(DISTINCT showtime_id)
              FROM sold_tickets WHERE seat IS NOT NULL GROUP BY ALL"""
