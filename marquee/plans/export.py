@@ -1,5 +1,6 @@
 """The star as one flat table for reporting tools."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,8 +12,9 @@ from marquee.sources.schemas import TIME
 from marquee.sources.tables import Source, SourceLike, open_source
 from marquee.star.facts import at_fact_grain
 from marquee.star.sales import dated_invoices, placed_tickets, product_lines
+from marquee.storage.files import Files
 from marquee.storage.scratch import scratch_folder
-from marquee.storage.table import Table
+from marquee.storage.table import no_rows
 
 FOLDER_LEVELS = ("CalendarYear", "MonthNumberOfYear")
 
@@ -22,8 +24,9 @@ def wide_sales_export(
 ) -> DataFrame:
     """Publish each fact row with its date, movie, cinema and product, and return the export.
 
-    Folders are split by year and month. With ``months``, given as yyyy-MM, only those are built
-    and replaced, even by nothing; without, the whole export is.
+    ``output`` is plain Parquet in folders by year and month, which any tool can read. With
+    ``months``, given as yyyy-MM, only those are built and replaced, even by nothing; without, the
+    whole export is. Replaced months are kept under ``_superseded``, which readers skip.
     """
     source = open_source(spark, source)
     invoices, folders = dated_invoices(source), None
@@ -36,11 +39,31 @@ def wide_sales_export(
             F.col("createdate").between(first, last)
             & period_start("createdate", "month").isin(starts)
         )
-    rows = _wide_sales(source, invoices)
-    levels = {name: F.col(name) for name in FOLDER_LEVELS}
-    table = Table(spark, output or scratch_folder(spark, "wide-sales"), rows.schema, levels)
-    table.replace(rows, folders)
-    return table.read()
+    rows, output = _wide_sales(source, invoices), output or scratch_folder(spark, "wide-sales")
+    _replace_months(rows, output.rstrip("/"), folders)
+    return spark.read.schema(rows.schema).parquet(output).select(rows.columns)
+
+
+def _replace_months(rows: DataFrame, output: str, months: set[str] | None) -> None:
+    """Write the months out of sight, then swap each into place, so a failed job changes none.
+
+    Spark's dynamic overwrite would destroy the old files, and skip a month that has become empty.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    files, draft = Files(spark), f"{output}/_drafts/{run}"
+
+    def months_in(folder: str) -> set[str]:
+        years = [name for name in files.subfolders(folder) if name.startswith(FOLDER_LEVELS[0])]
+        return {f"{year}/{name}" for year in years for name in files.subfolders(f"{folder}/{year}")}
+
+    rows.hint("rebalance", *FOLDER_LEVELS).write.partitionBy(*FOLDER_LEVELS).parquet(draft)
+    old, new = months_in(output), months_in(draft)
+    for month in sorted(new | (old if months is None else old & months)):
+        if month not in new:
+            no_rows(spark, rows.schema).drop(*FOLDER_LEVELS).write.parquet(f"{draft}/{month}")
+        if month in old:
+            files.publish(f"{output}/{month}", f"{output}/_superseded/{run}/{month}")
+        files.publish(f"{draft}/{month}", f"{output}/{month}")
 
 
 def _wide_sales(source: Source, invoices: DataFrame) -> DataFrame:
