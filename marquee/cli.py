@@ -89,6 +89,6 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
         return DatabaseSource(database)
     if parameter.annotation == WarehouseLike:
         return DatabaseWarehouse(database)
-    if parameter.annotation == Database | None:
+    if parameter.annotation in (Database, Database | None):
         return database
     raise SystemExit(f"{parameter.name} of {options.job} must be a folder, not a database")

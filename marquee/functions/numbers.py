@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(38,2)"
+WHOLE_TOTAL = "decimal(38,0)"
 
 
 def as_column(value: Column | str) -> Column:
@@ -22,6 +23,11 @@ def money_sum(amount: Column | str) -> Column:
     return money(F.sum(as_column(amount).cast(MONEY_TOTAL)))
 
 
+def whole_sum(number: Column | str) -> Column:
+    """The exact sum of ids or keys, which would overflow a bigint; 0 if there are none."""
+    return F.coalesce(F.sum(as_column(number).cast(WHOLE_TOTAL)), F.lit(0)).cast(WHOLE_TOTAL)
+
+
 def or_zero(count: Column | str) -> Column:
     """A count with null read as 0."""
     return F.coalesce(count, F.lit(0)).cast("bigint")

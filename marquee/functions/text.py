@@ -22,6 +22,11 @@ def fold_text(text: Column | str) -> Column:
     return fold(text)
 
 
+def match_text(text: Column | str) -> Column:
+    """Folded text with each run of spaces, tabs and line breaks as one space, none at its ends."""
+    return F.trim(F.regexp_replace(fold_text(text), r"[ \t\r\n]+", " "))
+
+
 def genre_list(genre: Column | str) -> Column:
     """The distinct, folded genres in comma-separated free text; ``['unknown']`` if it has none."""
     pieces = F.transform(F.split(fold_text(genre), ","), lambda piece: F.trim(piece))

@@ -19,12 +19,11 @@ from marquee.functions.nulls import filled
 from marquee.operators.frames import labels, union_all
 from marquee.operators.joins import lookup
 from marquee.session import side_by_side
-from marquee.sources.schemas import LINE_TABLES, STAR_INPUTS
+from marquee.sources.schemas import LINE_TABLES, READ_WAVES, STAR_INPUTS
 from marquee.sources.tables import SourceLike, open_source
 from marquee.storage.scratch import materialize, scratch_folder
 from marquee.storage.snapshot import Snapshot
 
-PARENT_WAVES = (("showtime", "product"), ("movie", "room"), ("cinema",))
 KEPT, DEFERRED, ORPHANED = "kept", "deferred", "orphaned"
 
 
@@ -53,8 +52,8 @@ def consistent_snapshot(
         parts[table] = lookup(rows, strays, "invoice_id", "anti").select(rows.columns)
         parts[f"held_{table}"] = lookup(rows, strays, "invoice_id").select(*rows.columns, "fate")
     landed |= snapshot.land(parts)
-    for wave in PARENT_WAVES:
-        landed |= snapshot.land({table: current(table) for table in wave})
+    for wave in READ_WAVES:
+        landed |= snapshot.land({table: current(table) for table in wave if table not in landed})
     snapshot.complete()
     return _count_fates(spark, landed)
 

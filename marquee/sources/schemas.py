@@ -61,6 +61,9 @@ STAR_INPUTS = {
 LINE_TABLES = ("ticket", "productusage")
 PURCHASE_TABLES = ("invoice", *LINE_TABLES)
 
+# An order of reading a live source in which each table comes after all that need its rows.
+READ_WAVES = (("invoice",), LINE_TABLES, ("showtime", "product"), ("movie", "room"), ("cinema",))
+
 # In a change log: the op of a delete, and the invoice columns that any other op sets.
 DELETE = "D"
 INVOICE_VALUES = ("createdate", "totaldiscount", "totalamount")

@@ -17,6 +17,7 @@ from marquee.star.sales import (
     with_invoice,
 )
 from marquee.storage.table import publish
+from marquee.storage.warehouse import Warehouse
 
 PRICE_TABLES = ("ticket", "product")
 UNKNOWN_MEMBER = -1
@@ -33,8 +34,7 @@ def fact_sales_revenue(
 
     ``price_from`` is the table that supplies the price: ``"ticket"`` or ``"product"``.
     """
-    if price_from not in PRICE_TABLES:
-        raise ValueError(f"price_from must be one of {PRICE_TABLES}, not {price_from!r}")
+    check_price_table(price_from)
     source = open_source(spark, source)
     invoices = dated_invoices(source, "totaldiscount", "totalamount")
     invoices = invoices.withColumn("InvoiceDateSK", date_key("createdate")).drop("createdate")
@@ -57,6 +57,14 @@ def fact_sales_revenue(
     )
 
 
+def check_price_table(price_from: str, warehouse: Warehouse | None = None) -> None:
+    """Refuse an unknown table, and one other than that of the warehouse's earlier facts."""
+    if price_from not in PRICE_TABLES:
+        raise ValueError(f"price_from must be one of {PRICE_TABLES}, not {price_from!r}")
+    if warehouse is not None:
+        warehouse.require("price_from", price_from)
+
+
 def at_fact_grain(
     source: Source, tickets: DataFrame, invoices: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -3,17 +3,19 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.functions.numbers import floor_div
+from marquee.storage.files import Files
 from marquee.storage.scratch import scratch_folder
 from marquee.storage.table import Batch, Table
 
-ID_RANGE_BITS = 24
-ID_RANGE_FOLDERS = 1024
+IDS_PER_RANGE = 65_536
+ID_RANGE_FOLDERS = 4_096
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,13 +40,14 @@ class TableSpec:
         """The table's schema as a DataFrame."""
         return StructType.fromDDL(", ".join(map(" ".join, self.spark_types().items())))
 
+    def in_id_ranges(self, width: int) -> "TableSpec":
+        """This table split by ranges of its key, so that a batch of recent ids rewrites little.
 
-def by_id_range(column: str) -> Callable[[], dict[str, Column]]:
-    """Split a table by ranges of a rising id, so that a batch of recent rows rewrites little.
-
-    The ranges take turns in a fixed number of folders, which bounds these however ids spread.
-    """
-    return lambda: {"id_range": F.pmod(F.shiftright(column, ID_RANGE_BITS), ID_RANGE_FOLDERS)}
+        Choose a width near the ids of one batch; it cannot change once the table exists. The ranges
+        take turns in a fixed number of folders, which bounds these however ids spread.
+        """
+        folder = F.pmod(floor_div(self.key, width), ID_RANGE_FOLDERS)
+        return replace(self, partitioning=lambda: {f"ids_by_{width}": folder})
 
 
 class Warehouse(ABC):
@@ -66,6 +69,15 @@ class Warehouse(ABC):
     def extract_folder(self, run_id: str) -> str:
         """Where the run keeps its extract, for a restart to find it again."""
 
+    def require(self, setting: str, value: str) -> None:
+        """Fix a setting for good on its first use, and refuse any other value after that."""
+        if (fixed := self._first_value(setting, value)) != value:
+            raise ValueError(f"this warehouse was loaded with {setting}={fixed}, not {value}")
+
+    @abstractmethod
+    def _first_value(self, setting: str, value: str) -> str:
+        """The stored value of a setting, which is ``value`` from now on if there is none."""
+
 
 class FileWarehouse(Warehouse):
     """A warehouse with one folder per table, on any file system that Spark can write."""
@@ -90,6 +102,12 @@ class FileWarehouse(Warehouse):
     def extract_folder(self, run_id: str) -> str:
         return f"{self.path}/extracts/{run_id}"
 
+    def _first_value(self, setting: str, value: str) -> str:
+        files, path = Files(self.spark), f"{self.path}/_settings/{setting}"
+        if not files.exists(path):
+            files.publish_text(path, value)
+        return files.read_text(path)
+
 
 WarehouseLike = Warehouse | str | None
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY_TOTAL, money
 from marquee.functions.wallclock import period_start
+from marquee.operators.compare import unequal_groups
 from marquee.operators.frames import union_all
-from marquee.operators.joins import lookup
+from marquee.operators.joins import lookup, only_for_changed
 from marquee.operators.periods import merge_spans
 from marquee.operators.ranking import latest_per_key
 from marquee.sources.schemas import ID, TIME
@@ -17,10 +18,11 @@ from marquee.sources.tables import SourceLike, open_source
 from marquee.star.purchases import add_up_parts, line_parts
 from marquee.storage.scratch import materialize
 from marquee.storage.table import Batch
-from marquee.storage.warehouse import TableSpec, by_id_range
+from marquee.storage.warehouse import IDS_PER_RANGE, TableSpec
 from marquee.streaming.job import StreamJob
 
 NEARLY_FULL_PERCENT = 80
+SHOWTIMES_PER_RANGE = 4_096
 VISIT_GAP = timedelta(hours=3)
 
 PURCHASES = TableSpec(
@@ -34,13 +36,11 @@ PURCHASES = TableSpec(
         "has_header": "boolean",
     },
     key="invoice_id",
-    partitioning=by_id_range("invoice_id"),
 )
 SEATS = TableSpec(
     "SeatsTaken",
     {"showtime_id": ID, "seat": "string", "tickets": "bigint"},
     key="showtime_id",
-    partitioning=by_id_range("showtime_id"),
 )
 SEAT_FLAGS = TableSpec(
     "ShowtimeFlags",
@@ -52,7 +52,6 @@ SEAT_FLAGS = TableSpec(
         "status": "string",
     },
     key="showtime_id",
-    partitioning=by_id_range("showtime_id"),
 )
 VISIT_COLUMNS = {
     "customer_id": ID,
@@ -75,6 +74,12 @@ class PurchaseStream(StreamJob):
         "productusage": ("invoice_id",),
     }
 
+    def __init__(
+        self, spark: SparkSession, output: str | None = None, ids_per_range: int = IDS_PER_RANGE
+    ):
+        super().__init__(spark, output)
+        self.purchases = PURCHASES.in_id_ranges(ids_per_range)
+
     def prepare(self, invoice: DataFrame, ticket: DataFrame, productusage: DataFrame) -> DataFrame:
         headers = invoice.selectExpr("id AS invoice_id", "createdate", "true AS has_header")
         return union_all([headers, line_parts(ticket, productusage)]).where(filled("invoice_id"))
@@ -83,7 +88,7 @@ class PurchaseStream(StreamJob):
         def combine(stored: DataFrame, parts: DataFrame) -> DataFrame:
             return add_up_parts(stored.unionByName(parts), ["createdate", "has_header"])
 
-        self.store.table(PURCHASES).merge(rows, combine, batch)
+        self.store.table(self.purchases).merge(rows, only_for_changed("invoice_id", combine), batch)
 
     def result(self) -> DataFrame:
         has_tickets, has_products = F.col("ticket_count") > 0, F.col("usage_count") > 0
@@ -94,7 +99,7 @@ class PurchaseStream(StreamJob):
             .when(has_products, "products_only")
             .otherwise("no_lines")
         )
-        return self.store.read(PURCHASES).withColumn("status", status).drop("has_header")
+        return self.store.read(self.purchases).withColumn("status", status).drop("has_header")
 
 
 class SeatStream(StreamJob):
@@ -105,8 +110,16 @@ class SeatStream(StreamJob):
 
     inputs = {"ticket": ("id", "showtime_id", "invoice_id", "seat")}
 
-    def __init__(self, spark: SparkSession, source: SourceLike, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        output: str | None = None,
+        ids_per_range: int = SHOWTIMES_PER_RANGE,
+    ):
         super().__init__(spark, output)
+        self.seats = SEATS.in_id_ranges(ids_per_range)
+        self.flags = SEAT_FLAGS.in_id_ranges(ids_per_range)
         self.source = open_source(spark, source)
 
     def prepare(self, ticket: DataFrame) -> DataFrame:
@@ -121,19 +134,19 @@ class SeatStream(StreamJob):
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             return latest_per_key(stored.unionByName(new), ["showtime_id"], "ticket_count")
 
-        seats = self.store.table(SEATS)
-        seats.merge(rows, add_up, batch)
+        seats = self.store.table(self.seats)
+        seats.merge(rows, only_for_changed("showtime_id", add_up), batch)
+        shows = materialize(rows.select("showtime_id").distinct(), "shows")
         changed = (
-            seats.read(seats.partitions_of(rows))
+            lookup(seats.read(seats.partitions_of(shows)), shows, "showtime_id", "semi")
             .groupBy("showtime_id")
             .agg(F.sum("tickets").alias("ticket_count"), F.count("seat").alias("seats_taken"))
-            .join(rows.select("showtime_id").distinct(), "showtime_id")
         )
         flags = materialize(self._flags(changed), "flags")
-        self.store.table(SEAT_FLAGS).merge(flags, newest, batch)
+        self.store.table(self.flags).merge(flags, only_for_changed("showtime_id", newest), batch)
 
     def result(self) -> DataFrame:
-        return self.store.read(SEAT_FLAGS)
+        return self.store.read(self.flags)
 
     def _flags(self, shows: DataFrame) -> DataFrame:
         self.source.refresh("showtime", "room")
@@ -154,7 +167,7 @@ class VisitStream(StreamJob):
     """Groups each customer's invoices into visits with at most three hours between purchases.
 
     A late invoice can join two stored visits into one. Visits are filed by the ``period`` (day,
-    week or month) in which they end; a batch rewrites only the periods that it can reach.
+    week or month) in which they end; a batch rewrites only those in which a visit changes.
     """
 
     inputs = {"invoice": ("id", "customer_id", "createdate", "totalamount")}
@@ -178,33 +191,52 @@ class VisitStream(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        reach = rows.agg((F.min("visit_start") - F.lit(VISIT_GAP)).alias("visit_end"))
         visits = self.store.table(self.visits)
-        earliest = visits.partitions_of(reach.where(filled("visit_end")))
-        periods = {name for name in visits.partitions() if earliest and name >= min(earliest)}
-        spans = visits.read(periods).unionByName(rows)
-        merged = merge_spans(
-            spans, "customer_id", "visit_start", "visit_end", VISIT_GAP, ["invoice_count", "spend"]
+        reach = rows.groupBy("customer_id").agg(
+            (F.min("visit_start") - F.lit(VISIT_GAP)).alias("since"),
+            (F.max("visit_end") + F.lit(VISIT_GAP)).alias("until"),
         )
-        visits.replace(merged, periods, batch)
+        reach = materialize(reach, "visit-reach")
+        in_reach = (F.col("visit_end") >= F.col("since")) & (F.col("visit_start") <= F.col("until"))
+
+        def stored(periods: set[str], near: bool) -> DataFrame:
+            filed = visits.read(periods)
+            joined = lookup(filed, reach, "customer_id", "left", spread_by="visit_end")
+            return joined.where(in_reach.eqNullSafe(True) == near).select(*VISIT_COLUMNS)
+
+        earliest = visits.partitions_of(reach.withColumnRenamed("since", "visit_end"))
+        later = {name for name in visits.partitions() if earliest and name >= min(earliest)}
+        nearby = materialize(stored(later, near=True), "nearby-visits")
+        spans, sums = nearby.unionByName(rows), ["invoice_count", "spend"]
+        merged = merge_spans(spans, "customer_id", "visit_start", "visit_end", VISIT_GAP, sums)
+        merged, period = materialize(merged, "visits"), visits.partition_name()
+        changed = unequal_groups(merged, nearby, period)
+        rewritten = stored(changed, near=False).unionByName(merged.where(period.isin(changed)))
+        visits.replace(rewritten, changed, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(self.visits)
 
 
 def stream_invoice_assembly(
-    spark: SparkSession, source: SourceLike, output: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    output: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Stream invoices, tickets and product lines, and return how complete each purchase is."""
     arrival = {"invoice": F.col("id"), "ticket": F.col("id"), "productusage": F.col("invoice_id")}
-    return PurchaseStream(spark, output).replay(open_source(spark, source), arrival)
+    return PurchaseStream(spark, output, ids_per_range).replay(open_source(spark, source), arrival)
 
 
 def stream_showtime_seats(
-    spark: SparkSession, source: SourceLike, output: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    output: str | None = None,
+    ids_per_range: int = SHOWTIMES_PER_RANGE,
 ) -> DataFrame:
     """Stream all tickets, and return the shows that are nearly full, sold out or oversold."""
-    job = SeatStream(spark, source, output)
+    job = SeatStream(spark, source, output, ids_per_range)
     return job.replay(job.source, {"ticket": F.col("id")})
 
 

@@ -8,7 +8,7 @@ from marquee.functions.wallclock import period_start
 from marquee.sources.schemas import STAR_INPUTS, TIME
 from marquee.sources.tables import FrameSource, SourceLike, open_source
 from marquee.star.dimensions import dim_date, undated_invoices
-from marquee.star.facts import fact_sales_revenue
+from marquee.star.facts import check_price_table, fact_sales_revenue
 from marquee.star.model import DIM_DATE, FACT, UNDATED_INVOICES
 from marquee.star.sales import id_range
 from marquee.storage.table import Batch
@@ -32,9 +32,17 @@ class FactStream(StreamJob):
 
     inputs = {"ticket": STAR_INPUTS["ticket"]}
 
-    def __init__(self, spark: SparkSession, source: SourceLike, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        output: str | None = None,
+        price_from: str = "ticket",
+    ):
         super().__init__(spark, output)
+        check_price_table(price_from, self.store)
         self.source = open_source(spark, source)
+        self.price_from = price_from
 
     def prepare(self, ticket: DataFrame) -> DataFrame:
         return ticket.where(filled("showtime_id", "invoice_id"))
@@ -49,7 +57,8 @@ class FactStream(StreamJob):
                 F.col("invoice_id").between(*invoiced)
             ),
         )
-        self.store.table(FACT).append(fact_sales_revenue(self.spark, current), batch)
+        fact = fact_sales_revenue(self.spark, current, self.price_from)
+        self.store.table(FACT).append(fact, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(FACT)
@@ -75,10 +84,10 @@ class DateStream(StreamJob):
 
 
 def stream_fact_sales_revenue(
-    spark: SparkSession, source: SourceLike, output: str | None = None
+    spark: SparkSession, source: SourceLike, output: str | None = None, price_from: str = "ticket"
 ) -> DataFrame:
     """Stream all tickets into the sales fact, and return it: the rows of a batch load."""
-    job = FactStream(spark, source, output)
+    job = FactStream(spark, source, output, price_from)
     return job.replay(job.source, {"ticket": F.col("id")})
 
 

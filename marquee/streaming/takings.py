@@ -7,7 +7,7 @@ from marquee.functions.nulls import filled
 from marquee.functions.numbers import MONEY, MONEY_TOTAL, count_sum, money_sum
 from marquee.functions.wallclock import HOUR, day_of, hour_start
 from marquee.operators.frames import union_all
-from marquee.operators.joins import lookup
+from marquee.operators.joins import lookup, only_for_changed
 from marquee.operators.ranking import latest_per_key
 from marquee.sources.schemas import DELETE, ID, INVOICE_VALUES, SOURCE_COLUMNS, TIME
 from marquee.sources.tables import SourceLike, open_source
@@ -15,7 +15,7 @@ from marquee.star.aggregates import invoice_totals
 from marquee.star.sales import id_range
 from marquee.storage.scratch import materialize
 from marquee.storage.table import Batch
-from marquee.storage.warehouse import TableSpec, by_id_range
+from marquee.storage.warehouse import IDS_PER_RANGE, TableSpec
 from marquee.streaming.job import StreamJob, as_posted
 
 HOURLY_REVENUE = TableSpec(
@@ -46,7 +46,6 @@ LATEST_CHANGES = TableSpec(
     "LatestInvoiceChanges",
     {name: SOURCE_COLUMNS["invoice_changes"][name] for name in CHANGE_COLUMNS},
     key="invoice_id",
-    partitioning=by_id_range("invoice_id"),
 )
 DAILY_TOTALS = TableSpec(
     "DailyTotals",
@@ -155,8 +154,15 @@ class CorrectedTotalsStream(StreamJob):
 
     inputs = {"invoice_changes": CHANGE_COLUMNS}
 
-    def __init__(self, spark: SparkSession, source: SourceLike, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        output: str | None = None,
+        ids_per_range: int = IDS_PER_RANGE,
+    ):
         super().__init__(spark, output)
+        self.latest = LATEST_CHANGES.in_id_ranges(ids_per_range)
         self.invoices = open_source(spark, source).read("invoice", *INVOICE_VALUES, invoice_id="id")
 
     def prepare(self, invoice_changes: DataFrame) -> DataFrame:
@@ -165,10 +171,10 @@ class CorrectedTotalsStream(StreamJob):
         return invoice_changes
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        latest, key = self.store.table(LATEST_CHANGES), ["invoice_id"]
+        latest, key = self.store.table(self.latest), ["invoice_id"]
         arrived = materialize(latest_per_key(rows, key, "change_id"), "changes")
         before = lookup(latest.read(latest.partitions_of(arrived)), arrived, key, "semi")
-        after = latest_per_key(before.unionByName(arrived), key, "change_id")
+        after = _deciding(before, arrived)
         nearby = self.invoices.where(F.col("invoice_id").between(*id_range(arrived, "invoice_id")))
         originals = lookup(nearby, arrived.join(before, key, "anti"), key, "semi")
 
@@ -184,11 +190,7 @@ class CorrectedTotalsStream(StreamJob):
         self.store.table(DAILY_TOTALS).merge(
             corrections, lambda stored, new: _add_up_totals(stored.unionByName(new)), batch
         )
-        latest.merge(
-            arrived,
-            lambda stored, new: latest_per_key(stored.unionByName(new), key, "change_id"),
-            batch,
-        )
+        latest.merge(arrived, only_for_changed("invoice_id", _deciding), batch)
 
     def result(self) -> DataFrame:
         return self.store.read(DAILY_TOTALS)
@@ -214,12 +216,15 @@ def stream_daily_close(
 
 
 def stream_corrected_daily_totals(
-    spark: SparkSession, source: SourceLike, output: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    output: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
-    """Stream the change log, in no particular order, and return the corrected daily totals."""
+    """Stream the change log as it was written, and return the corrected daily totals."""
     source = open_source(spark, source)
-    job = CorrectedTotalsStream(spark, source, output)
-    return job.replay(source, {"invoice_changes": F.hash("change_id")})
+    job = CorrectedTotalsStream(spark, source, output, ids_per_range)
+    return job.replay(source, {"invoice_changes": F.col("change_id")})
 
 
 def _add_up_days(parts: list[DataFrame], *more: Column) -> DataFrame:
@@ -234,6 +239,10 @@ def _add_up_days(parts: list[DataFrame], *more: Column) -> DataFrame:
     )
 
 
+def _deciding(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return latest_per_key(stored.unionByName(arrived), ["invoice_id"], "change_id")
+
+
 def _entries(invoices: DataFrame, sign: int, changed: bool) -> DataFrame:
     """What the invoices add to their days' totals or, with a negative sign, take off them."""
     return invoices.select(

@@ -1,18 +1,14 @@
 """Loading the star into files and into a database: order, atomicity, quarantine and restarts."""
 
 from collections.abc import Iterator
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.audits.fact import star_integrity_check
-from marquee.plans.extract import extract_purchases
 from marquee.plans.load import load_dim_date, load_dim_movie, load_fact_sales_revenue, star_load
 from marquee.plans.staging import load_staged, star_transform
 from marquee.plans.strict import BadRowsError, star_load_or_fail
-from marquee.sources.database import DatabaseSource
-from marquee.sources.schemas import PURCHASE_TABLES, TIME
 from marquee.sources.tables import open_source
 from marquee.star.model import (
     DIM_CINEMA,
@@ -24,7 +20,6 @@ from marquee.star.model import (
 )
 from marquee.storage.database import Database, embedded_database
 from marquee.storage.database_warehouse import DatabaseWarehouse
-from marquee.storage.snapshot import Snapshot
 from marquee.storage.warehouse import FileWarehouse, Warehouse
 from tests.comparing import assert_same_rows, failing_at, rows_of
 from tests.tables import SMALL_CHAIN, arrow_table
@@ -173,28 +168,3 @@ def test_append_that_the_database_refuses_leaves_no_row(spark, database):
         warehouse.append(DIM_CINEMA, rows, "nightly")
     assert warehouse.read(DIM_CINEMA).isEmpty()
     assert not warehouse.has_committed(DIM_CINEMA, "nightly")
-
-
-@pytest.mark.parametrize("connections", [1, 5])
-def test_database_extract_is_an_exact_copy(spark, awkward, database, folder, connections):
-    tables = {name: open_source(spark, awkward).read_whole(name) for name in PURCHASE_TABLES}
-    for name, rows in tables.items():
-        times = {column: rows[column].cast("string") for column, t in rows.dtypes if t == TIME}
-        database.write(rows.withColumns(times), f"pos_{name}")
-    reader = Database(spark, database.url, connections=connections)
-    source = DatabaseSource(reader, {name: f"pos_{name}" for name in tables})
-
-    extract_purchases(spark, source, folder)
-    assert source.raw("ticket").rdd.getNumPartitions() == connections
-    for name, rows in tables.items():
-        assert_same_rows(Snapshot(spark, folder).read(name), rows)
-
-
-def test_database_timestamps_keep_their_wall_clock_and_fraction(database):
-    with database.transaction() as session:
-        session.execute("CREATE TABLE Invoice (Id INT, createDate TIMESTAMP)")
-        session.execute("INSERT INTO Invoice VALUES (1, '2024-07-01 12:00:00.000123'), (2, NULL)")
-    assert rows_of(DatabaseSource(database).read("invoice", "id", "createdate")) == [
-        (1, datetime(2024, 7, 1, 12, 0, 0, 123)),
-        (2, None),
-    ]

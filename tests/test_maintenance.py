@@ -1,20 +1,24 @@
 """Merges, repairs and repeated exports: any order gives one result, and little is rewritten."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.audits.invoices import compare_invoice_extracts
 from marquee.plans.export import wide_sales_export
-from marquee.plans.incremental import append_new_sales, date_surrogate_keys
+from marquee.plans.incremental import append_new_sales, date_surrogate_keys, update_star
 from marquee.plans.invoice_changes import fact_change_merge, invoice_change_merge
-from marquee.plans.load import load_fact_sales_revenue
+from marquee.plans.load import load_fact_sales_revenue, star_load
 from marquee.plans.movie_changes import dim_movie_upsert
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
-from marquee.star.model import FACT
+from marquee.star.model import DIM_DATE, DIM_PRODUCT, FACT, STAR_TABLES, UNDATED_INVOICES
 from marquee.storage.warehouse import FileWarehouse
-from tests.comparing import assert_same_rows, assert_same_table, rows_of, stated
+from marquee.streaming.star import stream_fact_sales_revenue
+from tests.comparing import assert_same_rows, assert_same_table, failing_at, rows_of, stated
 from tests.tables import SMALL_CHAIN
 
 NOON = "2024-06-01 12:00:00"
@@ -52,6 +56,67 @@ def test_runs_add_a_late_invoice_once_and_keep_old_files(spark, make_source, sma
     assert files_of(first) < files_of(third)
 
 
+def test_run_without_new_invoices_reads_no_line(spark, small, folder):
+    loaded = append_new_sales(spark, small, folder)
+    source = open_source(spark, small)
+    broken = {name: failing_at(source.read_whole(name)) for name in ("ticket", "productusage")}
+    assert_same_rows(append_new_sales(spark, source.replacing(**broken), folder), loaded)
+
+
+def test_small_batch_leaves_the_other_id_ranges_alone(spark, make_source, small, folder):
+    before = files_of(invoice_change_merge(spark, small, folder, 1, ids_per_range=2))
+    changed = make_source(invoice_changes=[(1, 4, "U", NOON, NOON, 0, 1)])
+    after = files_of(invoice_change_merge(spark, changed, folder, 1, ids_per_range=2))
+    assert {Path(path).parent.name for path in before ^ after} == {"ids_by_2=2"}
+    assert len(before & after) == 2
+
+
+@pytest.mark.parametrize("price_from", ["ticket", "product"])
+def test_load_increment_and_corrections_keep_one_star(spark, make_source, folder, price_from):
+    invoices = [*SMALL_CHAIN["invoice"], (6, None)]
+    products = [*SMALL_CHAIN["product"], (-1, "Not a ticket", 5)]
+    early = make_source(invoice=invoices[3:], movie=SMALL_CHAIN["movie"][1:])
+    moved, found = ("2024-05-05 10:00:00", 0, 1), ("2024-07-07 07:00:00", 2, 3)
+    log = [(1, 1, "U", NOON, *moved), (2, 4, "D", NOON), (3, 99, "I", NOON, *found)]
+    now = make_source(invoice=invoices, invoice_changes=log, product=products)
+    corrected = make_source(invoice=[(1, *moved), (99, *found)])
+    warehouse = FileWarehouse(spark, folder)
+
+    def assert_star_of(source: str) -> None:
+        fact = warehouse.read(FACT)
+        assert_same_rows(fact, fact_sales_revenue(spark, source, price_from))
+        dates = warehouse.read(DIM_DATE).select("DateSK")
+        assert fact.select("InvoiceDateSK").subtract(dates).isEmpty()
+
+    star_load(spark, early, folder, price_from=price_from)
+    added = append_new_sales(spark, now, folder, price_from)
+    assert set(rows_of(added, "InvoiceID_OLTP", "load_run")) == {(4, None), (1, 1)}
+    assert_star_of(now)
+    fact_change_merge(spark, now, folder, price_from)
+    assert_star_of(corrected)
+
+    files = [files_of(warehouse.read(table)) for table in STAR_TABLES]
+    update_star(spark, now, folder, price_from)
+    assert [files_of(warehouse.read(table)) for table in STAR_TABLES] == files
+    assert [warehouse.read(table).count() for table in STAR_TABLES] == [6, 3, 2, 4, 5]
+    assert warehouse.read(DIM_PRODUCT).where("ProductID_OLTP = -1").count() == 2
+    assert warehouse.read(UNDATED_INVOICES).count() == 1
+
+
+def test_voided_invoice_is_not_loaded_again(spark, make_source, folder):
+    source = make_source(invoice_changes=[(1, 4, "D", NOON)])
+    load_fact_sales_revenue(spark, source, folder)
+    fact_change_merge(spark, source, folder)
+    assert set(rows_of(append_new_sales(spark, source, folder), "InvoiceID_OLTP")) == {(1,)}
+
+
+def test_warehouse_refuses_a_second_price_table(spark, small, folder):
+    load_fact_sales_revenue(spark, small, folder, price_from="product")
+    for job in (star_load, append_new_sales, fact_change_merge, stream_fact_sales_revenue):
+        with pytest.raises(ValueError, match="price_from=product"):
+            job(spark, small, folder)
+
+
 def test_date_numbers_survive_a_later_load_with_earlier_dates(spark, make_source, small, folder):
     date_surrogate_keys(spark, make_source(invoice=SMALL_CHAIN["invoice"][:2]), folder, ())
     numbers = rows_of(date_surrogate_keys(spark, small, folder, ()), "invoice_id", "date_id")
@@ -87,7 +152,18 @@ def test_exporting_a_month_again_replaces_that_month_only(spark, make_source, sm
     retitled = make_source(movie=[(1, "Alpha 2"), (2, "Beta 2")])
     second = wide_sales_export(spark, retitled, folder, months=["2024-02"])
     assert rows_of(second, "MonthNumberOfYear", "Title") == [(2, "Beta 2")] * 2 + [(3, "Alpha")] * 4
-    assert march and files_of(wide_sales_export(spark, empty, folder, months=["2024-02"])) == march
+    assert_same_rows(spark.read.parquet(folder).select(second.columns), second)
+    assert pq.read_table(folder).num_rows == 6
+
+    third = wide_sales_export(spark, empty, folder, months=["2024-02"])
+    assert rows_of(third, "MonthNumberOfYear") == [(3,)] * 4
+    assert_same_rows(spark.read.parquet(folder).select(third.columns), third)
+    assert march and files_of(third, "MonthNumberOfYear=3/") == march
+
+    assert wide_sales_export(spark, empty, folder).isEmpty()
+    assert spark.read.parquet(folder).isEmpty()
+    superseded = Path(folder, "_superseded").rglob("part-*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in superseded) == 8
 
 
 def test_extracts_are_compared_with_null_equal_to_null(spark, make_source):

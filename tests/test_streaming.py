@@ -144,6 +144,27 @@ def test_late_invoice_joins_two_visits_and_old_months_stay_untouched(spark, fold
     assert january and job.store.table(job.visits).folders({"ended_in=2024-01-01"}) == january
 
 
+def test_late_january_invoice_leaves_the_visits_of_march_alone(spark, folder):
+    def invoice(number: int, day: str, customer: int) -> tuple:
+        return number, f"2024-{day} 12:00:00", 0, 10, customer
+
+    job, march = purchases.VisitStream(spark), {"ended_in=2024-03-01"}
+    deliver(job, folder, invoice=[invoice(1, "01-15", 2), invoice(2, "03-15", 1)])
+    before = job.store.table(job.visits).folders(march)
+    deliver(job, folder, invoice=[invoice(3, "01-15", 1), invoice(4, "04-15", 1)])
+    assert job.result().count() == 4
+    assert before and job.store.table(job.visits).folders(march) == before
+
+
+def test_batch_of_purchases_leaves_the_other_id_ranges_alone(spark, folder):
+    job = purchases.PurchaseStream(spark, ids_per_range=10)
+    deliver(job, folder, invoice=[(7, None), (17, None), (18, None)])
+    before = job.store.table(job.purchases).folders({"ids_by_10=0"})
+    deliver(job, folder, ticket=[(1, 100, 17, 50)])
+    assert rows_of(job.result(), "invoice_id", "ticket_count") == [(7, 0), (17, 1), (18, 0)]
+    assert before and job.store.table(job.purchases).folders({"ids_by_10=0"}) == before
+
+
 def test_purchase_is_incomplete_until_its_header_comes(spark, folder):
     job = purchases.PurchaseStream(spark)
     deliver(job, folder, ticket=[(1, 100, 7, 50)])
