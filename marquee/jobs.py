@@ -19,9 +19,9 @@ from marquee.plans import (
     staging,
     strict,
 )
-from marquee.reports import cinemas, customers, estimates, movies, products, takings
+from marquee.reports import cinemas, customers, deferrals, estimates, movies, products, takings
 from marquee.sources import invoice_dump
-from marquee.star import dimensions, discounts, facts, sales
+from marquee.star import dimensions, discounts, facts, masters, sales
 from marquee.streaming import purchases as purchase_streams
 from marquee.streaming import star as star_streams
 from marquee.streaming import takings as takings_streams
@@ -60,9 +60,12 @@ JOBS_BY_TOPIC = {
         strict.star_load_or_fail,
         strict.star_load_strict,
         database.database_load,
+        database.load_between_databases,
         export.wide_sales_export,
     ),
     "Maintain": (
+        incremental.update_star,
+        incremental.star_refresh,
         incremental.append_new_sales,
         incremental.fact_incremental_load,
         incremental.date_surrogate_keys,
@@ -70,6 +73,7 @@ JOBS_BY_TOPIC = {
         invoice_changes.fact_change_merge,
         movie_changes.dim_movie_upsert,
         movie_changes.dim_movie_history,
+        masters.dimension_master_map,
         repair.repair_fact,
     ),
     "Audit": (
@@ -106,6 +110,7 @@ JOBS_BY_TOPIC = {
         takings.discount_depth,
         takings.net_revenue_by_item,
         takings.revenue_restatements,
+        deferrals.deferred_ticket_revenue,
         products.concession_attach_rate,
         products.top_products_per_cinema,
         products.product_abc_classes,
