@@ -54,8 +54,8 @@ def with_text(docs: DataFrame, text: Column, more: Mapping[str, Column] | None =
 def beside(docs: DataFrame, key: Column, results: DataFrame) -> tuple[DataFrame, str]:
     """The documents with their row of ``results`` as one struct, and the name of that column.
 
-    ``results`` has at most one row per ``key``; without one, the struct is null. Unless Spark can
-    broadcast the results, it hashes them partition by partition, so the texts are never sorted.
+    ``results`` has at most one row per ``key``; without one, the struct is null. The results are
+    hashed partition by partition, so the texts are never sorted.
     """
     name = spare_name(docs, "result")
     packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")

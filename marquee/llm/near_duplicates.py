@@ -235,7 +235,7 @@ def _loners(bodies: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _spanning(ones: np.ndarray, others: np.ndarray) -> pa.Table:
-    """Just enough of the links to connect what all of them do."""
+    """Just enough of the links to connect what all of them do, the same in every attempt."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -243,7 +243,7 @@ def _spanning(ones: np.ndarray, others: np.ndarray) -> pa.Table:
             node = parents[node]
         return node
 
-    for one, other in set(zip(ones.tolist(), others.tolist(), strict=True)):
+    for one, other in sorted(set(zip(ones.tolist(), others.tolist(), strict=True))):
         low, high = sorted((root(one), root(other)))
         if low != high:
             parents[high] = low

@@ -76,8 +76,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     eligible = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     copies, total_bytes = _whole_copies(eligible)
     suspects, originals = sieve(eligible, copies)
-    anchors = _shared_anchors(originals.union(without(suspects, copies)), min_bytes, total_bytes)
+    originals = originals.union(_in_fixed_order(without(suspects, copies)))
 
+    anchors = _shared_anchors(originals, min_bytes, total_bytes)
     matches = _matches(texts, anchors, min_bytes).unionByName(copies.drop("key"))
     found = matches.groupBy("doc_id").agg(F.collect_list(F.struct("checksum", "start", "end")))
     return _joined(texts, found, "left").mapInArrow(_cut, _RESULT)
@@ -145,7 +146,8 @@ def _matches(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
         return _search_shard(shard, width)
 
     tagged = _joined(texts, anchors.groupBy("doc_id").agg(F.collect_list("tag")), "inner")
-    return tagged.mapInArrow(send, _SEGMENTS).groupBy("shard").applyInArrow(search, _MATCHES)
+    sent = _in_fixed_order(tagged).mapInArrow(send, _SEGMENTS)
+    return sent.groupBy("shard").applyInArrow(search, _MATCHES)
 
 
 def _hot_tags(anchors: DataFrame, rows_per_shard: int) -> np.ndarray:
@@ -269,6 +271,15 @@ def _joined(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return texts.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Shuffled rows in an order that a task repeats when it has to run again.
+
+    Where a record is sent depends on its chunk. Shards that have already read a lost task's output
+    are not run again, so the new output must be the same.
+    """
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def _repeats_smaller_id(contents: pa.Array, ids: np.ndarray) -> np.ndarray:
     distinct = contents.dictionary_encode()
     codes = distinct.indices.to_numpy()
