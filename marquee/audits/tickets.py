@@ -7,7 +7,7 @@ from marquee.functions.nulls import filled
 from marquee.functions.numbers import from_cents, money, money_sum, to_cents
 from marquee.functions.wallclock import MINUTE, elapsed
 from marquee.operators.joins import lookup
-from marquee.operators.ordered import Groups, per_group
+from marquee.operators.ordered import MAX, Groups, per_group
 from marquee.operators.quantiles import position_at, values_at
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import cinema_days
@@ -71,7 +71,7 @@ def room_schedule_conflicts(
 ) -> DataFrame:
     """Shows that start too soon after the one before in their room, with their invoiced tickets.
 
-    The source has no running times, so ``min_minutes`` stands for the shortest possible show.
+    ``min_minutes`` stands for the shortest possible show. :func:`room_overruns` uses running times.
     """
     source = open_source(spark, source)
     shows = source.read("showtime", "room_id", "start_time", showtime_id="id")
@@ -93,3 +93,38 @@ def room_schedule_conflicts(
         .join(tickets.agg(F.count("invoice_id").alias("ticket_count")), "showtime_id", "left")
         .fillna(0, ["ticket_count"])
     )
+
+
+def room_overruns(spark: SparkSession, source: SourceLike, max_minutes: int = 900) -> DataFrame:
+    """Shows that start while an earlier one in their room is still running, with their tickets.
+
+    ``blocked_by`` is the earlier show that ends last, which a marathon can be for several shows. A
+    show blocks nothing if its running time is unknown, not positive or over ``max_minutes``, as
+    when seconds were keyed in for minutes.
+    """
+    source = open_source(spark, source)
+    runtimes = source.read("movie_runtime", "movie_id", "runtime_minutes")
+    credible = runtimes.where(F.col("runtime_minutes").between(1, max_minutes))
+    shows = source.read("showtime", "movie_id", "room_id", "start_time", showtime_id="id")
+    shows = shows.where(filled("room_id", "start_time"))
+    ends = F.col("start_time") + F.lit(MINUTE) * F.col("runtime_minutes")
+
+    def blocked(room: Groups, rows: DataFrame) -> DataFrame:
+        last_out = F.struct(ends.alias("ends"), "showtime_id")
+        marked = room.with_before(rows, "blocker", MAX, last_out, ["start_time", "showtime_id"])
+        return marked.where(F.col("blocker.ends") > F.col("start_time"))
+
+    timed = lookup(shows, credible, "movie_id", "left", spread_by="showtime_id")
+    tickets = source.read("ticket", "showtime_id", "invoice_id").groupBy("showtime_id")
+    return (
+        per_group(timed, ["room_id"], blocked, skewed_like=shows)
+        .join(tickets.agg(F.count("invoice_id").alias("ticket_count")), "showtime_id", "left")
+        .select(
+            "showtime_id",
+            "room_id",
+            "start_time",
+            F.col("blocker.showtime_id").alias("blocked_by"),
+            F.col("blocker.ends").alias("blocked_until"),
+            F.coalesce("ticket_count", F.lit(0)).alias("ticket_count"),
+        )
+    )

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,10 +17,10 @@ from marquee.storage.database_warehouse import DatabaseWarehouse
 from marquee.storage.warehouse import WarehouseLike
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = build_parser().parse_args(argv)
-    job, spark = JOBS[options.job], build_session(f"marquee {options.job}")
+    options = build_parser(jobs).parse_args(argv)
+    job, spark = jobs[options.job], build_session(f"marquee {options.job}")
     arguments = {p.name: _argument(spark, p, options) for p in _parameters(job)}
     result = job(spark, **arguments)
     if options.save:
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser, whose help comes from the jobs' docstrings."""
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of all jobs")
@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("marquee", description="A cinema sales warehouse on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -93,6 +93,7 @@ JOBS_BY_TOPIC = {
         ticket_audits.ticket_price_outliers,
         ticket_audits.cinema_silent_days,
         ticket_audits.room_schedule_conflicts,
+        ticket_audits.room_overruns,
     ),
     "Report": (
         cinemas.cinema_daily_revenue,

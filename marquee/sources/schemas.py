@@ -43,6 +43,7 @@ SOURCE_COLUMNS = {
         "genre": "string",
     },
     "invoice_dump": {"line_id": ID, "raw_line": "string"},
+    "movie_runtime": {"movie_id": ID, "runtime_minutes": "int"},
 }
 
 # The eight tables of an extract, with the columns without which the star cannot be built.

@@ -52,6 +52,7 @@ SMALL_CHAIN = {
     "invoice_changes": [],
     "movie_changes": [],
     "invoice_dump": [],
+    "movie_runtime": [(1, 90), (2, 300), (3, 5_400)],
 }
 
 # Just before a year's end, a leap day's end, the hours that New York skips and repeats, and the
@@ -179,4 +180,5 @@ def awkward_chain(seed: int) -> dict[str, list[tuple]]:
         "invoice_changes": change_log(invoice_keys[1:], 150, times, discounts, amounts),
         "movie_changes": change_log(range(1, 24), 120, titles[:3], genres[:4]),
         "invoice_dump": [(1, "7,2024-03-10 02:30:00,,1.5"), (2, None), (3, "7,soon,1,1")],
+        "movie_runtime": [(i, any_of([-1, 0, 1, 60, 180, 900, 901])) for i in range(2, 22)],
     }

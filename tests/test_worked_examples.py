@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from marquee.audits.invoices import duplicate_invoices
 from marquee.audits.source import date_key_audit
-from marquee.audits.tickets import room_schedule_conflicts
+from marquee.audits.tickets import room_overruns, room_schedule_conflicts
 from marquee.plans.movie_changes import dim_movie_history
 from marquee.reports.cinemas import cinema_peak_hour
 from marquee.reports.customers import customer_rfm
@@ -125,6 +125,15 @@ def test_show_conflicts_until_ninety_minutes_after_the_one_before(spark, make_so
     ]
 
 
+def test_marathon_blocks_every_show_until_it_ends(spark, make_source):
+    shows = [(3, "08:00"), (2, "10:00"), (1, "11:00"), (9, "14:59"), (1, "15:00")]
+    source = make_source(
+        showtime=[(n, movie, 10, f"2024-05-01 {time}") for n, (movie, time) in enumerate(shows)]
+    )
+    found = rows_of(room_overruns(spark, source), "showtime_id", "blocked_by", "blocked_until")
+    assert found == [(show, 1, datetime(2024, 5, 1, 15)) for show in (2, 3)]
+
+
 def test_ticket_money_is_owed_until_the_show_starts(spark, make_source):
     source = make_source(
         showtime=[(1, 1, 10, "2024-07-01"), (2, 1, 10, None), (3, 1, 20, "2024-05-01")],
