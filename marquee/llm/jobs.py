@@ -12,6 +12,7 @@ from marquee.llm import quality
 from marquee.llm.arrays import utf8
 from marquee.llm.bpe import Tokenizer, read_ranks
 from marquee.llm.documents import read_table
+from marquee.llm.fingerprints import with_fingerprints
 from marquee.llm.languages import identify_languages, learn_languages
 from marquee.llm.licenses import distinct_sorted, scan_licenses
 from marquee.llm.lines import apply_bitmaps, keep_bitmaps
@@ -55,6 +56,11 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_fingerprints(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's similarity digest, from the features that are rare in this corpus."""
+    return with_fingerprints(read_table(spark, corpus)).select("doc_id", "fingerprint")
+
+
 def license_findings(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's licences, and where it mentions the MIT, Apache or General Public License.
 
@@ -83,7 +89,7 @@ def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's main language and all its ``languages``, learned without a held-out quarter."""
+    """Each document's main and other languages, learned without the ``held_out`` quarter."""
     docs, held_out = read_table(spark, corpus), _fold(4) == 2
     identified = identify_languages(docs, learn_languages(docs.where(~held_out)))
     languages = F.array_join("mixture.lang", ",").alias("languages")
@@ -119,7 +125,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 
 def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
-    """The multilingual vocabulary in the folder, by default the one that ``TOKENIZER_DIR`` names."""
+    """The multilingual vocabulary in the folder, by default that of ``TOKENIZER_DIR``."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
     return Tokenizer(spark, read_ranks(path))
 

@@ -129,7 +129,7 @@ class Scanner:
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
-    """Add ``n_words``, ``detections``, the ``labels`` of those that stand, and their best ``score``.
+    """Add ``n_words``, ``detections``, and the ``labels`` and best ``score`` of those standing.
 
     Words are runs of ASCII letters and digits and of any other than ASCII characters, with A-Z in
     lower case. A detection has its label, kind and confidence, the words from ``start`` up to but

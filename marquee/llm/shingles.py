@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from marquee.llm.arrays import mixed, offsets_of, run_starts
 
 MATRIX_CELLS = 1 << 22
 
+Sizes = TypeVar("Sizes", int, np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,8 +50,8 @@ class Similarity:
         ordered = (np.sort(shingles[start:end]) for start, end in zip(starts, ends, strict=True))
         return [own[run_starts(own)] for own in ordered]
 
-    def is_reached(self, common, union):
-        """Whether intersections of these sizes suffice for unions of these; for arrays or columns."""
+    def is_reached(self, common: Sizes, union: Sizes) -> Sizes:
+        """Whether intersections of these sizes suffice for unions of these."""
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
     def pairs_alike(self, ones: pa.Array, others: pa.Array) -> list[bool]:

@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marquee.cli import main
 from marquee.llm import fingerprints
+from marquee.llm.__main__ import JOBS
 from marquee.llm.arrays import concatenated
 from marquee.llm.fingerprints import fingerprint, learn_rarity, likeness, with_fingerprints
 from tests.comparing import rows_of
-from tests.llm.corpora import assert_clutter_intact, cluttered, frame, prose
+from tests.llm.corpora import assert_clutter_intact, cluttered, frame, prose, supplied
 
 RANKS = np.arange(fingerprints.ENTROPY_CLASSES + 1, dtype=np.uint32)
 
@@ -27,7 +29,8 @@ def test_rolling_entropy_and_votes_match_their_plain_definitions():
     data, offsets = concatenated(pa.array([text]))
     count = len(text) - 63
     classes = fingerprints._entropy_classes(data, offsets, 0, count).tolist()
-    assert classes == pytest.approx([entropy_class(text[n : n + 64]) for n in range(count)], abs=1.1)
+    exact = [entropy_class(text[start : start + 64]) for start in range(count)]
+    assert classes == pytest.approx(exact, abs=1.1)
 
     voters = (range(max(0, start), min(count, start + 64)) for start in range(-63, count))
     votes = Counter(min(voter, key=classes.__getitem__) for voter in voters)
@@ -79,3 +82,10 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert with_fingerprints(frame(spark, [])).collect() == []
+
+
+def test_command_line_saves_a_digest_per_document(spark, data, folder):
+    main(["document_fingerprints", data("sf0.001"), "--save", folder], JOBS)
+    digests = dict(spark.read.parquet(folder).collect())
+    pairs = {(doc["text"], digests[doc["doc_id"]]) for doc in supplied(data("sf0.001"))}
+    assert len(pairs) == len({text for text, _ in pairs})

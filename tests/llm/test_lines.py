@@ -3,13 +3,16 @@
 import random
 from collections import Counter, defaultdict
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.jobs import line_dedup
 from marquee.llm.lines import apply_bitmaps, drop_shared_lines, keep_bitmaps
-from tests.comparing import rows_of
-from tests.llm.corpora import assert_clutter_intact, cluttered, frame, prose, sha256, supplied
+from marquee.statements import statement_of
+from tests.comparing import assert_same_table, rows_of
+from tests.llm.corpora import assert_clutter_intact, cluttered, frame, prose
 
 FOOTER = "Subscribe to our made-up newsletter today"
 
@@ -75,10 +78,10 @@ def test_empty_table(spark):
     assert drop_shared_lines(frame(spark, [])).isEmpty()
 
 
-def test_job_matches_plain_version_without_python(spark, data):
-    rows = [(doc["doc_id"], doc["text"]) for doc in supplied(data("sf0.01"))]
-    result = line_dedup(spark, data("sf0.01"))
-    expected = [(n, *counts, sha256(text.encode())) for n, text, *counts in plainly(rows)]
-    assert rows_of(result) == sorted(expected)
+def test_job_matches_its_statement_without_python(spark, data):
+    tables = duckdb.connect()
+    tables.execute(f"CREATE VIEW documents AS FROM '{data('sf0.1')}/documents.parquet'")
+    result = line_dedup(spark, data("sf0.1"))
+    assert_same_table(result, pa.table(tables.sql(statement_of(line_dedup))))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

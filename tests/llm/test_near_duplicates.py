@@ -50,7 +50,8 @@ def family(seed: int, copies: int, most_edits: int) -> list[str]:
 def test_sets_overlap_as_the_shingles_do(texts):
     hashed = [set(own) for own in SIMILARITY.sets(pa.array(texts, pa.binary()))]
     plain = [shingles(text) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1])
