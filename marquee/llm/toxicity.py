@@ -103,7 +103,7 @@ def fit_toxicity(
     """Fit on the whole texts of at most ``training_rows`` labelled ids, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Labels with a null are ignored, and an id with
-    several is toxic if any says so. Repeated documents count once, and a null text is empty. The
+    several is toxic if any says so. Copies of a text count once, and a null text is empty. The
     pairs of a document together weigh ``counterfactual_weight`` times as much as its label. Without
     both classes, the model gives every text the smoothed share of toxic ones, or 0.5 for no labels.
     """
@@ -147,7 +147,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.distinct().drop("doc_id")
+    return texts.drop("doc_id").distinct()
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> dict[str, float]:
