@@ -62,11 +62,11 @@ def beside(docs: DataFrame, key: Column, results: DataFrame) -> tuple[DataFrame,
     return docs.join(packed, key == F.col(name)["key"], "left"), name
 
 
-def sieve(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the documents that may be in the column ``key``, and those that cannot.
+def sieve(rows: DataFrame, own: Column | str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``own`` key may be one of the keys, and all the others.
 
-    Each key sets one bit. The broadcast has at most ``SIEVE_WORDS`` rows however many keys there
-    are; more keys only leave more documents for an exact join to decide.
+    ``keys`` has one column, and each key sets one bit. The broadcast has at most ``SIEVE_WORDS``
+    rows however many keys there are; more keys only leave more rows for an exact join to decide.
     """
 
     def word(key: Column | str) -> Column:
@@ -76,11 +76,16 @@ def sieve(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         place = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    index, bits = spare_name(docs, "word"), spare_name(docs, "bits")
-    mesh = F.broadcast(keys.groupBy(word("key").alias(index)).agg(F.bit_or(bit("key")).alias(bits)))
-    own = document_key()
+    index, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    words = keys.toDF("key").groupBy(word("key").alias(index))
+    mesh = F.broadcast(words.agg(F.bit_or(bit("key")).alias(bits)))
     is_set = (word(own) == F.col(index)) & (F.col(bits).bitwiseAND(bit(own)) != 0)
-    return docs.join(mesh, is_set, "semi"), docs.join(mesh, is_set, "anti")
+    return rows.join(mesh, is_set, "semi"), rows.join(mesh, is_set, "anti")
+
+
+def thinned(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows without most of those that a join with ``wanted`` on the key would drop."""
+    return sieve(rows, key, wanted.select(key))[0]
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """An LSH forest over MinHash signatures, which proposes the pairs that are worth comparing.
 
 After Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005). In
-each tree a set has a label of MinHash digits, and the tree is its labels in sorted order. The longer
-the common prefix of two labels, the more alike their sets. A *region* is the labels that agree to
-the least depth. Within it the depth adapts: a prefix is lengthened until few labels share it.
+each tree a set has a label of MinHash digits, and the tree is its labels in sorted order. The
+longer the common prefix of two labels, the more alike their sets. A *region* is the labels that
+agree to the least depth. Within it the depth adapts: a prefix grows until few labels share it.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import GOLDEN, concatenated, mixed, offsets_of, sliding_minimum
+from marquee.llm.documents import thinned
 from marquee.operators.joins import lookup
 from marquee.storage.scratch import materialize
 
@@ -65,13 +66,14 @@ class Forest:
         """
         width = 1 + self.max_depth
         starts = F.explode(F.lit(list(range(1, self.trees * width, width))))
-        entries = signed.withColumn("start", starts).select(
-            "node",
-            F.substring("signature", F.col("start"), width).alias("label"),
-            F.xxhash64(F.substring("signature", F.col("start"), 1 + self.min_depth)).alias("region"),
+        entries = (
+            signed.withColumn("start", starts)
+            .select("node", F.substring("signature", F.col("start"), width).alias("label"))
+            .withColumn("region", F.xxhash64(F.substring("label", 1, 1 + self.min_depth)))
         )
         sizes = entries.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-        shared = lookup(entries, materialize(sizes, "regions"), "region")
+        sizes = materialize(sizes, "regions")
+        shared = lookup(thinned(entries, "region", sizes), sizes, "region", skewed_like=entries)
         centrality = F.sum("size").over(Window.partitionBy("node"))
         return materialize(shared.withColumn("centrality", centrality), "forest")
 

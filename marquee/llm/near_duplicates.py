@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import chunks, is_repeated, map_texts, parcels, unpacked, utf8
-from marquee.llm.documents import document_key, sieve, spare_name, without
+from marquee.llm.documents import document_key, sieve, spare_name, thinned, without
 from marquee.llm.lsh_forest import Forest
 from marquee.llm.shingles import Similarity
 from marquee.operators.components import connected_components
@@ -60,7 +60,7 @@ def group_near_duplicates(
     sketches = materialize(sketched.select("key", "own.*"), "sketches")
     nodes = _distinct_sets(sketches)
     entries = forest.plant(nodes.select("node", "signature"))
-    bodies = _bodies(texts, nodes.join(entries.select("node").distinct(), "node", "semi"))
+    bodies = _bodies(texts, nodes.join(entries, "node", "semi"))
 
     links = _confirmed(forest.candidates(entries), bodies, similarity)
     components = connected_components(links, "one", "other")
@@ -84,7 +84,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group of :func:`group_near_duplicates`."""
     verdicts = group_near_duplicates(docs, shingle_words, threshold).groupBy("key", "kept").count()
     surplus = materialize(verdicts.where("NOT kept OR count > 1"), "surplus")
-    suspects, cleared = sieve(docs, surplus)
+    suspects, cleared = sieve(docs, document_key(), surplus.select("key"))
     key = spare_name(docs, "key")
     stay = without(suspects, surplus.where("NOT kept")).withColumn(key, document_key())
     return cleared.union(stay.dropDuplicates([key]).drop(key))
@@ -117,8 +117,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _bodies(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """One text for each of the nodes. Few of the other texts are shuffled."""
     wanted = materialize(nodes.select("first.key", "node", "n_shingles"), "wanted")
-    suspects = sieve(texts, wanted)[0].select(document_key().alias("key"), utf8().alias("text"))
-    return materialize(suspects.dropDuplicates(["key"]).join(wanted, "key").drop("key"), "bodies")
+    keyed = texts.select(document_key().alias("key"), utf8().alias("text"))
+    suspects = thinned(keyed, "key", wanted).dropDuplicates(["key"])
+    return materialize(suspects.join(wanted, "key").drop("key"), "bodies")
 
 
 def _confirmed(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +165,8 @@ def _missed_links(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     members = materialize(members.join(bodies.select("node", "n_shingles"), "node"), "members")
     crowds = materialize(_block_counts(members).where("blocks > 1").select("group"), "crowds")
     if not crowds.isEmpty():
-        crowded = bodies.join(lookup(members, crowds, "group", "semi"), "node", "semi")
+        crowded = lookup(members, crowds, "group", "semi")
+        crowded = thinned(bodies, "node", crowded).join(crowded, "node", "semi")
         hopeless = _loners(materialize(crowded, "crowded"), similarity)
         members = materialize(members.join(hopeless, "node", "anti"), "members")
 
@@ -181,7 +183,7 @@ def _missed_links(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     tiles = F.when(F.col("outside"), F.array_union(as_member, as_query)).otherwise(as_member)
     tiled = (
         lookup(members, counts, "group")
-        .join(bodies.select("node", "text"), "node")
+        .join(thinned(bodies.select("node", "text"), "node", members), "node")
         .withColumn("tile", F.explode(tiles))
         .withColumn("is_query", query_block.eqNullSafe(F.col("tile")[0]))
         .select("group", "tile", "component", "is_query", "text")

@@ -1,7 +1,7 @@
 """Removing the passages of a document that an earlier document already has.
 
-As in Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), a passage is any
-window of so many bytes, found with suffix arrays. No machine holds the whole index:
+As in Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), a passage is
+any window of so many bytes, found with suffix arrays. No machine holds the whole index:
 
 1. Windows are dealt to shards by their anchors, so equal windows meet. A first pass over the
    anchors alone spares shipping the windows whose anchor no other document has.
@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     eligible = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     copies, total_bytes = _whole_copies(eligible)
-    suspects, originals = sieve(eligible, copies)
+    suspects, originals = sieve(eligible, document_key(), copies.select("key"))
     originals = originals.union(_in_fixed_order(without(suspects, copies)))
 
     anchors = _shared_anchors(originals, min_bytes, total_bytes)
