@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee.operators.compare import bag_difference, unequal_groups
 from marquee.operators.joins import lookup
 from marquee.sources.tables import SourceLike
-from marquee.star.facts import fact_sales_revenue
+from marquee.star.facts import check_price_table, fact_sales_revenue
 from marquee.star.model import FACT
 from marquee.storage.scratch import materialize
 from marquee.storage.warehouse import FileWarehouse
@@ -24,7 +24,9 @@ def repair_fact(
     checksums find the months that differ, only those are compared as bags of rows, and the lines
     that are too many or too few are exchanged for the right number. The result is checked again.
     """
-    table = FileWarehouse(spark, warehouse).table(FACT)
+    warehouse = FileWarehouse(spark, warehouse)
+    check_price_table(price_from, warehouse)
+    table = warehouse.table(FACT)
     month = table.partition_name()
     expected = materialize(fact_sales_revenue(spark, source, price_from), "expected-fact")
     months = unequal_groups(expected, table.read(), month)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.profile import profile_columns
 from marquee.plans.load import load_table, new_run_id, star_builder
 from marquee.sources.tables import SourceLike, open_source
-from marquee.star.model import STAR_TABLES, UNDATED_INVOICES
+from marquee.star.facts import check_price_table
+from marquee.star.model import FACT, STAR_TABLES, UNDATED_INVOICES
 from marquee.storage.scratch import scratch_folder
 from marquee.storage.snapshot import Snapshot
-from marquee.storage.warehouse import WarehouseLike, open_warehouse
+from marquee.storage.warehouse import FileWarehouse, WarehouseLike, open_warehouse
 
 
 def star_transform(
@@ -17,6 +18,7 @@ def star_transform(
     """Stage the five star tables before warehouse types apply, and profile every staged column."""
     build = star_builder(open_source(spark, source), price_from)
     stage = Snapshot(spark, output or scratch_folder(spark, "stage"))
+    check_price_table(price_from, FileWarehouse(spark, stage.path))
     staged = stage.write({table.name: build(table) for table in (*STAR_TABLES, UNDATED_INVOICES)})
     del staged[UNDATED_INVOICES.name]
     return profile_columns(staged).drop("max_length")
@@ -35,5 +37,8 @@ def load_staged(
         raise ValueError(f"table must be one of {', '.join(tables)}, not {table!r}")
     warehouse = open_warehouse(spark, warehouse)
     stage = Snapshot(spark, source)
+    if tables[table] is FACT and stage.is_complete():
+        staged_with = FileWarehouse(spark, source).first_value("price_from", "ticket")
+        check_price_table(staged_with, warehouse)
     load_table(warehouse, tables[table], lambda spec: stage.read(spec.name), run_id or new_run_id())
     return warehouse.read(tables[table])

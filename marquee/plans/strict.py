@@ -11,6 +11,7 @@ from marquee.plans.load import new_run_id, run_extract
 from marquee.session import side_by_side
 from marquee.sources.tables import Source, SourceLike, open_source
 from marquee.star.build import screen, star_builder
+from marquee.star.facts import check_price_table
 from marquee.star.model import DIM_DATE, DIMENSIONS, FACT, STAR_TABLES
 from marquee.storage.scratch import scratch_folder
 from marquee.storage.warehouse import (
@@ -33,14 +34,15 @@ def star_load_or_fail(
     source: SourceLike,
     warehouse: WarehouseLike = None,
     run_id: str | None = None,
+    price_from: str = "ticket",
 ) -> DataFrame:
     """Load the star strictly, and raise if an invoice is undated or a text too long.
 
     Tables that pass stay loaded, as :func:`load_strictly` describes.
     """
     warehouse, run_id = open_warehouse(spark, warehouse), run_id or new_run_id()
-    extract = run_extract(open_source(spark, source), warehouse.extract_folder(run_id))
-    outcome = load_strictly(extract, warehouse, run_id)
+    extract = run_extract(open_source(spark, source), warehouse.extract_folder(run_id), price_from)
+    outcome = load_strictly(extract, warehouse, run_id, price_from)
     if failed := outcome.where(F.col("status") == FAILED).collect():
         raise BadRowsError(", ".join(f"{t.table_name}: {t.bad_rows} bad rows" for t in failed))
     return outcome
@@ -64,13 +66,16 @@ def star_load_strict(
     )
 
 
-def load_strictly(extract: Source, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+def load_strictly(
+    extract: Source, warehouse: Warehouse, run_id: str | None = None, price_from: str = "ticket"
+) -> DataFrame:
     """Validate, load the tables that pass, and return each table's status, bad and stored rows.
 
     A null ``createdate`` fails DimDate and skips all else. Over-long text fails its dimension and
     skips the fact, while the other dimensions load. A table that fails gets no row at all.
     """
-    spark, run_id, build = extract.spark, run_id or new_run_id(), star_builder(extract)
+    check_price_table(price_from, warehouse)
+    spark, run_id, build = extract.spark, run_id or new_run_id(), star_builder(extract, price_from)
     counts = side_by_side(spark, lambda table: screen(table, build)[1].count(), DIMENSIONS)
     bad_rows = dict(zip(DIMENSIONS, counts, strict=True))
     status = _verdicts(bad_rows)

@@ -71,11 +71,11 @@ class Warehouse(ABC):
 
     def require(self, setting: str, value: str) -> None:
         """Fix a setting for good on its first use, and refuse any other value after that."""
-        if (fixed := self._first_value(setting, value)) != value:
+        if (fixed := self.first_value(setting, value)) != value:
             raise ValueError(f"this warehouse was loaded with {setting}={fixed}, not {value}")
 
     @abstractmethod
-    def _first_value(self, setting: str, value: str) -> str:
+    def first_value(self, setting: str, value: str) -> str:
         """The stored value of a setting, which is ``value`` from now on if there is none."""
 
 
@@ -102,7 +102,7 @@ class FileWarehouse(Warehouse):
     def extract_folder(self, run_id: str) -> str:
         return f"{self.path}/extracts/{run_id}"
 
-    def _first_value(self, setting: str, value: str) -> str:
+    def first_value(self, setting: str, value: str) -> str:
         files, path = Files(self.spark), f"{self.path}/_settings/{setting}"
         if not files.exists(path):
             files.publish_text(path, value)

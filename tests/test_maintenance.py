@@ -63,6 +63,18 @@ def test_run_without_new_invoices_reads_no_line(spark, small, folder):
     assert_same_rows(append_new_sales(spark, source.replacing(**broken), folder), loaded)
 
 
+def test_nightly_job_takes_changes_in_any_order_and_then_rests(spark, awkward, folder):
+    source = open_source(spark, awkward)
+    newest = source.read_whole("invoice_changes").where("change_id > 100")
+    update_star(spark, source.replacing(invoice_changes=newest), folder)
+    totals = update_star(spark, source, folder)
+    expected = stated(fact_change_merge, awkward).drop_columns("sale_month")
+    assert_same_table(FileWarehouse(spark, folder).read(FACT), expected)
+
+    broken = source.replacing(ticket=failing_at(source.read_whole("ticket")))
+    assert_same_rows(update_star(spark, broken, folder), totals)
+
+
 def test_small_batch_leaves_the_other_id_ranges_alone(spark, make_source, small, folder):
     before = files_of(invoice_change_merge(spark, small, folder, 1, ids_per_range=2))
     changed = make_source(invoice_changes=[(1, 4, "U", NOON, NOON, 0, 1)])
