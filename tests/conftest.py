@@ -1,7 +1,9 @@
 """The shared session and sources."""
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +14,9 @@ from tests.tables import SMALL_CHAIN, awkward_chain, write_source
 
 pytest.register_assert_rewrite("tests.comparing")
 
+TESTS_AT_ONCE = 6
+SHARED_FIXTURES = {"spark", "splitting_spark", "data", "make_source", "small", "awkward", "empty"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -27,6 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny queries spend their time on planning and compiling.
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
@@ -79,7 +85,47 @@ def folder(tmp_path) -> str:
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
-def any_source(request, data) -> str:
+def any_source(request) -> str:
     """In turn the largest supplied tables, the awkward chain and tables without rows."""
-    name = request.param
-    return data(name) if name.startswith("sf") else request.getfixturevalue(name)
+    return _named_source(request, request.param)
+
+
+@pytest.fixture(scope="module")
+def together(request, tmp_path_factory) -> dict[str, Future]:
+    """Runs a module's tests side by side, since tiny Spark jobs spend most of their time waiting.
+
+    It takes the tests that need nothing but parameters, shared fixtures and a folder. The others,
+    such as those that patch something, run one by one afterwards. Each reports its own outcome.
+    """
+
+    def argument(name: str, parameters: dict):
+        if name == "folder":
+            return str(tmp_path_factory.mktemp("test") / "output")
+        if name == "any_source":
+            return _named_source(request, parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    outcomes = {}
+    with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+        for test in request.session.items:
+            parameters = test.callspec.params if hasattr(test, "callspec") else {}
+            names = inspect.signature(test.function).parameters
+            fixtures = names.keys() - parameters.keys() - {"folder"}
+            if test.module is request.module and fixtures and fixtures <= SHARED_FIXTURES:
+                arguments = [argument(name, parameters) for name in names]
+                outcomes[test.nodeid] = pool.submit(test.function, *arguments)
+    return outcomes
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Report the outcome of a test that :func:`together` has run already."""
+    if outcome := pyfuncitem.funcargs.get("together", {}).get(pyfuncitem.nodeid):
+        outcome.result()
+        return True
+    return None
+
+
+def _named_source(request, name: str) -> str:
+    is_scale = name.startswith("sf")
+    return request.getfixturevalue("data")(name) if is_scale else request.getfixturevalue(name)

@@ -11,6 +11,8 @@ from marquee.reports.estimates import (
 )
 from tests.comparing import exact
 
+pytestmark = pytest.mark.usefixtures("together")
+
 
 def test_audience_estimates(spark, any_source):
     truth = exact(

@@ -20,6 +20,8 @@ from marquee.storage.snapshot import Snapshot
 from tests.comparing import assert_same_rows, connect, frame_of, rows_of
 from tests.tables import SMALL_CHAIN, arrow_table
 
+pytestmark = pytest.mark.usefixtures("together")
+
 # Made-up lines, most of them broken on purpose.
 DUMP_LINES = {
     " 007 , 2024-03-10T02:30:00.5 , , -0.1 ": "ok",

@@ -21,6 +21,8 @@ from marquee.streaming.star import stream_fact_sales_revenue
 from tests.comparing import assert_same_rows, assert_same_table, failing_at, rows_of, stated
 from tests.tables import SMALL_CHAIN
 
+pytestmark = pytest.mark.usefixtures("together")
+
 NOON = "2024-06-01 12:00:00"
 
 

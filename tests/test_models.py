@@ -23,6 +23,8 @@ from marquee.models.recommendations import movie_recommendations
 from marquee.sources.tables import open_source
 from tests.comparing import assert_same_rows, exact, frame_of, rows_of
 
+pytestmark = pytest.mark.usefixtures("together")
+
 
 def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
     hits, misses = outcome.sum(), (~outcome).sum()

@@ -20,6 +20,8 @@ from marquee.operators.skew import find_hot_keys
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import frame
 
+pytestmark = pytest.mark.usefixtures("together")
+
 
 def skewed(spark, size: int, name: str = "id"):
     """A third of the rows have key 7, a fifth have no key, and the rest spread over 200 keys."""

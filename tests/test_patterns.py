@@ -11,6 +11,8 @@ from marquee.models.baskets import frequent_product_sets
 from marquee.models.demand import movie_cinema_demand_factors
 from tests.comparing import exact, rows_of
 
+pytestmark = pytest.mark.usefixtures("together")
+
 
 def test_frequent_sets(spark, any_source):
     sql = """SELECT list_sort(list(DISTINCT product_id))

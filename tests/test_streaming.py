@@ -14,6 +14,8 @@ from marquee.streaming.job import StreamJob, as_posted
 from tests.comparing import assert_same_table, rows_of, stated
 from tests.tables import write_source
 
+pytestmark = pytest.mark.usefixtures("together")
+
 STREAMS = {
     star.stream_fact_sales_revenue: star.FactStream,
     star.stream_dim_date: lambda spark, _: star.DateStream(spark),
@@ -68,12 +70,14 @@ def test_result_survives_shuffled_rows_and_a_crash_after_every_commit(
     assert crashed
 
 
-def test_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark, awkward, folder):
+def test_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(
+    spark, awkward, folder, monkeypatch
+):
     def crash(job, inbox):
         raise RuntimeError("made-up crash")
 
     query = purchases.stream_invoice_assembly
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
         patch.setattr(StreamJob, "start", crash)
         query(spark, awkward, folder)
     for _ in range(2):

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from marquee.audits.invoices import duplicate_invoices
 from marquee.audits.source import date_key_audit
 from marquee.audits.tickets import room_overruns, room_schedule_conflicts
@@ -16,6 +18,8 @@ from marquee.star.dimensions import dim_date_by_second
 from marquee.star.masters import dimension_master_map
 from tests.comparing import rows_of
 
+pytestmark = pytest.mark.usefixtures("together")
+
 MAY, JUNE, JULY = (date(2024, month, 1) for month in (5, 6, 7))
 
 
