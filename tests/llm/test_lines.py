@@ -14,6 +14,8 @@ from marquee.statements import statement_of
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpora import assert_clutter_intact, cluttered, frame, prose
 
+pytestmark = pytest.mark.usefixtures("together")
+
 FOOTER = "Subscribe to our made-up newsletter today"
 
 
@@ -40,15 +42,15 @@ def plainly(rows: list[tuple], min_chars: int = 40, min_documents: int = 5) -> l
     return result
 
 
-@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
-def test_matches_plain_version_with_a_hot_line_and_odd_rows(request, session):
+@pytest.mark.parametrize("split", [False, True])
+def test_matches_plain_version_with_a_hot_line_and_odd_rows(spark, splitting_spark, split):
     draw = random.Random(1)
     pool = [prose(n, 8) for n in range(60)] + ["", "é" * 39, "é" * 40, "É" * 40]
     pool += [FOOTER] * 30 + [f" \t{FOOTER.upper()}\r", f"\xa0{FOOTER}"]
     rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 9)))) for n in range(-5, 90)]
     rows += [(100, None), (101, ""), (None, FOOTER), (7, f"{FOOTER}\nother"), rows[3], rows[3]]
     rows += [(-9, "\n".join(FOOTER if n % 2 else str(n) for n in range(30_000)))]
-    docs = frame(request.getfixturevalue(session), rows)
+    docs = frame(splitting_spark if split else spark, rows)
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs))
     assert Counter(rows_of(cleaned)) == Counter(plainly(rows))
 

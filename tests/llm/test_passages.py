@@ -17,6 +17,8 @@ from marquee.llm.suffix_arrays import SuffixArrayFamily
 from tests.comparing import rows_of
 from tests.llm.corpora import cluttered, frame, prose, sha256, supplied
 
+pytestmark = pytest.mark.usefixtures("together")
+
 
 def plainly(rows: list[tuple], width: int = 50) -> list[tuple]:
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -67,8 +69,8 @@ def test_segments_cover_every_window_once_and_equal_windows_share_an_anchor(text
     assert covered == [(n, k) for n, text in enumerate(texts) for k in range(len(text) - width + 1)]
 
 
-@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
-def test_odd_rows_copies_and_a_passage_in_most_documents(request, session):
+@pytest.mark.parametrize("split", [False, True])
+def test_odd_rows_copies_and_a_passage_in_most_documents(spark, splitting_spark, split):
     hot, long, exact = prose("hot", 12), prose("long", 30_000), "0123456789" * 5
     rows = [(100 + n, f"{prose(n, 4)} {hot} {prose(-n, 3)}") for n in range(1, 200)]
     rows += [(1, None), (2, ""), (3, "short"), (4, "short"), (None, hot), (None, long[:200])]
@@ -76,7 +78,7 @@ def test_odd_rows_copies_and_a_passage_in_most_documents(request, session):
     rows += [(9, "è" + "é" * 30), (10, f"{long[:90]} {long[:90]}"), (11, long), (12, long)]
     rows += [(13, long[500:700]), (13, long[500:700]), (13, "x" + long[600:900])]
     rows += [(14, prose(14, 30)), (14, prose(14, 20)), (15, long[-30:]), (16, long[-30:] * 2)]
-    assert_as_plain(request.getfixturevalue(session), rows)
+    assert_as_plain(splitting_spark if split else spark, rows)
 
 
 def test_dense_overlaps_of_a_small_alphabet(spark):

@@ -1,15 +1,18 @@
 """The corpus pipeline from end to end."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marquee.llm.jobs import standard_tokenizer
 from tests.llm.corpora import assert_clutter_intact, cluttered, edited, frame, prose, words_of
 
+pytestmark = pytest.mark.usefixtures("together")
+
 FOOTER = "Subscribe to our made-up newsletter today"
 
 
-def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
+def test_every_stage_decides_on_what_the_one_before_kept(spark, folder):
     own = {n: prose(n, 100) for n in range(8)} | {8: prose(8, 50_000), None: prose("none", 60)}
     rows = [(n, f"{text}\n{FOOTER}", None if n == 3 else "web") for n, text in own.items()]
     rows += [(20, None, "web"), (21, "", None), (22, own[0].upper(), "web"), rows[2]]
@@ -20,8 +23,8 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
         results.append(docs.collect())
     good, trimmed, distinct, mixed, tokenized = results
 
@@ -37,7 +40,7 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert_clutter_intact(tokenized)
 
 
-def test_empty_corpus(spark, tmp_path):
-    frame(spark, [], "source").write.parquet(f"{tmp_path}/documents.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+def test_empty_corpus(spark, folder):
+    frame(spark, [], "source").write.parquet(f"{folder}/documents.parquet")
+    result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and "token_ids" in result.columns

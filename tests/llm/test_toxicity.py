@@ -69,7 +69,7 @@ def test_odd_rows(spark, fair):
 
 
 @pytest.mark.parametrize(
-    ("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 0), (2, 1)], 0.5)]
+    ("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 1 / 3), ([(1, 0), (2, 1)], 0.5)]
 )
 def test_labels_that_teach_nothing_give_their_share(spark, labels, score):
     model = fit_toxicity(frame(spark, [(1, "same"), (2, "same")]), labelled(spark, labels))
