@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.anchors import LANE_BYTES, Segments, find_segments
+from marquee.llm.anchors import LANE_BYTES, find_segments
 from marquee.llm.arrays import (
     chunks,
     concatenated,
