@@ -32,17 +32,29 @@ def map_texts(
     """The column that ``kernel`` computes from chunks of texts, given as bytes and never null."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = ranges(pc.binary_length(texts).to_numpy(), limit)
-        return pa.concat_arrays([kernel(texts[start:end]) for start, end in parts])
+        return pa.concat_arrays([kernel(chunk) for chunk in text_chunks(texts, limit)])
 
     return F.arrow_udf(run, from_arrow_type(result))(utf8(text))
 
 
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The same texts, about ``limit`` bytes at a time.
+
+    Arrow keeps the memory that it has freed, and a worker outlives its task. So that memory goes
+    back to the system after each chunk, or one operator's peak would burden the next.
+    """
+    for start, end in ranges(pc.binary_length(texts).to_numpy(), limit):
+        yield texts[start:end]
+        pa.default_memory_pool().release_unused()
+
+
 def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``limit`` bytes in the column ``text``."""
+    """The same rows, cut where :func:`text_chunks` cuts their column ``text``."""
     for batch in batches:
-        for start, end in ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
-            yield batch[start:end]
+        start = 0
+        for texts in text_chunks(batch["text"], limit):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
 
 
 def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -11,7 +11,7 @@ import base64
 import hashlib
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -23,20 +23,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import (
-    CHUNK_BYTES,
     concatenated,
     lists,
     map_texts,
     offsets_of,
     ranges,
     run_starts,
+    text_chunks,
+    utf8,
 )
 from marquee.llm.documents import with_fields
 
 # How the public 50,000-token byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
+BLOCK_TOKENS = 1 << 17
 NONE = np.iinfo(np.int32).max
 
 
@@ -112,13 +114,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as bytes. Each distinct pre-token is merged only once."""
-        numbers, sequence, ends = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            pieces = self._pattern.findall(text.as_py().decode(errors="replace"))
-            sequence.extend(map(numbers.__getitem__, pieces))
-            ends.append(len(sequence))
-        pieces = pa.array(list(numbers), pa.large_binary())
-        ids = self.merge(pieces).take(np.frombuffer(sequence, np.intc))
+        pieces, sequence, ends = self._split(texts)
+        ids = self.merge(pieces).take(sequence)
         return pa.ListArray.from_arrays(ids.offsets.take(ends), ids.values)
 
     def merge(self, pieces: pa.Array) -> pa.ListArray:
@@ -128,11 +125,13 @@ class Vocabulary:
         between pre-tokens. ``pending`` has the rank of each token's merge with the one following.
         """
         symbols, borders = self._first_symbols(pieces)
-        places = np.arange(len(symbols), dtype=np.int32)
-        following, preceding = places + 1, places - 1
-        pending = self._rank(symbols, np.roll(symbols, -1))
+        following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        preceding, pending = following - 2, np.full_like(symbols, NONE)
         queue = RankQueue(len(self._tokens))
-        queue.push(pending, places)
+        for start in range(0, len(symbols), BLOCK_TOKENS):
+            block = preceding[start + 1 : start + 1 + BLOCK_TOKENS]
+            pending[block] = self._rank(symbols[block], symbols[block + 1])
+            queue.push(pending[block], block)
         while queue:
             rank, waiting = queue.pop()
             waiting = np.sort(waiting[pending[waiting] == rank])
@@ -167,7 +166,7 @@ class Vocabulary:
         """The bytes that each list of ids stands for; none for null. An unknown id is an error."""
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         texts = []
-        for start, end in ranges(sizes, CHUNK_BYTES):
+        for start, end in ranges(sizes, BLOCK_TOKENS):
             tokens = self._tokens.take(ids[start:end].flatten())
             if tokens.null_count:
                 raise IndexError("a token id is null or not in the vocabulary")
@@ -176,6 +175,15 @@ class Vocabulary:
             texts += (data[first:last].tobytes() for first, last in bounds)
         return pa.array(texts, pa.binary())
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
+        """The distinct pre-tokens, their numbers in reading order, and where each text ends."""
+        numbers, sequence, ends = defaultdict(count().__next__), array("i"), [0]
+        for text in texts:
+            pieces = self._pattern.findall(text.as_py().decode(errors="replace"))
+            sequence.extend(map(numbers.__getitem__, pieces))
+            ends.append(len(sequence))
+        return pa.array(list(numbers), pa.large_binary()), np.frombuffer(sequence, np.intc), ends
+
     def _first_symbols(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A token per byte, or one for a pre-token that is a token; and where the gaps are."""
         data, offsets = concatenated(pieces)
@@ -235,16 +243,22 @@ class Tokenizer:
         """
         vocabulary = self._vocabulary
 
-        def audit(ids: pa.Array) -> pa.Array:
-            packed = (row.values.to_numpy().astype("<u4") for row in ids)
-            decoded = (row.as_buffer() for row in vocabulary.value.decode(ids))
-            fields = {
-                "token_ids": ids,
-                "n_tokens": ids.value_lengths().cast(pa.int64()),
-                "ids_sha256": [hashlib.sha256(row).hexdigest() for row in packed],
-                "decoded_sha256": [hashlib.sha256(row).hexdigest() for row in decoded],
-            }
-            return pa.record_batch(fields).to_struct_array()
+        def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for chunk in text_chunks(texts, BATCH_BYTES):
+                    yield _audited(vocabulary.value, vocabulary.value.encode(chunk))
 
         result = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-        return with_fields(docs, F.arrow_udf(audit, result)(self.encode()))
+        return with_fields(docs, F.arrow_udf(tokenize, result)(utf8()))
+
+
+def _audited(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.StructArray:
+    packed = (row.values.to_numpy().astype("<u4") for row in ids)
+    decoded = (row.as_buffer() for row in vocabulary.decode(ids))
+    fields = {
+        "token_ids": ids,
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": [hashlib.sha256(row).hexdigest() for row in packed],
+        "decoded_sha256": [hashlib.sha256(row).hexdigest() for row in decoded],
+    }
+    return pa.record_batch(fields).to_struct_array()

@@ -86,10 +86,11 @@ def test_odd_rows_make_the_round_trip(spark):
     rows = [(1, None), (2, ""), (None, "né"), (3, "x y"), (3, "x y"), (4, "z" * 2_000_000)]
     tokenizer = standard_tokenizer(spark)
     tokenized = tokenizer.tokenize(cluttered(frame(spark, rows)).withColumn("n_tokens", F.lit("")))
-    result = tokenized.withColumn("decoded", tokenizer.decode("token_ids")).collect()
+    columns = {"encoded": tokenizer.encode(), "decoded": tokenizer.decode("token_ids")}
+    result = tokenized.withColumns(columns).collect()
     assert len(result) == len(rows)
     for row in result:
-        assert row.decoded == (row.text or "").encode()
+        assert (row.encoded, row.decoded) == (row.token_ids, (row.text or "").encode())
         assert (row.n_tokens, row.decoded_sha256) == (len(row.token_ids), sha256(row.decoded))
     assert_clutter_intact(result)
     assert tokenizer.tokenize(frame(spark, [])).collect() == []
