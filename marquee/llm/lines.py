@@ -104,13 +104,13 @@ def _ascii_lower(text: Column) -> Column:
 def _later_copies(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences of widespread lines outside the first document in descending order.
 
-    A line that would overfill a partition is cut into pieces by document. No piece sees all of its
-    documents, so its first document and their number come from a pre-aggregated table, which has
-    fewer than two rows per partition.
+    A line that would overfill a partition is cut into pieces by text and position, so even one id
+    is spread out. No piece sees all of its documents, so its first document and their number come
+    from a pre-aggregated table, which has fewer than two rows per partition.
     """
     hot = _hot_lines(occurrences)
     rows = occurrences.withColumn("doc_id", F.col("key.doc_id"))
-    piece = F.pmod(F.xxhash64("doc_id"), hot.pieces()) if hot else F.lit(0)
+    piece = F.pmod(F.xxhash64("key", "line"), hot.pieces()) if hot else F.lit(0)
     run, order = [*_HASH, "piece"], [F.desc("doc_id"), "line"]
     ordered = rows.withColumn("piece", piece).repartitionByRange(*run)
     stream = Window.partitionBy(*run).orderBy(order[0])

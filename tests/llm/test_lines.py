@@ -55,6 +55,14 @@ def test_matches_plain_version_with_a_hot_line_and_odd_rows(spark, splitting_spa
     assert Counter(rows_of(cleaned)) == Counter(plainly(rows))
 
 
+@pytest.mark.parametrize(("crowded", "others"), [(9, 4), (9, 3), (-1, 4), (None, 4), (None, 0)])
+def test_hot_line_under_an_id_that_most_rows_share(splitting_spark, crowded, others):
+    rows = [(crowded, f"{n}\n{FOOTER}\n{FOOTER}") for n in range(100)]
+    rows += [(n, FOOTER) for n in range(others)]
+    docs = frame(splitting_spark, rows)
+    assert Counter(rows_of(apply_bitmaps(docs, keep_bitmaps(docs)))) == Counter(plainly(rows))
+
+
 def test_bitmaps_hold_runs_and_the_highest_id_keeps_every_copy(spark):
     text = f"a\nb\n{FOOTER}\n{FOOTER}\nc"
     bitmaps = keep_bitmaps(frame(spark, [(n, text) for n in range(5)]))
