@@ -11,7 +11,6 @@ any window of so many bytes, found with suffix arrays. No machine holds the whol
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,7 +46,7 @@ TEXT_BYTES_PER_SHARD = 1 << 24
 SEGMENTS_PER_SHARD = 1 << 16
 BATCH_WINDOWS = 1 << 17
 
-_ANCHORS = "shard int, doc_id array<bigint>, tag array<int>, known array<boolean>"
+_ANCHORS = "shard int, checksum array<bigint>, tag array<int>, known array<boolean>"
 _SEGMENTS = """
     shard int, doc_id array<bigint>, checksum array<bigint>, start array<int>, windows array<int>,
     known array<boolean>, content binary
@@ -69,10 +68,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     A null text is empty. Rows that share an id take nothing from each other, and each is judged on
     its own text. Rows with a null id neither lose nor take anything. Other columns are ignored, and
     an empty table gives no rows.
+
+    Findings are gathered by a checksum of id and text, so an id that many rows share, null
+    included, burdens no task.
     """
     if min_bytes < LANE_BYTES:
         raise ValueError(f"a passage has at least {LANE_BYTES} bytes")
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
+    texts = texts.withColumn("checksum", F.xxhash64("doc_id", "text"))
     eligible = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     copies, total_bytes = _whole_copies(eligible)
     suspects, originals = sieve(eligible, document_key(), copies.select("key"))
@@ -80,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
 
     anchors = _shared_anchors(originals, min_bytes, total_bytes)
     matches = _matches(texts, anchors, min_bytes).unionByName(copies.drop("key"))
-    found = matches.groupBy("doc_id").agg(F.collect_list(F.struct("checksum", "start", "end")))
+    found = matches.groupBy("checksum").agg(F.collect_set(F.struct("doc_id", "start", "end")))
     return _joined(texts, found, "left").mapInArrow(_cut, _RESULT)
 
 
@@ -92,7 +95,7 @@ def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     digests = texts.select(
         document_key().alias("key"),
         "doc_id",
-        F.crc32("text").alias("checksum"),
+        "checksum",
         F.lit(0).alias("start"),
         F.length("text").alias("end"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
@@ -105,7 +108,7 @@ def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _shared_anchors(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
-    """Rows ``(doc_id, tag)`` for every anchor that several rows have, and by chance a few more.
+    """Rows ``(checksum, tag)`` for every anchor that several rows have, and by chance a few more.
 
     Of one chunk's holders of an anchor, two prove to its shard that it is shared. The others are
     known to share it and pass through any shard, so that a frequent anchor overloads none.
@@ -119,17 +122,20 @@ def _shared_anchors(texts: DataFrame, width: int, total_bytes: int) -> DataFrame
             found = found.where(run_starts(found.anchors, found.texts))
             known = np.zeros(len(found.anchors), bool)
             known[2:] = found.anchors[2:] == found.anchors[:-2]
-            ids = chunk["doc_id"].to_numpy()[found.texts]
+            # In reading order a text's checksums stand together, and compress to almost nothing.
+            order = np.argsort(found.starts)
+            found, known = found.where(order), known[order]
+            checksums = chunk["checksum"].to_numpy()[found.texts]
             targets = np.where(known, found.starts % shards, found.shards(shards))
-            yield parcels(targets, doc_id=ids, tag=found.tags(), known=known)
+            yield parcels(targets, checksum=checksums, tag=found.tags(), known=known)
 
     def answer(shard: pa.Table) -> pa.Table:
-        ids, tags, known = unpacked(shard, "doc_id", "tag", "known")
+        checksums, tags, known = unpacked(shard, "checksum", "tag", "known")
         shared = known | is_repeated(tags)
-        return pa.table({"doc_id": ids[shared], "tag": tags[shared]})
+        return pa.table({"checksum": checksums[shared], "tag": tags[shared]})
 
     sent = texts.mapInArrow(send, _ANCHORS).groupBy("shard")
-    return materialize(sent.applyInArrow(answer, "doc_id bigint, tag int"), "shared-anchors")
+    return materialize(sent.applyInArrow(answer, "checksum bigint, tag int"), "shared-anchors")
 
 
 def _matches(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
@@ -145,7 +151,7 @@ def _matches(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, width)
 
-    tagged = _joined(texts, anchors.groupBy("doc_id").agg(F.collect_list("tag")), "inner")
+    tagged = _joined(texts, anchors.groupBy("checksum").agg(F.collect_set("tag")), "inner")
     sent = _in_fixed_order(tagged).mapInArrow(send, _SEGMENTS)
     return sent.groupBy("shard").applyInArrow(search, _MATCHES)
 
@@ -182,11 +188,10 @@ def _segment_parcels(
     starts, ends = _union(known.starts, known.starts + known.windows)
     owners = np.searchsorted(offsets, starts, "right") - 1
     rows = np.append(unknown.texts, owners)
-    checksums = np.array([zlib.crc32(text.as_buffer()) for text in chunk["text"]], np.int64)
     sent = parcels(
         np.append(unknown.shards(shards), starts % shards),
         doc_id=ids[rows],
-        checksum=checksums[rows],
+        checksum=chunk["checksum"].to_numpy()[rows],
         start=(np.append(unknown.starts, starts) - offsets[rows]).astype(np.int32),
         windows=np.append(unknown.windows, ends - starts).astype(np.int32),
         known=np.arange(len(rows)) >= len(unknown.texts),
@@ -243,11 +248,11 @@ def _earlier_windows(
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts, removed, remaining = chunk["text"].to_pylist(), [], []
-        checksums, starts, ends = (field.to_numpy() for field in chunk["found"].flatten().flatten())
+        owners, starts, ends = (field.to_numpy() for field in chunk["found"].flatten().flatten())
         bounds = offsets_of(chunk["found"].value_lengths().fill_null(0).to_numpy())
-        for row, text in enumerate(texts):
+        for row, (doc_id, text) in enumerate(zip(chunk["doc_id"].to_pylist(), texts, strict=True)):
             own = np.arange(bounds[row], bounds[row + 1])
-            own = own[checksums[own] == zlib.crc32(text)]
+            own = own[owners[own] == doc_id]
             firsts, lasts = (side.tolist() for side in _union(starts[own], ends[own]))
             removed.append(list(zip(firsts, lasts, strict=True)))
             gaps = zip([0, *lasts], [*firsts, len(text)], strict=True)
@@ -263,12 +268,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """The texts with their id's list as ``found``.
+    """The texts with their checksum's list as ``found``.
 
-    A null-safe join adds no filter to the scan, so Spark shuffles the texts once for both uses.
+    A key that is never null adds no filter to the scan, so the texts shuffle once for both uses.
     """
-    found = lists.toDF("owner", "found").hint("shuffle_hash")
-    return texts.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
+    return texts.join(lists.toDF("checksum", "found").hint("shuffle_hash"), "checksum", how)
 
 
 def _in_fixed_order(texts: DataFrame) -> DataFrame:

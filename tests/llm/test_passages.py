@@ -81,6 +81,18 @@ def test_odd_rows_copies_and_a_passage_in_most_documents(spark, splitting_spark,
     assert_as_plain(splitting_spark if split else spark, rows)
 
 
+@pytest.mark.parametrize("crowded", [5, None])
+def test_an_id_that_most_rows_share(splitting_spark, crowded):
+    early, late = prose("early", 12), prose("late", 12)
+    rows = [(crowded, f"{prose(n, 5)} {(early, late, '')[n % 3]}") for n in range(150)]
+    assert_as_plain(splitting_spark, [(1, early), (9, late), *rows, *[rows[0]] * 80])
+
+
+def test_texts_under_one_id_with_equal_crc32_are_told_apart(spark):
+    tail = "-" * 42
+    assert_as_plain(spark, [(1, f"plumless{tail}"), (2, f"plumless{tail}"), (2, f"buckeroo{tail}")])
+
+
 def test_dense_overlaps_of_a_small_alphabet(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices("a\x00", k=draw.randint(0, 90))) for _ in range(60)]
