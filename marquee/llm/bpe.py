@@ -37,6 +37,18 @@ from marquee.llm.documents import with_fields
 # How the public 50,000-token byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Ranges that Unicode 16 leaves unassigned and later versions fill with letters or digits. tiktoken
+# splits by Unicode 16, where they count as symbols.
+LATER_LETTERS = regex.compile(
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
+    "꟝-꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
+    "\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
+
 BATCH_BYTES = 1 << 23
 BLOCK_TOKENS = 1 << 17
 NONE = np.iinfo(np.int32).max
@@ -178,12 +190,23 @@ class Vocabulary:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
         """The distinct pre-tokens, their numbers in reading order, and where each text ends."""
         numbers, sequence, ends = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            pieces = self._pattern.findall(text.as_py().decode(errors="replace"))
+        for pieces in self._pre_tokens(texts):
             sequence.extend(map(numbers.__getitem__, pieces))
             ends.append(len(sequence))
         return pa.array(list(numbers), pa.large_binary()), np.frombuffer(sequence, np.intc), ends
 
+    def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pattern's matches in each text, with ``LATER_LETTERS`` taken for symbols."""
+        strings = texts.cast(pa.large_binary()).view(pa.large_string())
+        affected = pc.match_substring_regex(strings, LATER_LETTERS.pattern).to_pylist()
+        for raw, has_later_letters in zip(texts, affected, strict=True):
+            text = raw.as_py().decode(errors="replace")
+            if has_later_letters:
+                masked = LATER_LETTERS.sub("\N{REPLACEMENT CHARACTER}", text)
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+            else:
+                yield self._pattern.findall(text)
+
     def _first_symbols(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A token per byte, or one for a pre-token that is a token; and where the gaps are."""
         data, offsets = concatenated(pieces)

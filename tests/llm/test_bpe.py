@@ -3,10 +3,12 @@
 import os
 import random
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +59,15 @@ def test_any_text_encodes_as_the_library_does(pair, texts):
     assert_agree(*pair, texts)
 
 
+def test_every_assigned_character_is_classed_as_the_library_does():
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode))))
+    # A probe merges with the byte after it only if both lie in one pre-token.
+    probes = [probe.encode() + single for probe in "a1" for single in BYTES]
+    ranks = BYTES | {token: rank for rank, token in enumerate(probes, len(BYTES))}
+    texts = [f"a{character} 1{character}" for character in characters]
+    assert_agree(Vocabulary(ranks), library(ranks), texts)
+
+
 def test_very_long_pre_tokens(pair):
     unbroken = prose(1, 5_000).replace(" ", "")
     assert_agree(*pair, ["a" * 30_001, " " * 20_000, "ha" * 9_999, unbroken, "<|endoftext|>"])
