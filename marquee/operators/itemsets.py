@@ -24,19 +24,21 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
         F.lit(1).alias("count"),
     )
     rests, levels = _tally(whole, "items", "rest"), []
-    while not (levels and rests.isEmpty()):
+    while True:
         grown = rests.select("*", F.posexplode("rest").alias("place", "item")).select(
             F.array_append("items", F.col("item")).alias("items"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
             "count",
         )
         levels.append(_tally(grown, "items", at_least=min_count))
+        # A set of the next size needs as many frequent subsets of this size as it has items.
+        if levels[-1].count() <= len(levels):
+            return union_all(levels)
         # An item that ends no frequent set of this size can end none of the next.
         useful = levels[-1].agg(F.collect_set(F.element_at("items", -1))).scalar()
         alive = lookup(grown, levels[-1], "items", "semi", spread_by="rest")
         alive = alive.withColumn("rest", F.array_intersect("rest", useful))
         rests = _tally(alive.where(F.size("rest") > 0), "items", "rest")
-    return union_all(levels)
 
 
 def _tally(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
