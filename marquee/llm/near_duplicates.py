@@ -166,9 +166,12 @@ def _missed_links(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     crowds = materialize(_block_counts(members).where("blocks > 1").select("group"), "crowds")
     if not crowds.isEmpty():
         crowded = lookup(members, crowds, "group", "semi")
-        crowded = thinned(bodies, "node", crowded).join(crowded, "node", "semi")
-        hopeless = _loners(materialize(crowded, "crowded"), similarity)
-        members = materialize(members.join(hopeless, "node", "anti"), "members")
+        texts = thinned(bodies, "node", crowded).join(crowded, "node", "semi")
+        hopeless = _loners(materialize(texts, "crowded"), similarity)
+        # A loner is unlike the other crowded nodes only. A small group may still hold its partner.
+        uncrowded = lookup(members, crowds, "group", "anti")
+        hopeful = crowded.join(hopeless, "node", "anti")
+        members = materialize(uncrowded.unionByName(hopeful), "members")
 
     counts = materialize(_block_counts(members).where("query_blocks > 0"), "blocks")
     draw = F.xxhash64("node")

@@ -107,6 +107,32 @@ def test_links_that_the_neighbours_miss_are_still_found(spark):
     assert rows_of(found, *COLUMNS) == plainly(rows)
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_link_with_only_one_end_in_a_crowd_is_found(session, request, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
+    blind = Forest(trees=25, min_depth=6, leaf_size=100, neighbours=0)
+
+    def regions(text: str) -> set[bytes]:
+        (signature,) = blind.signatures(SIMILARITY.sets(pa.array([text], pa.binary())))
+        starts = range(0, len(signature), 1 + blind.max_depth)
+        return {signature[start : start + 1 + blind.min_depth] for start in starts}
+
+    boilerplate = prose("plate", 100)
+    crowd = [f"{boilerplate} {prose(n, 20)}" for n in range(20)]
+    sizes = Counter(region for text in crowd for region in regions(text))
+    originals = (f"{boilerplate} {prose(f'own {n}', 60)}" for n in range(200))
+    pair = next(
+        (text, copy)
+        for text, copy in ((text, edited(text, 20, 40, 60, 80)) for text in originals)
+        if max(sizes[region] for region in regions(text)) > 4 and regions(copy).isdisjoint(sizes)
+    )
+    rows = list(enumerate([*pair, *crowd]))
+    expected = plainly(rows)
+    assert [doc_id for doc_id, *_, kept in expected if not kept] == [1]
+    found = group_near_duplicates(frame(request.getfixturevalue(session), rows), 3, 0.85, blind)
+    assert rows_of(found, *COLUMNS) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text, long, lone = prose(1, 100), prose(2, 100_000), prose(3, 20)
     rows = [(None, text), (7, edited(text, 50)), (5, text), (5, text), (8, long), (9, long + " x")]
