@@ -12,7 +12,6 @@ Nothing is ever overwritten or deleted, so a reader keeps the version that it op
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -155,18 +154,6 @@ class Table:
         touched = self.partitions_of(changes) if self.partition_by else None
         self.replace(combine(self.read(touched), changes), touched, batch)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several appends have built up, into few, large files."""
-        writes = Counter(map(_partition_of, self.head.folders))
-        if scattered := {partition for partition, count in writes.items() if count > 1}:
-            self.replace(self.read(scattered), scattered)
-
-    def unused_folders(self) -> list[str]:
-        """Writes that were superseded, failed or are still running, for housekeeping to look at."""
-        data, used = f"{self.path}/data", {folder.split("/")[0] for folder in self.head.folders}
-        writes = self._files.subfolders(data) if self._files.exists(data) else []
-        return [f"{data}/{write}" for write in writes if write not in used]
-
     def stage(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         """Write the rows where no reader looks yet, and return the new folders.
 

@@ -80,13 +80,17 @@ def test_path_is_enough_to_read_but_a_writer_must_match_the_layout(spark, table)
 
 
 def test_compaction_keeps_rows_and_batches_and_frees_old_folders(spark, table):
+    def unused() -> list[Path]:
+        used = {Path(folder).parent for folder in table.folders()}
+        return [write for write in Path(table.path, "data").iterdir() if write not in used]
+
     table.append(spark.range(0, 20, 10), Batch("a", 0))
     table.append(spark.range(1, 2), Batch("a", 1))
-    assert table.unused_folders() == []
-    table.compact()
+    assert unused() == []
+    table.replace(table.read({"ten=0"}), {"ten=0"})
     table.append(spark.range(1, 2), Batch("a", 1))
     assert ids(table.read()) == [0, 1, 10]
-    assert (len(table.folders()), len(table.unused_folders())) == (2, 1)
+    assert (len(table.folders()), len(unused())) == (2, 1)
 
 
 def test_writer_fails_if_another_commits_meanwhile(spark, table):
