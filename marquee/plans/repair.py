@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.compare import bag_difference, unequal_groups
-from marquee.operators.joins import lookup
+from marquee.functions.nulls import filled
+from marquee.operators.compare import bag_difference, checksum, unequal_groups
+from marquee.operators.idsets import IdSet
+from marquee.operators.skew import find_hot_keys
 from marquee.sources.tables import SourceLike
 from marquee.star.facts import check_price_table, fact_sales_revenue
 from marquee.star.model import FACT
-from marquee.storage.scratch import materialize
+from marquee.storage.scratch import COMPACT, materialize
 from marquee.storage.warehouse import FileWarehouse
 
+INVOICE = "InvoiceID_OLTP"
 LINE_KEY = ["ItemID_OLTP", "ProductSK"]
 COUNTS = ["expected_rows", "stored_rows"]
 
@@ -21,28 +24,35 @@ def repair_fact(
     """Make the stored fact equal the source's, and return what was wrong per ticket and product.
 
     Dropping duplicates would not do: a product bought twice rightly gives identical rows. So
-    checksums find the months that differ, only those are compared as bags of rows, and the lines
-    that are too many or too few are exchanged for the right number. The result is checked again.
+    checksums find the months that differ, only those are compared as bags of rows, and invoices
+    with lines too many or too few get the right ones in exchange. The result is checked again.
     """
     warehouse = FileWarehouse(spark, warehouse)
     check_price_table(price_from, warehouse)
     table = warehouse.table(FACT)
     month = table.partition_name()
-    expected = materialize(fact_sales_revenue(spark, source, price_from), "expected-fact")
+    expected = materialize(fact_sales_revenue(spark, source, price_from), "expected-fact", COMPACT)
     months = unequal_groups(expected, table.read(), month)
     expected, stored = expected.where(month.isin(months)), table.read(months)
-    wrong = materialize(
-        bag_difference(expected, stored).select(*LINE_KEY, "InvoiceID_OLTP", *COUNTS), "findings"
-    )
+    wrong = materialize(_wrong_lines(expected, stored), "findings", COMPACT)
 
     if months:
-        lines = wrong.select(LINE_KEY)
-        sound = lookup(stored, lines, LINE_KEY, "anti")
-        table.replace(sound.unionByName(lookup(expected, lines, LINE_KEY, "semi")), months)
+        spoiled = IdSet(wrong, INVOICE)
+        sound = spoiled.outside(stored.where(filled(INVOICE)), INVOICE, FACT.key)
+        table.replace(sound.unionByName(spoiled.among(expected, INVOICE, FACT.key)), months)
         if unequal_groups(expected, table.read(months), month):
             raise RuntimeError(f"{table.path} still differs from the source after its repair")
 
     return wrong.groupBy(LINE_KEY).agg(
-        F.max_by("InvoiceID_OLTP", "expected_rows").alias("InvoiceID_OLTP"),
+        F.max_by(INVOICE, "expected_rows").alias(INVOICE),
         *[F.sum(name).alias(name) for name in COUNTS],
     )
+
+
+def _wrong_lines(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids and counts of rows held unequally often. Their other values travel as a checksum."""
+    ids = [INVOICE, *LINE_KEY]
+    values = checksum([name for name in FACT.columns if name not in ids]).alias("values")
+    expected, stored = expected.select(values, *ids), stored.select(values, *ids)
+    near = [] if find_hot_keys(expected.union(stored), [INVOICE]) else [INVOICE]
+    return bag_difference(expected, stored, near).drop("values")

@@ -16,6 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 TESTS_AT_ONCE = 6
 SHARED_FIXTURES = {"spark", "splitting_spark", "data", "make_source", "small", "awkward", "empty"}
+SHARED_FIXTURES |= {"sizing_spark"}
 
 
 @pytest.fixture(scope="session")
