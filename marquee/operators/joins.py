@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
-from marquee.operators.sizing import input_bytes
+from marquee.operators.sizing import input_bytes, sized_for
 from marquee.operators.skew import HotKeys, KeyProbe
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -26,6 +26,7 @@ def lookup(
     how: str = "inner",
     skewed_like: DataFrame | KeyProbe | None = None,
     spread_by: str | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """Join many rows to a parent that has one row, or a few, per key.
 
@@ -33,6 +34,7 @@ def lookup(
     ``rows`` and has the same hot keys, such as the table from which the rows were derived.
     ``spread_by`` is a column that varies within a key, such as the rows' id. Naming it lets later
     filters and column choices reach the scan even when the join is salted.
+    With ``sized``, the number of tasks follows the size of the input, as in :func:`sized_for`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keeps_unmatched = _KEEPS_UNMATCHED[how]
@@ -41,10 +43,12 @@ def lookup(
     like = rows if skewed_like is None else skewed_like
     hot = (like if isinstance(like, KeyProbe) else KeyProbe(like)).hot_keys(keys, keeps_unmatched)
     if not hot:
-        return rows.join(parent, keys, how)
+        return (sized_for(rows, keys, parent) if sized else rows).join(parent, keys, how)
     rows = rows if keeps_unmatched else rows.where(filled(*keys))
     rows, parent = _scatter(rows, hot, "_salt", spread_by), _replicate(parent, hot, "_salt")
-    return rows.join(parent, [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    rows = sized_for(rows, salted, parent) if sized else rows
+    return rows.join(parent, salted, how).drop("_salt")
 
 
 def fan_out(

@@ -41,3 +41,12 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each key together, in as many tasks as their size needs."""
     tasks = task_count(rows)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def sized_for(rows: DataFrame, keys: Sequence[str], *joined: DataFrame) -> DataFrame:
+    """Size the shuffle of a coming window or join by ``keys``; small ones are left to Spark.
+
+    The ``joined`` tables count towards the size, and Spark gives them the same partitions.
+    """
+    tasks = task_count(rows, *joined)
+    return rows.repartition(tasks, *keys) if tasks else rows

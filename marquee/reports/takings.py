@@ -9,6 +9,7 @@ from marquee.functions.wallclock import iso_weekday, period_start
 from marquee.operators.frames import labels, union_all
 from marquee.operators.joins import lookup
 from marquee.operators.ordered import Groups, per_group
+from marquee.operators.sizing import clustered
 from marquee.sources.schemas import DELETE
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import invoice_totals, ticket_totals
@@ -70,7 +71,7 @@ def ticket_revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
         .withColumn("weekday", iso_weekday("createdate"))
         .groupBy("invoice_id", *dimensions)
         .agg(*ticket_totals())
-        .repartition("invoice_id")
+        .transform(clustered, ["invoice_id"])
         .withColumns(marks)
         .groupBy(dimensions)
         .agg(*[F.sum(name).alias(name) for name in ("ticket_count", "revenue", *marks)])

@@ -158,7 +158,7 @@ def _resolved(
 ) -> DataFrame:
     """Join rows that stem from a table to their parent, spreading hot keys by the table's id."""
     own_id = f"{table}_id" if f"{table}_id" in rows.columns else None
-    return lookup(rows, parent, on, how, source.probe(table, on), own_id)
+    return lookup(rows, parent, on, how, source.probe(table, on), own_id, sized=True)
 
 
 def _of(table: str, details: Sequence[str]) -> list[str]:

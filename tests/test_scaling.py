@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.jobs import JOBS
 from marquee.operators import idsets
-from marquee.operators.sizing import BYTES_PER_TASK_SETTING
+from marquee.operators.sizing import BYTES_PER_TASK_SETTING, task_count
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
@@ -54,6 +55,13 @@ def shuffle_sizes(plan: str, key: str = "") -> list[int]:
     return [int(size) for size in re.findall(rf"hashpartitioning\({key}.*, (\d+)\)", plan)]
 
 
+def assert_invoices_spread_by_size(name: str, session, source: str) -> None:
+    """The job's last shuffle by invoice outgrows the session's, and its rows are right."""
+    result = JOBS[name](session, source)
+    assert shuffle_sizes(plan_of(result), "invoice_id")[0] > PARTITIONS
+    assert_same_table(result, stated(JOBS[name], source))
+
+
 @pytest.mark.parametrize("most_masks", [1, 100])
 def test_id_set_is_exact_with_masks_and_without(sizing_spark, monkeypatch, most_masks):
     monkeypatch.setattr(idsets, "MOST_MASKS", most_masks)
@@ -84,3 +92,12 @@ def test_repair_exchanges_rows_without_a_shuffled_join(sizing_spark, small, fold
     assert rows_of(repair_fact(sizing_spark, small, folder)) == [(1, 1, 1, 1, 2), (1, 2, 1, 1, 0)]
     assert not shuffle_sizes(fact_writes[-1])
     assert_same_table(warehouse.read(FACT), stated(fact_sales_revenue, small))
+
+
+def test_tasks_grow_with_the_input_unless_it_is_small_or_unknown(sizing_spark):
+    assert [task_count(sizing_spark.range(n)) for n in (10, 2_500, 25_000)] == [None, 10, 100]
+    assert task_count(sizing_spark.createDataFrame([(1,)])) is None
+
+
+def test_cube_marks_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("ticket_revenue_cube", sizing_spark, awkward)
