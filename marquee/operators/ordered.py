@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marquee.operators.sizing import sized_for
 from marquee.operators.skew import find_hot_keys
 from marquee.session import shuffle_partitions
 from marquee.storage.scratch import materialize
@@ -127,8 +128,8 @@ def per_group(
     """
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
-        return steps(OrdinaryGroups(keys), rows)
-    ordinary = steps(OrdinaryGroups(keys), rows.where(~hot.matches()))
+        return steps(OrdinaryGroups(keys), sized_for(rows, keys))
+    ordinary = steps(OrdinaryGroups(keys), sized_for(rows.where(~hot.matches()), keys))
     large = steps(LargeGroups(keys), materialize(rows.where(hot.matches()), "hot-groups"))
     return ordinary.unionByName(large)
 

@@ -9,6 +9,7 @@ from marquee.operators.frames import union_all
 from marquee.operators.joins import lookup
 from marquee.operators.ordered import Groups, per_group
 from marquee.sources.tables import Source, SourceLike, open_source
+from marquee.star.sales import usage_by_invoice
 
 
 def discount_allocation(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -59,8 +60,9 @@ def _allocate(invoice: Groups, rows: DataFrame) -> DataFrame:
 
 def _valued_lines(source: Source, tickets: DataFrame) -> DataFrame:
     tickets = tickets.withColumnsRenamed({"ticket_id": "item_id", "price": "gross"})
+    usage = source.read("productusage", "invoice_id", "quantity", item_id="product_id")
     units = (
-        source.read("productusage", "invoice_id", "quantity", item_id="product_id")
+        usage_by_invoice(source, usage)
         .groupBy("invoice_id", "item_id")
         .agg(F.sum("quantity").alias("units"))
     )

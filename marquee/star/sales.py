@@ -89,6 +89,19 @@ def product_lines(source: Source, *columns: str, **product_columns: str) -> Data
     return _resolved(source, "productusage", usage, products, "product_id")
 
 
+def usage_by_invoice(source: Source, rows: DataFrame) -> DataFrame:
+    """Those of some usage rows that name an invoice, ready to be grouped within invoices.
+
+    With a few rows per invoice, totalling before the shuffle saves little and holds a whole file
+    in memory. So large sources are shuffled first, unless an invoice is hot.
+    """
+    rows = rows.where(filled("invoice_id"))
+    tasks = task_count(rows, source.raw("ticket"), source.raw("invoice"))
+    if not tasks or source.probe("productusage", "invoice_id").hot_keys(["invoice_id"], False):
+        return rows
+    return rows.repartition(tasks, "invoice_id")
+
+
 def narrowed_for_fact(source: Source) -> Source:
     """A source with the same sales fact and, if it is large, fewer rows to shuffle.
 

@@ -101,3 +101,7 @@ def test_tasks_grow_with_the_input_unless_it_is_small_or_unknown(sizing_spark):
 
 def test_cube_marks_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("ticket_revenue_cube", sizing_spark, awkward)
+
+
+def test_net_revenue_totals_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("net_revenue_by_item", sizing_spark, awkward)
