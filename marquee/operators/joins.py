@@ -80,7 +80,8 @@ def fan_out(
         salts.append("_right_salt")
         right = _scatter(right, right_hot, "_right_salt")
         parent, left = (_replicate(rows, right_hot, "_right_salt") for rows in (parent, left))
-    return left.join(parent, [on, *salts]).join(right, [on, *salts]).drop(*salts)
+    cell = [on, *salts]
+    return sized_for(left, cell, parent, right).join(parent, cell).join(right, cell).drop(*salts)
 
 
 def only_for_changed(key: str, combine: Combine) -> Combine:

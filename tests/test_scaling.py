@@ -105,3 +105,7 @@ def test_cube_marks_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
 
 def test_net_revenue_totals_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("net_revenue_by_item", sizing_spark, awkward)
+
+
+def test_integrity_check_builds_the_fact_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("star_integrity_check", sizing_spark, awkward)
