@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.jobs import JOBS
 from marquee.operators import idsets
 from marquee.operators.sizing import BYTES_PER_TASK_SETTING, task_count
+from marquee.plans.incremental import fact_incremental_load
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
@@ -109,3 +110,9 @@ def test_net_revenue_totals_invoices_in_tasks_of_bounded_size(sizing_spark, awkw
 
 def test_integrity_check_builds_the_fact_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("star_integrity_check", sizing_spark, awkward)
+
+
+def test_loaded_fact_knows_its_runs_without_a_join(sizing_spark, awkward):
+    loaded = fact_incremental_load(sizing_spark, awkward)
+    assert "Join" not in plan_of(loaded)
+    assert_same_table(loaded, stated(fact_incremental_load, awkward))
