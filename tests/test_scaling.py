@@ -116,3 +116,7 @@ def test_loaded_fact_knows_its_runs_without_a_join(sizing_spark, awkward):
     loaded = fact_incremental_load(sizing_spark, awkward)
     assert "Join" not in plan_of(loaded)
     assert_same_table(loaded, stated(fact_incremental_load, awkward))
+
+
+def test_discounts_are_spread_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("discount_allocation", sizing_spark, awkward)
