@@ -9,6 +9,7 @@ from marquee.jobs import JOBS
 from marquee.operators import idsets
 from marquee.operators.sizing import BYTES_PER_TASK_SETTING, task_count
 from marquee.plans.incremental import fact_incremental_load
+from marquee.plans.invoice_changes import fact_change_merge
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
@@ -120,3 +121,9 @@ def test_loaded_fact_knows_its_runs_without_a_join(sizing_spark, awkward):
 
 def test_discounts_are_spread_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("discount_allocation", sizing_spark, awkward)
+
+
+def test_corrections_keep_other_rows_without_a_shuffled_join(sizing_spark, awkward, fact_writes):
+    corrected = fact_change_merge(sizing_spark, awkward)
+    assert not shuffle_sizes(fact_writes[-1])
+    assert_same_table(corrected, stated(fact_change_merge, awkward))
