@@ -127,3 +127,7 @@ def test_corrections_keep_other_rows_without_a_shuffled_join(sizing_spark, awkwa
     corrected = fact_change_merge(sizing_spark, awkward)
     assert not shuffle_sizes(fact_writes[-1])
     assert_same_table(corrected, stated(fact_change_merge, awkward))
+
+
+def test_top_products_meet_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("top_products_per_cinema", sizing_spark, awkward)
