@@ -11,7 +11,7 @@ from marquee.operators.ordered import SUM, WHOLE_TABLE
 from marquee.operators.ranking import top_per_group
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import product_baskets
-from marquee.star.sales import product_lines, sold_tickets
+from marquee.star.sales import product_lines, sold_tickets, usage_by_invoice
 
 
 def concession_attach_rate(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -30,7 +30,7 @@ def concession_attach_rate(spark: SparkSession, source: SourceLike) -> DataFrame
         )
     )
     products = (
-        product_lines(source, "quantity", price="price")
+        usage_by_invoice(source, product_lines(source, "quantity", price="price"))
         .groupBy("invoice_id")
         .agg(money_sum(F.col("quantity") * F.col("price")).alias("spend"))
     )

@@ -131,3 +131,7 @@ def test_corrections_keep_other_rows_without_a_shuffled_join(sizing_spark, awkwa
 
 def test_top_products_meet_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("top_products_per_cinema", sizing_spark, awkward)
+
+
+def test_attach_rate_totals_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
+    assert_invoices_spread_by_size("concession_attach_rate", sizing_spark, awkward)
