@@ -93,12 +93,15 @@ def usage_by_invoice(source: Source, rows: DataFrame) -> DataFrame:
     """Those of some usage rows that name an invoice, ready to be grouped within invoices.
 
     With a few rows per invoice, totalling before the shuffle saves little and holds a whole file
-    in memory. So large sources are shuffled first, unless an invoice is hot.
+    in memory. So large sources are shuffled first. Only within hot invoices are rows that differ
+    in nothing but ``quantity`` added up beforehand, which leaves one per product.
     """
     rows = rows.where(filled("invoice_id"))
     tasks = task_count(rows, source.raw("ticket"), source.raw("invoice"))
-    if not tasks or source.probe("productusage", "invoice_id").hot_keys(["invoice_id"], False):
+    if not tasks:
         return rows
+    if hot := source.probe("productusage", "invoice_id").hot_keys(["invoice_id"], False):
+        rows = rows.where(~hot.matches()).unionByName(_merged(rows.where(hot.matches())))
     return rows.repartition(tasks, "invoice_id")
 
 
@@ -174,5 +177,10 @@ def _resolved(
     return lookup(rows, parent, on, how, source.probe(table, on), own_id, sized=True)
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row for all that differ in nothing but ``quantity``, which is added up."""
+    return rows.groupBy(rows.drop("quantity").columns).agg(F.sum("quantity").alias("quantity"))
+
+
 def _of(table: str, details: Sequence[str]) -> list[str]:
     return [name for name in details if DETAIL_TABLES[name] == table]

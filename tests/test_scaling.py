@@ -1,6 +1,7 @@
 """Large inputs: tasks keep their size, and wide rows are not shuffled just to be filtered."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from marquee.jobs import JOBS
 from marquee.operators import idsets
 from marquee.operators.sizing import BYTES_PER_TASK_SETTING, task_count
+from marquee.operators.skew import MIN_HOT_ROWS_SETTING
 from marquee.plans.incremental import fact_incremental_load
 from marquee.plans.invoice_changes import fact_change_merge
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
 from marquee.star.facts import fact_sales_revenue
 from marquee.star.model import FACT
-from marquee.star.sales import narrowed_for_fact
+from marquee.star.sales import narrowed_for_fact, usage_by_invoice
 from marquee.storage.table import Table
 from marquee.storage.warehouse import FileWarehouse
 from tests.comparing import assert_same_table, rows_of, stated
@@ -34,6 +36,29 @@ def sizing_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def crowded_spark(sizing_spark):
+    """A sizing session in which a hundred rows are enough to make a key hot."""
+    session = sizing_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    session.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
+    session.conf.set(BYTES_PER_TASK_SETTING, "1000")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "100")
+    return session
+
+
+@pytest.fixture(scope="module")
+def crowded(make_source) -> str:
+    """Made-up sales with half of all lines on one invoice and most tickets on one showtime."""
+    owners = list(enumerate([1] * 1_000 + list(range(2, 1_002))))
+    quantities = [None, -1, 1, 2, 3]
+    return make_source(
+        invoice=[(n, f"2024-0{1 + n % 9}-01 12:00:00", 7, 100) for n in range(1, 1_000)],
+        ticket=[(n, 100 if n % 10 else 200, owner, 50 + n % 7) for n, owner in owners],
+        productusage=[(owner, 1 + n % 3, quantities[n % 5]) for n, owner in owners],
+    )
+
+
 @pytest.fixture
 def fact_writes(monkeypatch) -> list[str]:
     """The plans of the rows that are written to a fact table."""
@@ -57,6 +82,12 @@ def shuffle_sizes(plan: str, key: str = "") -> list[int]:
     return [int(size) for size in re.findall(rf"hashpartitioning\({key}.*, (\d+)\)", plan)]
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task holds."""
+    tasks = Counter(rows_of(rows.select(F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
 def assert_invoices_spread_by_size(name: str, session, source: str) -> None:
     """The job's last shuffle by invoice outgrows the session's, and its rows are right."""
     result = JOBS[name](session, source)
@@ -135,3 +166,10 @@ def test_top_products_meet_invoices_in_tasks_of_bounded_size(sizing_spark, awkwa
 
 def test_attach_rate_totals_invoices_in_tasks_of_bounded_size(sizing_spark, awkward):
     assert_invoices_spread_by_size("concession_attach_rate", sizing_spark, awkward)
+
+
+def test_hot_invoice_leaves_usage_in_tasks_of_bounded_size(crowded_spark, crowded):
+    source = open_source(crowded_spark, crowded)
+    assert largest_share(usage_by_invoice(source, source.read_whole("productusage"))) < 0.1
+    for job in (JOBS["discount_allocation"], JOBS["concession_attach_rate"]):
+        assert_same_table(job(crowded_spark, source), stated(job, crowded))
