@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.nulls import filled
-from marquee.operators.sizing import input_bytes, sized_for
+from marquee.operators.sizing import input_bytes, sized_for, task_count
 from marquee.operators.skew import HotKeys, KeyProbe
+from marquee.session import shuffle_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -44,6 +45,9 @@ def lookup(
     hot = (like if isinstance(like, KeyProbe) else KeyProbe(like)).hot_keys(keys, keeps_unmatched)
     if not hot:
         return (sized_for(rows, keys, parent) if sized else rows).join(parent, keys, how)
+    if sized and (tasks := task_count(rows, parent)):
+        # Pieces are counted for the session's partitions, and would otherwise outgrow these tasks.
+        hot = hot.finer(tasks // shuffle_partitions(rows.sparkSession))
     rows = rows if keeps_unmatched else rows.where(filled(*keys))
     rows, parent = _scatter(rows, hot, "_salt", spread_by), _replicate(parent, hot, "_salt")
     salted = [*keys, "_salt"]

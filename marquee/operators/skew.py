@@ -40,6 +40,10 @@ class HotKeys:
         )
         return F.when(self.matches(), table[F.xxhash64(*self.keys)]).otherwise(1)
 
+    def finer(self, factor: int) -> "HotKeys":
+        """The same keys, each cut into ``factor`` times as many pieces."""
+        return HotKeys(self.keys, {key: n * factor for key, n in self.pieces_by_hash.items()})
+
 
 class KeyProbe:
     """Rows whose hot keys are looked for when a join first asks, and remembered for the next."""

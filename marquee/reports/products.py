@@ -11,7 +11,7 @@ from marquee.operators.ordered import SUM, WHOLE_TABLE
 from marquee.operators.ranking import top_per_group
 from marquee.sources.tables import SourceLike, open_source
 from marquee.star.aggregates import product_baskets
-from marquee.star.sales import product_lines, sold_tickets, usage_by_invoice
+from marquee.star.sales import lines_by_invoice, product_lines, sold_tickets, usage_by_invoice
 
 
 def concession_attach_rate(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -55,10 +55,9 @@ def top_products_per_cinema(spark: SparkSession, source: SourceLike, top: int =
     """
     source = open_source(spark, source)
     group = ["cinema_id", "quarter_start"]
+    sold = sold_tickets(source).withColumn("quarter_start", period_start("createdate", "quarter"))
     counts = (
-        sold_tickets(source)
-        .withColumn("quarter_start", period_start("createdate", "quarter"))
-        .select("invoice_id", *group)
+        lines_by_invoice(source, "ticket", sold.select("invoice_id", *group))
         .distinct()
         .join(product_baskets(source), "invoice_id")
         .select(*group, F.explode("products").alias("product_id"))

@@ -7,7 +7,7 @@ from marquee.functions.nulls import filled
 from marquee.functions.numbers import money, money_sum, or_zero
 from marquee.functions.wallclock import day_of
 from marquee.sources.tables import Source
-from marquee.star.sales import dated_invoices, product_lines, sold_tickets
+from marquee.star.sales import dated_invoices, lines_by_invoice, product_lines, sold_tickets
 from marquee.storage.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def invoice_totals() -> list[Column]:
 
 def product_baskets(source: Source) -> DataFrame:
     """Per ``invoice_id``, its distinct known ``products``: never more than the catalogue."""
-    lines = product_lines(source).where(filled("invoice_id"))
+    lines = lines_by_invoice(source, "productusage", product_lines(source), source.raw("invoice"))
     return lines.groupBy("invoice_id").agg(F.collect_set("product_id").alias("products"))
 
 

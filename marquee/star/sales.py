@@ -89,22 +89,29 @@ def product_lines(source: Source, *columns: str, **product_columns: str) -> Data
     return _resolved(source, "productusage", usage, products, "product_id")
 
 
-def usage_by_invoice(source: Source, rows: DataFrame) -> DataFrame:
-    """Those of some usage rows that name an invoice, ready to be grouped within invoices.
+def lines_by_invoice(source: Source, table: str, rows: DataFrame, *joined: DataFrame) -> DataFrame:
+    """Those rows from a line table that name an invoice, ready to be grouped within invoices.
 
     With a few rows per invoice, totalling before the shuffle saves little and holds a whole file
-    in memory. So large sources are shuffled first. Only within hot invoices are rows that differ
-    in nothing but ``quantity`` added up beforehand, which leaves one per product.
+    in memory. So large sources are shuffled first, with ``joined`` counting towards their size.
+    Only within hot invoices are rows that differ in nothing but ``quantity`` merged beforehand.
+    That keeps distinct values and total quantities, but not the number of rows.
     """
     rows = rows.where(filled("invoice_id"))
-    tasks = task_count(rows, source.raw("ticket"), source.raw("invoice"))
+    tasks = task_count(rows, *joined)
     if not tasks:
         return rows
-    if hot := source.probe("productusage", "invoice_id").hot_keys(["invoice_id"], False):
+    if hot := source.probe(table, "invoice_id").hot_keys(["invoice_id"], False):
         rows = rows.where(~hot.matches()).unionByName(_merged(rows.where(hot.matches())))
     return rows.repartition(tasks, "invoice_id")
 
 
+def usage_by_invoice(source: Source, rows: DataFrame) -> DataFrame:
+    """:func:`lines_by_invoice` for usage rows that go on to meet tickets and invoices."""
+    joined = source.raw("ticket"), source.raw("invoice")
+    return lines_by_invoice(source, "productusage", rows, *joined)
+
+
 def narrowed_for_fact(source: Source) -> Source:
     """A source with the same sales fact and, if it is large, fewer rows to shuffle.
 
@@ -179,6 +186,8 @@ def _resolved(
 
 def _merged(rows: DataFrame) -> DataFrame:
     """One row for all that differ in nothing but ``quantity``, which is added up."""
+    if "quantity" not in rows.columns:
+        return rows.distinct()
     return rows.groupBy(rows.drop("quantity").columns).agg(F.sum("quantity").alias("quantity"))
 
 

@@ -14,9 +14,10 @@ from marquee.plans.incremental import fact_incremental_load
 from marquee.plans.invoice_changes import fact_change_merge
 from marquee.plans.repair import repair_fact
 from marquee.sources.tables import open_source
+from marquee.star.aggregates import product_baskets
 from marquee.star.facts import fact_sales_revenue
 from marquee.star.model import FACT
-from marquee.star.sales import narrowed_for_fact, usage_by_invoice
+from marquee.star.sales import narrowed_for_fact, placed_tickets, usage_by_invoice
 from marquee.storage.table import Table
 from marquee.storage.warehouse import FileWarehouse
 from tests.comparing import assert_same_table, rows_of, stated
@@ -173,3 +174,19 @@ def test_hot_invoice_leaves_usage_in_tasks_of_bounded_size(crowded_spark, crowde
     assert largest_share(usage_by_invoice(source, source.read_whole("productusage"))) < 0.1
     for job in (JOBS["discount_allocation"], JOBS["concession_attach_rate"]):
         assert_same_table(job(crowded_spark, source), stated(job, crowded))
+
+
+def test_hot_invoice_leaves_top_products_in_tasks_of_bounded_size(crowded_spark, crowded):
+    assert_invoices_spread_by_size("top_products_per_cinema", crowded_spark, crowded)
+
+
+def test_baskets_are_gathered_in_tasks_of_bounded_size(crowded_spark, crowded):
+    source, affinity = open_source(crowded_spark, crowded), JOBS["movie_product_affinity"]
+    assert largest_share(product_baskets(source)) < 0.2
+    assert_same_table(affinity(crowded_spark, source), stated(affinity, crowded))
+
+
+def test_hot_showtime_is_cut_finer_as_tasks_grow(crowded_spark, crowded):
+    tickets = placed_tickets(open_source(crowded_spark, crowded))
+    assert largest_share(tickets) < 0.2
+    assert rows_of(tickets, "ticket_id") == [(n,) for n in range(2_000)]
